@@ -122,6 +122,19 @@ def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet")
 
 
+def stream_source_path(path: str) -> str:
+    """A path the file stream source accepts for ``path``.
+
+    The source reads folders; a single extract file is named through a
+    one-choice glob (``folder/{name}``) so it is read as a file.
+    """
+    path = path.rstrip("/")
+    if path.endswith(".parquet"):
+        folder, name = os.path.split(path)
+        return f"{folder}/{{{name}}}"
+    return path
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one ERP table from ``folder`` with its declared schema."""
     return spark.read.schema(schema_of(name)).parquet(table_path(folder, name))

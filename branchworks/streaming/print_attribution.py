@@ -17,7 +17,6 @@ the extension rows on file when the stream started.
 
 from __future__ import annotations
 
-import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import AnalysisException
@@ -25,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from branchworks.functions.common import select_typed
 from branchworks.operators import invoices as ops
-from branchworks.sources.erp import schema_of
+from branchworks.sources.erp import schema_of, stream_source_path
 
 
 def start_first_print_stream(
@@ -44,13 +43,7 @@ def start_first_print_stream(
     reader = spark.readStream.schema(schema_of("invoice_changes"))
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    path = changes_path.rstrip("/")
-    if path.endswith(".parquet"):
-        # A single extract file: the file source treats a plain path as a
-        # folder, so name the file through a one-choice glob instead.
-        folder, name = posixpath.split(path)
-        path = f"{folder}/{{{name}}}"
-    changes = reader.parquet(path)
+    changes = reader.parquet(stream_source_path(changes_path))
     firsts = ops.eligible_prints(changes).groupBy("invoice_no").agg(ops.first_print_struct())
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:

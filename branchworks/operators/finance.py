@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from branchworks.functions.common import parse_columns, select_typed
+from branchworks.sources.csv_export import read_csv, write_csv
 
 CHECK_COLUMNS = parse_columns(
     "bank_account string, check_no bigint, check_date timestamp_ntz, amount decimal(19,2), "
@@ -56,21 +57,6 @@ UNAPPLIED_COLUMNS = parse_columns(
 DEFAULT_MAX_EDITS = 2
 DEFAULT_SIMILARITY = 0.7
 GRAM = 3
-CHECK_CSV_OPTIONS = {
-    "header": "true",
-    "quote": '"',
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
-    "multiLine": "true",
-}
-# On read, an unquoted empty field is NULL and a quoted one ("") an empty
-# string; the reader needs a NULL marker distinct from the empty value to
-# tell them apart.
-CHECK_CSV_READ_OPTIONS = {**CHECK_CSV_OPTIONS, "nullValue": "\u0001", "emptyValue": ""}
-
-
 def _day(value: dt.date | dt.datetime) -> Column:
     day = value.date() if isinstance(value, dt.datetime) else value
     return F.lit(dt.datetime(day.year, day.month, day.day)).cast("timestamp_ntz")
@@ -91,13 +77,11 @@ def write_check_register(checks: DataFrame, path: str, partitions: int) -> None:
     ordered = checks.repartitionByRange(partitions, "bank_account", "check_no").sortWithinPartitions(
         "bank_account", "check_no"
     )
-    ordered.write.options(**CHECK_CSV_OPTIONS).partitionBy("bank_account").mode("errorifexists").csv(path)
+    write_csv(ordered, path, ["bank_account"])
 
 
 def read_check_register(spark, path: str, columns=CHECK_COLUMNS) -> DataFrame:
-    schema = ", ".join(f"{c} {t}" for c, t in columns)
-    df = spark.read.schema(schema).options(**CHECK_CSV_READ_OPTIONS).csv(path)
-    return select_typed(df, columns)
+    return read_csv(spark, path, columns)
 
 
 def customers(address_book: DataFrame) -> DataFrame:

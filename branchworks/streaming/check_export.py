@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from branchworks.operators import finance as ops
+from branchworks.sources.csv_export import write_csv
 from branchworks.sources.erp import schema_of, stream_source_path
 
 
@@ -31,11 +32,10 @@ def start_check_export(
         rows = batch.select(*columns)
         partitions = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
         target = f"{out_dir}/exports/export_batch={batch_id}"
-        (
-            rows.repartitionByRange(partitions, "bank_account", "check_no")
-            .sortWithinPartitions("bank_account", "check_no")
-            .write.options(**ops.CHECK_CSV_OPTIONS).partitionBy("bank_account").mode("overwrite").csv(target)
+        ordered = rows.repartitionByRange(partitions, "bank_account", "check_no").sortWithinPartitions(
+            "bank_account", "check_no"
         )
+        write_csv(ordered, target, ["bank_account"], mode="overwrite")
 
     return (
         checks.writeStream.outputMode("append")

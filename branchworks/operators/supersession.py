@@ -248,20 +248,16 @@ def usage_next_state(usage: DataFrame, updates: DataFrame, inserts: DataFrame) -
     return select_typed(kept, USAGE_COLUMNS).unionByName(inserts)
 
 
-def copy_ledger_upsert(
-    ledger: DataFrame, candidates: DataFrame, inserts: DataFrame, as_of: dt.datetime, actor: str
-) -> DataFrame:
-    """The ledger after the run.
+def applied_ledger_entries(candidates: DataFrame, inserts: DataFrame) -> DataFrame:
+    """New ledger values of every candidate whose target exists after the run.
 
-    Every candidate whose target exists afterwards (it existed, or the run
-    created it) sets its entry to the wanted values; new entries get the run's
-    audit stamp, existing ones keep theirs. Everything else is unchanged.
+    The target existed already, or the run just created it (for any old item).
     """
     created = inserts.select(
         F.col("inv_mast_uid").alias("sub_inv_mast_uid"), "location_id", "demand_period_uid",
         F.lit(True).alias("_created"),
     )
-    applied = (
+    return (
         candidates.join(created, ["sub_inv_mast_uid", "location_id", "demand_period_uid"], "left")
         .filter(F.col("target_exists") | F.col("_created").isNotNull())
         .select(
@@ -269,6 +265,18 @@ def copy_ledger_upsert(
             *[(F.col(f"ledger_{m[0]}") + F.col(f"delta_{m[0]}")).cast(m[3]).alias(f"_new_{m[0]}") for m in MEASURES],
         )
     )
+
+
+def copy_ledger_upsert(
+    ledger: DataFrame, candidates: DataFrame, inserts: DataFrame, as_of: dt.datetime, actor: str
+) -> DataFrame:
+    """The ledger after the run.
+
+    Every candidate whose target exists afterwards (it existed, or the run
+    created it) sets its entry to the wanted values; new entries get the run's
+    audit stamp, existing ones keep theirs. Everything else is unchanged.
+    """
+    applied = applied_ledger_entries(candidates, inserts)
     merged = ledger.withColumn("_old", F.lit(True)).join(applied, LEDGER_KEY, "full_outer")
     now = F.lit(as_of).cast("timestamp_ntz")
     is_new = F.col("_old").isNull()
@@ -285,6 +293,17 @@ def copy_ledger_upsert(
     return select_typed(merged.withColumns({**values, **audit}), LEDGER_COLUMNS)
 
 
+def changed_ledger_count_rows(ledger: DataFrame, candidates: DataFrame, inserts: DataFrame) -> DataFrame:
+    """Ledger keys the run creates or whose four values it changes (only applied entries can)."""
+    applied = applied_ledger_entries(candidates, inserts)
+    old = ledger.select(*LEDGER_KEY, *[F.col(m[2]).alias(f"_old_{m[0]}") for m in MEASURES], F.lit(True).alias("_had"))
+    joined = applied.join(old, LEDGER_KEY, "left")
+    differs = F.col("_had").isNull()
+    for name, _, _, _ in MEASURES:
+        differs = differs | ~F.col(f"_new_{name}").eqNullSafe(F.col(f"_old_{name}"))
+    return joined.filter(differs).select(*LEDGER_KEY)
+
+
 def _all_zero(cols: list[str]) -> Column:
     out = F.lit(True)
     for c in cols:

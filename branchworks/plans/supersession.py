@@ -177,22 +177,31 @@ def supersession_successor_closure(spark: SparkSession, folder: str) -> DataFram
     return ops.successor_closure(edges, lambda df: df.checkpoint(eager=True))
 
 
-def _changed_rows(written: DataFrame, before: DataFrame, key: list[str]) -> int:
-    """Rows of ``written`` that are new or differ in any column from ``before`` on the same key."""
-    cols = [c for c in written.columns if c not in key]
+def _differing(rows: DataFrame, before: DataFrame, key: list[str]) -> DataFrame:
+    """Rows of ``rows`` that are new or differ in any column from ``before`` on the same key."""
+    cols = [c for c in rows.columns if c not in key]
     prev = before.select(*key, *[F.col(c).alias(f"_prev_{c}") for c in cols], F.lit(True).alias("_had"))
-    joined = written.join(prev, key, "left")
+    joined = rows.join(prev, key, "left")
     differs = F.col("_had").isNull()
     for c in cols:
         differs = differs | ~F.col(c).eqNullSafe(F.col(f"_prev_{c}"))
-    return joined.filter(differs).count()
+    return joined.filter(differs)
 
 
-TABLE_KEYS = {
-    "period_usage": ops.USAGE_KEY,
-    "usage_copy_ledger": ops.LEDGER_KEY,
-    "item_locations": ops.ITEM_LOCATION_KEY,
-}
+def changed_row_counts(state: SupersessionState, run: "RunResult") -> dict[str, int]:
+    """Rows each next-state table adds or changes, found from the change sets alone.
+
+    Only updated or inserted usage rows, applied ledger entries and flagged
+    item-location keys can differ from the input, so each count joins a
+    change set to its table instead of comparing whole tables.
+    """
+    usage_changes = run.updates.unionByName(run.inserts)
+    flagged = run.item_locations.join(run.changes.select(*ops.ITEM_LOCATION_KEY), ops.ITEM_LOCATION_KEY, "left_semi")
+    return {
+        "period_usage": _differing(usage_changes, state.usage, ops.USAGE_KEY).count(),
+        "usage_copy_ledger": ops.changed_ledger_count_rows(state.ledger, run.candidates, run.inserts).count(),
+        "item_locations": _differing(flagged, state.item_locations, ops.ITEM_LOCATION_KEY).count(),
+    }
 
 
 def run_once(spark: SparkSession, edges: DataFrame, state: SupersessionState, as_of: dt.datetime, actor: str,
@@ -211,11 +220,8 @@ def run_once(spark: SparkSession, edges: DataFrame, state: SupersessionState, as
     ):
         path = write_table(df, f"{out}/{name}")
         written[name] = spark.read.schema(schema).parquet(path)
-    before = {"period_usage": state.usage, "usage_copy_ledger": state.ledger, "item_locations": state.item_locations}
-    rows = [
-        (name, written[name].count(), _changed_rows(written[name], before[name], TABLE_KEYS[name]))
-        for name in ("period_usage", "usage_copy_ledger", "item_locations")
-    ]
+    changed = changed_row_counts(state, run)
+    rows = [(name, written[name].count(), changed[name]) for name in ("period_usage", "usage_copy_ledger", "item_locations")]
     summary_path = write_table(spark.createDataFrame(rows, SUMMARY_SCHEMA).coalesce(1), f"{out}/run_summary")
     summary = spark.read.schema(SUMMARY_SCHEMA).parquet(summary_path)
     next_state = SupersessionState(

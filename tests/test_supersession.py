@@ -107,3 +107,30 @@ def test_mode_s_retires_and_releases_per_location(spark):
     # X has qty_on_hand 0 but its other stock figures are NULL, so it is not retired.
     assert rows[(1, 10)].discontinued == "N"
     assert rows[(2, 10)].sellable == "Y"
+
+
+def _brute_force_changed(written, before, key):
+    cols = [c for c in written.columns if c not in key]
+    prev = before.select(*key, *[F.col(c).alias(f"_p_{c}") for c in cols], F.lit(True).alias("_had"))
+    joined = written.join(prev, key, "left")
+    differs = F.col("_had").isNull()
+    for c in cols:
+        differs = differs | ~F.col(c).eqNullSafe(F.col(f"_p_{c}"))
+    return joined.filter(differs).count()
+
+
+def test_run_summary_counts_equal_a_whole_table_comparison(spark, tables_dir):
+    from branchworks.sources.erp import ErpTables
+
+    erp = ErpTables(spark, tables_dir)
+    edges = ops.substitute_edges(erp.item_master)
+    state = jobs.SupersessionState(ops.usage_table(erp.period_usage), ops.ledger_from_usage(erp.period_usage), erp.item_locations)
+    _, nxt, summary = jobs.run_once(spark, edges, state, AS_OF, "tester", 90)
+    got = {r.table_name: (r.row_count, r.changed_rows) for r in summary.collect()}
+    want = {
+        "period_usage": (nxt.usage.count(), _brute_force_changed(nxt.usage, state.usage, ops.USAGE_KEY)),
+        "usage_copy_ledger": (nxt.ledger.count(), _brute_force_changed(nxt.ledger, state.ledger, ops.LEDGER_KEY)),
+        "item_locations": (nxt.item_locations.count(),
+                           _brute_force_changed(nxt.item_locations, state.item_locations, ops.ITEM_LOCATION_KEY)),
+    }
+    assert got == want

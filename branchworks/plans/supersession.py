@@ -197,11 +197,15 @@ def changed_row_counts(state: SupersessionState, run: "RunResult") -> dict[str,
     """
     usage_changes = run.updates.unionByName(run.inserts)
     flagged = run.item_locations.join(run.changes.select(*ops.ITEM_LOCATION_KEY), ops.ITEM_LOCATION_KEY, "left_semi")
-    return {
-        "period_usage": _differing(usage_changes, state.usage, ops.USAGE_KEY).count(),
-        "usage_copy_ledger": ops.changed_ledger_count_rows(state.ledger, run.candidates, run.inserts).count(),
-        "item_locations": _differing(flagged, state.item_locations, ops.ITEM_LOCATION_KEY).count(),
-    }
+    tagged = (
+        _differing(usage_changes, state.usage, ops.USAGE_KEY).select(F.lit("period_usage").alias("t"))
+        .unionByName(ops.changed_ledger_count_rows(state.ledger, run.candidates, run.inserts)
+                     .select(F.lit("usage_copy_ledger").alias("t")))
+        .unionByName(_differing(flagged, state.item_locations, ops.ITEM_LOCATION_KEY)
+                     .select(F.lit("item_locations").alias("t")))
+    )
+    counts = {r.t: r.n for r in tagged.groupBy("t").agg(F.count(F.lit(1)).alias("n")).collect()}
+    return {name: counts.get(name, 0) for name in ("period_usage", "usage_copy_ledger", "item_locations")}
 
 
 def run_once(spark: SparkSession, edges: DataFrame, state: SupersessionState, as_of: dt.datetime, actor: str,

@@ -47,8 +47,8 @@ def sum_or_null(col: Column) -> Column:
 
 
 def flag_is(col: Column, value: str) -> Column:
-    """``col = value`` as a predicate where NULL counts as false."""
-    return F.coalesce(col == F.lit(value), F.lit(False))
+    """``col = value`` where NULL counts as false (null-safe, so Parquet can push it down)."""
+    return col.eqNullSafe(F.lit(value))
 
 
 def cast_cols(df: DataFrame, types: dict[str, str]) -> DataFrame:

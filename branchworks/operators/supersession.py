@@ -475,22 +475,73 @@ def active_next_step(edges: DataFrame) -> DataFrame:
     )
 
 
+def _cycle_items(steps: DataFrame, materialize) -> DataFrame:
+    """Items that lie on a loop of next steps.
+
+    Repeatedly drop items whose next step leaves the remaining set and items
+    no remaining item points to. What is left has one step out and at least
+    one in per item, hence exactly one in: a union of loops.
+    """
+    remaining = materialize(steps.select("inv_mast_uid", "_next"))
+    size = remaining.count()
+    while True:
+        inside = remaining.join(
+            remaining.select(F.col("inv_mast_uid").alias("_next")), "_next", "left_semi"
+        )
+        pointed = inside.join(inside.select(F.col("_next").alias("inv_mast_uid")).distinct(), "inv_mast_uid", "left_semi")
+        pointed = materialize(pointed)
+        new_size = pointed.count()
+        if new_size == size:
+            return pointed
+        remaining, size = pointed, new_size
+
+
+def _cycle_lengths(cycles: DataFrame, materialize) -> DataFrame:
+    """Each loop item with its loop length, loops labelled by their smallest item (pointer doubling)."""
+    state = materialize(cycles.select(
+        "inv_mast_uid", F.col("_next").alias("_jump"), F.least("inv_mast_uid", "_next").alias("_label")
+    ))
+    while True:
+        ahead = state.select(
+            F.col("inv_mast_uid").alias("_jump"), F.col("_jump").alias("_jump2"), F.col("_label").alias("_label2")
+        )
+        stepped = state.join(ahead, "_jump").select(
+            "inv_mast_uid", F.col("_jump2").alias("_jump"), F.least("_label", "_label2").alias("_label"),
+            (F.col("_label2") < F.col("_label")).alias("_changed"),
+        )
+        stepped = materialize(stepped)
+        changed = not stepped.filter("_changed").isEmpty()
+        state = stepped.drop("_changed")
+        if not changed:
+            # A label that stops changing while jumps keep doubling is the loop minimum.
+            break
+    lengths = state.groupBy("_label").agg(F.count(F.lit(1)).alias("_cycle_len"))
+    return state.join(lengths, "_label").select("inv_mast_uid", "_cycle_len")
+
+
 def successor_closure(edges: DataFrame, materialize, max_steps: int | None = None) -> DataFrame:
     """Final successor of each item with an active edge, following chains and flagging loops.
 
-    Walks all items one step per round: each round joins the open walks to
-    the next-step table, closes walks that reach an item with no active edge
-    or revisit an item, and materializes the rest (``materialize`` cuts the
-    lineage). Rounds stop when no walk is open, so their number is the longest
-    walk. A walk carries the items it has visited, which is as long as the
-    walk itself.
+    Loop items and loop lengths are found first (see :func:`_cycle_items`).
+    Then every walk advances one step per round until it reaches an item
+    with no active edge (its final successor) or a loop item (a loop: the
+    steps taken plus the loop length is where the first item repeats).
+    ``materialize`` cuts the lineage of each round; rounds stop when no walk
+    is open, so their number is the longest chain, and no walk carries more
+    than its current position.
     """
-    steps = active_next_step(edges)
-    open_walks = steps.select(
-        F.col("inv_mast_uid").alias("_start"), F.col("_next").alias("_cur"), F.lit(1).alias("hops"),
-        F.array(F.col("inv_mast_uid")).alias("_seen"),
+    steps = materialize(active_next_step(edges))
+    cycles = _cycle_lengths(_cycle_items(steps, materialize), materialize)
+    loop_starts = steps.join(cycles, "inv_mast_uid").select(
+        "inv_mast_uid", F.lit(None).cast("bigint").alias("final_inv_mast_uid"),
+        F.col("_cycle_len").cast("int").alias("hops"), F.lit(True).alias("in_cycle"),
     )
-    done = []
+    open_walks = steps.join(cycles, "inv_mast_uid", "left_anti").select(
+        F.col("inv_mast_uid").alias("_start"), F.col("_next").alias("_cur"), F.lit(1).alias("hops")
+    )
+    on_loop = cycles.withColumnRenamed("inv_mast_uid", "_cur")
+    moves = steps.withColumnRenamed("inv_mast_uid", "_cur")
+    done = [loop_starts]
     rounds = 0
     while True:
         open_walks = materialize(open_walks)
@@ -499,25 +550,19 @@ def successor_closure(edges: DataFrame, materialize, max_steps: int | None = Non
         rounds += 1
         if max_steps is not None and rounds > max_steps:
             raise RuntimeError("successor walk did not finish within max_steps rounds")
-        looped = F.array_contains("_seen", F.col("_cur"))
-        done.append(open_walks.filter(looped).select(
-            "_start", F.lit(None).cast("bigint").alias("_final"), "hops", F.lit(True).alias("in_cycle")
+        looked = open_walks.join(on_loop, "_cur", "left").join(moves, "_cur", "left")
+        done.append(looked.filter(F.col("_cycle_len").isNotNull()).select(
+            F.col("_start").alias("inv_mast_uid"), F.lit(None).cast("bigint").alias("final_inv_mast_uid"),
+            (F.col("hops") + F.col("_cycle_len")).cast("int").alias("hops"), F.lit(True).alias("in_cycle"),
         ))
-        stepped = open_walks.filter(~looped).join(steps.withColumnRenamed("inv_mast_uid", "_cur"), "_cur", "left")
-        done.append(stepped.filter(F.col("_next").isNull()).select(
-            "_start", F.col("_cur").alias("_final"), "hops", F.lit(False).alias("in_cycle")
+        done.append(looked.filter(F.col("_cycle_len").isNull() & F.col("_next").isNull()).select(
+            F.col("_start").alias("inv_mast_uid"), F.col("_cur").alias("final_inv_mast_uid"), "hops",
+            F.lit(False).alias("in_cycle"),
         ))
-        open_walks = stepped.filter(F.col("_next").isNotNull()).select(
-            "_start", F.col("_next").alias("_cur"), (F.col("hops") + 1).alias("hops"),
-            F.array_append("_seen", F.col("_cur")).alias("_seen"),
+        open_walks = looked.filter(F.col("_cycle_len").isNull() & F.col("_next").isNotNull()).select(
+            "_start", F.col("_next").alias("_cur"), (F.col("hops") + 1).alias("hops")
         )
-    out = done[0] if done else steps.limit(0).select(
-        F.col("inv_mast_uid").alias("_start"), F.lit(None).cast("bigint").alias("_final"),
-        F.lit(0).alias("hops"), F.lit(False).alias("in_cycle"),
-    )
+    out = done[0]
     for d in done[1:]:
         out = out.unionByName(d)
-    out = out.select(
-        F.col("_start").alias("inv_mast_uid"), F.col("_final").alias("final_inv_mast_uid"), "hops", "in_cycle"
-    )
     return select_typed(out, CLOSURE_COLUMNS)

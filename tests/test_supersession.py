@@ -134,3 +134,18 @@ def test_run_summary_counts_equal_a_whole_table_comparison(spark, tables_dir):
                            _brute_force_changed(nxt.item_locations, state.item_locations, ops.ITEM_LOCATION_KEY)),
     }
     assert got == want
+
+
+def test_successor_closure_on_made_up_chains_and_loops(spark):
+    # Made-up edges: 1->2->3 (3 has no active edge), 4->5->6->5 (loop of two
+    # after a tail), 7->7 (self loop), 8->9 and 8->10 (smallest wins), 11->12
+    # with mode N (inactive), 13->1 (joins the first chain).
+    rows = [(1, 2, "A"), (2, 3, "C"), (4, 5, "S"), (5, 6, "A"), (6, 5, "A"), (7, 7, "C"),
+            (8, 10, "A"), (8, 9, "A"), (11, 12, "N"), (13, 1, "S")]
+    edges = spark.createDataFrame(rows, "inv_mast_uid long, sub_inv_mast_uid long, auto_discontinue string")
+    got = {r.inv_mast_uid: (r.final_inv_mast_uid, r.hops, r.in_cycle)
+           for r in ops.successor_closure(edges, lambda df: df.checkpoint(eager=True)).collect()}
+    assert got == {
+        1: (3, 2, False), 2: (3, 1, False), 13: (3, 3, False), 8: (9, 1, False),
+        4: (None, 3, True), 5: (None, 2, True), 6: (None, 2, True), 7: (None, 1, True),
+    }

@@ -41,8 +41,8 @@ LEFT JOIN address_book a ON a.id = o.customer_id
 WHERE l.ct = 'T' AND l.cf = 'N' AND l.df = 'N' AND l.cp = 'N'
 """
 
-# Unreceived shipment elements of open transfers whose item is set up at the destination.
-IN_TRANSIT_SHIPMENTS_SQL = """
+def _shipments_sql(line_filter: str, shipment_filter: str) -> str:
+    return f"""
 SELECT transfer_no, from_location_id, to_location_id, transfer_date, printed_date, transfer_line_no,
        qty_to_transfer, item_id, item_desc, weight, product_group_id,
        s.transfer_shipment_hdr_uid AS hdr, s.transfer_shipment_no AS transfer_shipment_no,
@@ -55,11 +55,13 @@ FROM (SELECT t.transfer_no, t.from_location_id, t.to_location_id, t.transfer_dat
       FROM transfer_lines t
       JOIN item_master i ON i.inv_mast_uid = t.inv_mast_uid
       JOIN item_locations il ON il.inv_mast_uid = t.inv_mast_uid AND il.location_id = t.to_location_id
-      WHERE t.delete_flag = 'N' AND t.complete_flag = 'N')
-WHERE s.shipment_recpt_date IS NULL
+      WHERE {line_filter})
+WHERE {shipment_filter}
 """
 
-IN_TRANSIT_LINES_SQL = f"""
+
+def _lines_sql(shipments: str) -> str:
+    return f"""
 SELECT sh.transfer_no, sh.from_location_id, sh.to_location_id, sh.transfer_date, sh.printed_date,
        sh.transfer_shipment_no, sh.ship_date, sh.planned_recpt_date, sh.received_date, sh.inv_mast_uid,
        sh.item_id, sh.item_desc, left(sh.product_group_id, 1) AS product_family, sh.product_group_id,
@@ -70,7 +72,7 @@ SELECT sh.transfer_no, sh.from_location_id, sh.to_location_id, sh.transfer_date,
        COALESCE(k.linked_order, 0) AS linked_order, COALESCE(k.linked_order_line, 0) AS linked_order_line,
        COALESCE(k.linked_qty, 0)::DECIMAL(19,9) AS linked_qty, k.linked_customer_id,
        k.linked_customer_name, k.linked_po_no, k.linked_job_name
-FROM ({IN_TRANSIT_SHIPMENTS_SQL}) sh
+FROM ({shipments}) sh
 LEFT JOIN ({PALLET_LINE_QUANTITIES_SQL}) p
   ON p.transfer_shipment_hdr_uid = sh.hdr AND p.ts_line_no = sh.ts_line_no
 LEFT JOIN ({SHIPMENT_LINE_SERIALS_SQL}) sl
@@ -79,6 +81,22 @@ LEFT JOIN ({TRANSFER_ORDER_LINKS_SQL}) k
   ON k.transfer_no = sh.transfer_no AND k.line_no = sh.transfer_line_no
 """
 
+
+# Unreceived shipment elements of open transfers whose item is set up at the destination.
+IN_TRANSIT_SHIPMENTS_SQL = _shipments_sql("t.delete_flag = 'N' AND t.complete_flag = 'N'", "s.shipment_recpt_date IS NULL")
+IN_TRANSIT_LINES_SQL = _lines_sql(IN_TRANSIT_SHIPMENTS_SQL)
+
+
+def in_transit_lines_as_of_sql(as_of: str) -> str:
+    """Lines on a truck at ``as_of`` (a timestamp literal): shipped by then, received after it or not yet."""
+    return _lines_sql(_shipments_sql(
+        "t.delete_flag = 'N'",
+        f"s.ship_date <= TIMESTAMP '{as_of}' AND (s.shipment_recpt_date IS NULL OR s.shipment_recpt_date > TIMESTAMP '{as_of}')",
+    ))
+
+
+IN_TRANSIT_LINES_AS_OF_SQL = in_transit_lines_as_of_sql("2026-06-01 00:00:00")
+
 _PALLET_MIX = f"""
 SELECT f.from_location_id, f.to_location_id, f.pallet_hdr_uid,
        string_agg(COALESCE(f.product_family, '') || ':' || CAST((200 * f.n + d.d) // (2 * d.d) AS VARCHAR) || '%',

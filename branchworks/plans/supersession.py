@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -234,6 +235,26 @@ def run_once(spark: SparkSession, edges: DataFrame, state: SupersessionState, as
     return out, next_state, summary
 
 
+def load_run(spark: SparkSession, run_folder: str) -> SupersessionState:
+    """The three tables of a finished run, for the next run or for adoption.
+
+    A folder without its run summary belongs to a run that did not finish and
+    is refused, so a failed run is never picked up by mistake.
+    """
+    try:
+        spark.read.schema(SUMMARY_SCHEMA).parquet(f"{run_folder}/run_summary").limit(0).collect()
+    except AnalysisException as exc:
+        raise RuntimeError(f"{run_folder} has no run summary; the run did not finish") from exc
+    usage_schema = ", ".join(f"{c} {t}" for c, t in ops.USAGE_COLUMNS)
+    ledger_schema = ", ".join(f"{c} {t}" for c, t in ops.LEDGER_COLUMNS)
+    il_schema = ", ".join(f"{c} {t}" for c, t in ops.ITEM_LOCATION_COLUMNS)
+    return SupersessionState(
+        usage=spark.read.schema(usage_schema).parquet(f"{run_folder}/period_usage"),
+        ledger=spark.read.schema(ledger_schema).parquet(f"{run_folder}/usage_copy_ledger"),
+        item_locations=spark.read.schema(il_schema).parquet(f"{run_folder}/item_locations"),
+    )
+
+
 def auto_discontinue(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAULT_AS_OF, actor: str = DEFAULT_ACTOR,
                      loc_limit: int = ops.DEFAULT_LOC_LIMIT) -> DataFrame:
     """Whole run; returns one row per written table with its row and changed-row counts."""

@@ -149,3 +149,23 @@ def test_successor_closure_on_made_up_chains_and_loops(spark):
         1: (3, 2, False), 2: (3, 1, False), 13: (3, 3, False), 8: (9, 1, False),
         4: (None, 3, True), 5: (None, 2, True), 6: (None, 2, True), 7: (None, 1, True),
     }
+
+
+def test_finished_run_loads_and_unfinished_run_is_refused(spark, sf_small):
+    import os
+    import shutil
+
+    from branchworks.sources.erp import ErpTables
+
+    erp = ErpTables(spark, sf_small)
+    edges = ops.substitute_edges(erp.item_master)
+    state = jobs.SupersessionState(ops.usage_table(erp.period_usage), ops.ledger_from_usage(erp.period_usage), erp.item_locations)
+    folder, written, _ = jobs.run_once(spark, edges, state, AS_OF, "tester", 90)
+    loaded = jobs.load_run(spark, folder)
+    assert loaded.usage.count() == written.usage.count()
+    # Simulate a run that stopped before its summary: a copy of the folder without it.
+    partial = folder + "-partial"
+    shutil.copytree(folder, partial, ignore=shutil.ignore_patterns("run_summary"))
+    assert not os.path.exists(os.path.join(partial, "run_summary"))
+    with pytest.raises(RuntimeError):
+        jobs.load_run(spark, partial)

@@ -97,37 +97,39 @@ def in_transit_lines_as_of_sql(as_of: str) -> str:
 
 IN_TRANSIT_LINES_AS_OF_SQL = in_transit_lines_as_of_sql("2026-06-01 00:00:00")
 
-_PALLET_MIX = f"""
+def _pallet_mix_sql(lines: str) -> str:
+    return f"""
 SELECT f.from_location_id, f.to_location_id, f.pallet_hdr_uid,
        string_agg(COALESCE(f.product_family, '') || ':' || CAST((200 * f.n + d.d) // (2 * d.d) AS VARCHAR) || '%',
                   '; ' ORDER BY f.product_family NULLS FIRST) AS pallet_mix
 FROM (SELECT from_location_id, to_location_id, pallet_hdr_uid, product_family, count(inv_mast_uid) AS n
-      FROM ({IN_TRANSIT_LINES_SQL}) WHERE pallet_hdr_uid IS NOT NULL
+      FROM ({lines}) WHERE pallet_hdr_uid IS NOT NULL
       GROUP BY from_location_id, to_location_id, pallet_hdr_uid, product_family) f
 JOIN (SELECT from_location_id, to_location_id, pallet_hdr_uid, count(*) AS d
-      FROM ({IN_TRANSIT_LINES_SQL}) WHERE pallet_hdr_uid IS NOT NULL
+      FROM ({lines}) WHERE pallet_hdr_uid IS NOT NULL
       GROUP BY from_location_id, to_location_id, pallet_hdr_uid) d
   ON d.from_location_id = f.from_location_id AND d.to_location_id = f.to_location_id
  AND d.pallet_hdr_uid = f.pallet_hdr_uid
 GROUP BY f.from_location_id, f.to_location_id, f.pallet_hdr_uid
 """
 
-PALLET_FAMILY_MIX_SQL = _PALLET_MIX
 
-PALLET_SUMMARY_SQL = f"""
+def _pallet_summary_sql(lines: str) -> str:
+    return f"""
 SELECT n.from_location_id, n.to_location_id, n.pallet_hdr_uid, n.notes, m.pallet_mix AS pallet_status
 FROM (SELECT from_location_id, to_location_id, pallet_hdr_uid,
              string_agg(CAST(transfer_no AS VARCHAR), ', ' ORDER BY transfer_no) AS notes
       FROM (SELECT DISTINCT from_location_id, to_location_id, pallet_hdr_uid, transfer_no
-            FROM ({IN_TRANSIT_LINES_SQL}) WHERE pallet_hdr_uid IS NOT NULL)
+            FROM ({lines}) WHERE pallet_hdr_uid IS NOT NULL)
       GROUP BY from_location_id, to_location_id, pallet_hdr_uid) n
-JOIN ({_PALLET_MIX}) m
+JOIN ({_pallet_mix_sql(lines)}) m
   ON m.from_location_id = n.from_location_id AND m.to_location_id = n.to_location_id
  AND m.pallet_hdr_uid = n.pallet_hdr_uid
 """
 
-TRANSFER_SUMMARY_SQL = f"""
-WITH l AS ({IN_TRANSIT_LINES_SQL}),
+def _transfer_summary_sql(lines: str) -> str:
+    return f"""
+WITH l AS ({lines}),
 g AS (SELECT from_location_id, to_location_id, transfer_no, planned_recpt_date, linked_order,
              linked_customer_id, linked_customer_name, linked_po_no, linked_job_name,
              max(transfer_date) AS transfer_date, max(printed_date) AS printed_date,
@@ -147,7 +149,8 @@ SELECT g.from_location_id, g.to_location_id, g.transfer_no, g.transfer_date, g.p
 FROM g LEFT JOIN o ON o.transfer_no = g.transfer_no LEFT JOIN p ON p.transfer_no = g.transfer_no
 """
 
-TRANSFER_MANIFEST_SQL = f"""
+def _transfer_manifest_sql(lines: str) -> str:
+    return f"""
 WITH bands AS (
   SELECT 0 AS band, 'TL' AS record_type, 3 AS record_group, transfer_no, from_location_id, to_location_id,
          transfer_date, printed_date, transfer_shipment_no, ship_date, planned_recpt_date, received_date,
@@ -160,20 +163,20 @@ WITH bands AS (
          transfer_no AS k1, transfer_line_no AS k2, transfer_shipment_no AS k3, ts_line_no AS k4,
          pallet_hdr_uid AS k5, linked_order AS k6, linked_order_line AS k7,
          NULL::BIGINT AS p1, NULL::BIGINT AS t1, NULL::TIMESTAMP AS t2, NULL::BIGINT AS t3
-  FROM ({IN_TRANSIT_LINES_SQL})
+  FROM ({lines})
   UNION ALL
   SELECT 1, 'P', 2, NULL, from_location_id, to_location_id, NULL, NULL, NULL, NULL, NULL, NULL, NULL,
          NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, pallet_hdr_uid, pallet_status, NULL, NULL,
          notes, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL,
          NULL, NULL, NULL, NULL, NULL, NULL, NULL, pallet_hdr_uid, NULL, NULL, NULL
-  FROM ({PALLET_SUMMARY_SQL})
+  FROM ({_pallet_summary_sql(lines)})
   UNION ALL
   SELECT 2, 'T', 1, transfer_no, from_location_id, to_location_id, transfer_date, printed_date, NULL,
          ship_date, planned_recpt_date, NULL, NULL, NULL, NULL, NULL, NULL, transfer_line_no, ts_line_no,
          qty_to_transfer, qty_shipped, NULL, NULL, NULL, NULL, NULL, notes, NULL, linked_order, NULL, NULL,
          linked_customer_id, linked_customer_name, linked_po_no, linked_job_name,
          NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, transfer_no, planned_recpt_date, linked_order
-  FROM ({TRANSFER_SUMMARY_SQL}))
+  FROM ({_transfer_summary_sql(lines)}))
 SELECT CAST(row_number() OVER (PARTITION BY from_location_id, to_location_id
           ORDER BY band, k1 NULLS FIRST, k2 NULLS FIRST, k3 NULLS FIRST, k4 NULLS FIRST, k5 NULLS FIRST,
                    k6 NULLS FIRST, k7 NULLS FIRST, p1 NULLS FIRST, t1 NULLS FIRST, t2 NULLS FIRST,
@@ -187,6 +190,20 @@ SELECT CAST(row_number() OVER (PARTITION BY from_location_id, to_location_id
 FROM bands
 """
 
+PALLET_FAMILY_MIX_SQL = _pallet_mix_sql(IN_TRANSIT_LINES_SQL)
+PALLET_SUMMARY_SQL = _pallet_summary_sql(IN_TRANSIT_LINES_SQL)
+TRANSFER_SUMMARY_SQL = _transfer_summary_sql(IN_TRANSIT_LINES_SQL)
+TRANSFER_MANIFEST_SQL = _transfer_manifest_sql(IN_TRANSIT_LINES_SQL)
+
+
+def transfer_manifest_as_of_sql(as_of: str) -> str:
+    """The banded manifest built from the lines on a truck at ``as_of`` (a timestamp literal)."""
+    return _transfer_manifest_sql(in_transit_lines_as_of_sql(as_of))
+
+
+TRANSFER_MANIFEST_AS_OF_SQL = transfer_manifest_as_of_sql("2026-06-01 00:00:00")
+
+
 IN_TRANSIT_LANE_TOTALS_SQL = f"""
 SELECT from_location_id, to_location_id, count(DISTINCT transfer_no) AS transfer_count,
        count(*) AS shipment_line_count, sum(qty_shipped)::DECIMAL(29,9) AS qty_shipped,

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from branchworks.operators import supersession as ops
 from branchworks.plans.output import write_table
-from branchworks.session import fresh_output_dir, shared_dir
+from branchworks.session import cut_lineage, fresh_output_dir, shared_dir
 from branchworks.sources.erp import ErpTables
 
 # Run time and actor used when a caller gives none; jobs never read the clock.
@@ -175,7 +175,7 @@ def orphan_copy_ledger_entries(spark: SparkSession, folder: str) -> DataFrame:
 def supersession_successor_closure(spark: SparkSession, folder: str) -> DataFrame:
     shared_dir(spark)
     edges = ops.substitute_edges(ErpTables(spark, folder).item_master)
-    return ops.successor_closure(edges, lambda df: df.checkpoint(eager=True))
+    return ops.successor_closure(edges, cut_lineage)
 
 
 def _differing(rows: DataFrame, before: DataFrame, key: list[str]) -> DataFrame:
@@ -216,7 +216,7 @@ def run_once(spark: SparkSession, edges: DataFrame, state: SupersessionState, as
     Returns the folder, the written state (read back) and the summary.
     """
     out = fresh_output_dir(spark, "auto_discontinue")
-    run = plan_run(edges, state, as_of, actor, loc_limit, materialize=lambda df: df.checkpoint(eager=True))
+    run = plan_run(edges, state, as_of, actor, loc_limit, materialize=cut_lineage)
     written = {}
     for name, df, schema in (
         ("period_usage", run.usage, run.usage.schema),

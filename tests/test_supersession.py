@@ -9,6 +9,8 @@ from branchworks.operators import supersession_sql as ref
 from branchworks.plans import supersession as jobs
 from branchworks.sources.erp import schema_of
 
+from branchworks.session import cut_lineage
+
 from .oracle import assert_matches, assert_schema
 
 CASES = [
@@ -144,7 +146,7 @@ def test_successor_closure_on_made_up_chains_and_loops(spark):
             (8, 10, "A"), (8, 9, "A"), (11, 12, "N"), (13, 1, "S")]
     edges = spark.createDataFrame(rows, "inv_mast_uid long, sub_inv_mast_uid long, auto_discontinue string")
     got = {r.inv_mast_uid: (r.final_inv_mast_uid, r.hops, r.in_cycle)
-           for r in ops.successor_closure(edges, lambda df: df.checkpoint(eager=True)).collect()}
+           for r in ops.successor_closure(edges, cut_lineage).collect()}
     assert got == {
         1: (3, 2, False), 2: (3, 1, False), 13: (3, 3, False), 8: (9, 1, False),
         4: (None, 3, True), 5: (None, 2, True), 6: (None, 2, True), 7: (None, 1, True),

@@ -102,6 +102,12 @@ PREVIEW_COLUMNS = parse_columns(
     "demand_period_uid bigint, year_for_period int, period int, sub_inv_mast_uid bigint, "
     "usage decimal(19,9), orders decimal(19,0), hits decimal(19,0), filtered decimal(19,9)"
 )
+AUDIT_COLUMNS = parse_columns(
+    "inv_mast_uid bigint, location_id bigint, demand_period_uid bigint, year_for_period int, period int, "
+    "action string, usage_before decimal(19,9), usage_after decimal(19,9), delta_usage decimal(29,9), "
+    "orders_before decimal(19,0), orders_after decimal(19,0), delta_orders decimal(29,0), "
+    "source_items string, source_count bigint"
+)
 CLOSURE_COLUMNS = parse_columns(
     "inv_mast_uid bigint, final_inv_mast_uid bigint, hops int, in_cycle boolean"
 )
@@ -452,6 +458,42 @@ def supersession_preview(
     return select_typed(out.join(labels, "inv_mast_uid", "left"), PREVIEW_COLUMNS)
 
 
+def supersession_audit(usage: DataFrame, candidates: DataFrame, updates: DataFrame, inserts: DataFrame) -> DataFrame:
+    """Each successor demand row a run changes: before and after, and the old items that fed it.
+
+    ``action`` is ``update`` for an existing row and ``insert`` for a new one
+    (``*_before`` NULL). Deltas and sources count every candidate of the
+    target, whatever its mode; mode ``N`` reversals appear as negative deltas.
+    """
+    target = [F.col("sub_inv_mast_uid").alias("inv_mast_uid"), "location_id", "demand_period_uid"]
+    fed = candidates.groupBy(*target).agg(
+        F.sum("delta_usage").alias("delta_usage"),
+        F.sum("delta_orders").alias("delta_orders"),
+        F.collect_set("inv_mast_uid").alias("_sources"),
+    )
+    before = usage.select(
+        *USAGE_KEY, F.col("inv_period_usage").alias("usage_before"), F.col("number_of_orders").alias("orders_before")
+    )
+    changed = updates.select(*USAGE_KEY, "year_for_period", "period", "inv_period_usage", "number_of_orders",
+                             F.lit("update").alias("action")).unionByName(
+        inserts.select(*USAGE_KEY, "year_for_period", "period", "inv_period_usage", "number_of_orders",
+                       F.lit("insert").alias("action")))
+    out = (
+        changed.join(fed, USAGE_KEY, "inner")
+        .join(before, USAGE_KEY, "left")
+        .select(
+            *USAGE_KEY, "year_for_period", "period", "action",
+            F.when(F.col("action") == "update", F.col("usage_before")).alias("usage_before"),
+            F.col("inv_period_usage").alias("usage_after"), "delta_usage",
+            F.when(F.col("action") == "update", F.col("orders_before")).alias("orders_before"),
+            F.col("number_of_orders").alias("orders_after"), "delta_orders",
+            F.array_join(F.transform(F.array_sort("_sources"), lambda x: x.cast("string")), ", ").alias("source_items"),
+            F.size("_sources").cast("bigint").alias("source_count"),
+        )
+    )
+    return select_typed(out, AUDIT_COLUMNS)
+
+
 def orphan_copy_ledger_entries(ledger: DataFrame, edges: DataFrame) -> DataFrame:
     """Non-zero ledger entries whose edge is gone or has no recognised mode; no run will reverse them."""
     nonzero = F.lit(False)

@@ -291,3 +291,29 @@ SELECT start AS inv_mast_uid, CASE WHEN list_contains(seen, cur) THEN NULL ELSE
 FROM walk w
 WHERE list_contains(seen, cur) OR NOT EXISTS (SELECT 1 FROM nxt WHERE nxt.inv_mast_uid = w.cur)
 """
+
+SUPERSESSION_AUDIT_SQL = f"""
+WITH fed AS (
+  SELECT sub_inv_mast_uid AS inv_mast_uid, location_id, demand_period_uid, sum(delta_usage) AS delta_usage,
+         sum(delta_orders) AS delta_orders,
+         list_sort(list_distinct(list(inv_mast_uid))) AS srcs
+  FROM ({_CANDIDATES_FULL}) GROUP BY sub_inv_mast_uid, location_id, demand_period_uid),
+ch AS (
+  SELECT inv_mast_uid, location_id, demand_period_uid, year_for_period, period, inv_period_usage, number_of_orders,
+         'update' AS action FROM ({USAGE_UPDATES_SQL})
+  UNION ALL
+  SELECT inv_mast_uid, location_id, demand_period_uid, year_for_period, period, inv_period_usage, number_of_orders,
+         'insert' FROM ({USAGE_INSERTS_SQL}))
+SELECT ch.inv_mast_uid, ch.location_id, ch.demand_period_uid, ch.year_for_period, ch.period, ch.action,
+       CASE WHEN ch.action = 'update' THEN u.inv_period_usage END AS usage_before,
+       ch.inv_period_usage AS usage_after, fed.delta_usage::DECIMAL(29,9) AS delta_usage,
+       CASE WHEN ch.action = 'update' THEN u.number_of_orders END AS orders_before,
+       ch.number_of_orders AS orders_after, fed.delta_orders::DECIMAL(29,0) AS delta_orders,
+       array_to_string(list_transform(fed.srcs, lambda x: CAST(x AS VARCHAR)), ', ') AS source_items,
+       len(fed.srcs)::BIGINT AS source_count
+FROM ch
+JOIN fed ON fed.inv_mast_uid = ch.inv_mast_uid AND fed.location_id = ch.location_id
+        AND fed.demand_period_uid = ch.demand_period_uid
+LEFT JOIN period_usage u ON u.inv_mast_uid = ch.inv_mast_uid AND u.location_id = ch.location_id
+        AND u.demand_period_uid = ch.demand_period_uid
+"""

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from branchworks.operators import supersession as ops
 from branchworks.plans.output import write_table
-from branchworks.session import cut_lineage, fresh_output_dir, shared_dir
+from branchworks.session import cut_lineage, fresh_output_dir
 from branchworks.sources.erp import ErpTables
 
 # Run time and actor used when a caller gives none; jobs never read the clock.
@@ -167,13 +167,20 @@ def supersession_preview(spark: SparkSession, folder: str, as_of: dt.datetime =
     return ops.supersession_preview(erp.item_master, run.updates, run.inserts, changed_ledger, run.changes)
 
 
+def supersession_audit(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAULT_AS_OF, actor: str = DEFAULT_ACTOR,
+                       loc_limit: int = ops.DEFAULT_LOC_LIMIT) -> DataFrame:
+    """Before and after of every successor demand row a run would change, with the items feeding it."""
+    edges, state = _snapshot(spark, folder)
+    run = plan_run(edges, state, as_of, actor, loc_limit)
+    return ops.supersession_audit(state.usage, run.candidates, run.updates, run.inserts)
+
+
 def orphan_copy_ledger_entries(spark: SparkSession, folder: str) -> DataFrame:
     edges, state = _snapshot(spark, folder)
     return ops.orphan_copy_ledger_entries(state.ledger, edges)
 
 
 def supersession_successor_closure(spark: SparkSession, folder: str) -> DataFrame:
-    shared_dir(spark)
     edges = ops.substitute_edges(ErpTables(spark, folder).item_master)
     return ops.successor_closure(edges, cut_lineage)
 

@@ -171,3 +171,9 @@ def test_finished_run_loads_and_unfinished_run_is_refused(spark, sf_small):
     assert not os.path.exists(os.path.join(partial, "run_summary"))
     with pytest.raises(RuntimeError):
         jobs.load_run(spark, partial)
+
+
+def test_audit_matches_reference_sql(spark, tables_dir):
+    df = jobs.supersession_audit(spark, tables_dir)
+    assert_schema(df, ops.AUDIT_COLUMNS)
+    assert_matches(df, tables_dir, ref.SUPERSESSION_AUDIT_SQL)

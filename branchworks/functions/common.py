@@ -41,6 +41,17 @@ def latest_by(df: DataFrame, keys: list[str], order: list[str], keep: list[str])
     return best.select(*keys, *[F.col(f"_best.{c}").alias(c) for c in keep])
 
 
+def ntz_micros(col: Column) -> Column:
+    """Microseconds since 1970-01-01 00:00 of a zone-less time, independent of the session time zone.
+
+    Built from the value's own fields, so ordering and differences never shift
+    around daylight-saving changes of the session zone.
+    """
+    days = F.datediff(F.to_date(col), F.lit("1970-01-01").cast("date")).cast("bigint")
+    whole_minutes = days * 1440 + F.hour(col) * 60 + F.minute(col)
+    return whole_minutes * 60_000_000 + (F.extract(F.lit("SECOND"), col) * 1_000_000).cast("bigint")
+
+
 def sum_or_null(col: Column) -> Column:
     """SQL ``SUM``: NULLs ignored, NULL when every value is NULL."""
     return F.sum(col)

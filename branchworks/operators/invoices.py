@@ -19,7 +19,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from branchworks.functions.common import parse_columns, select_typed
+from branchworks.functions.common import ntz_micros, parse_columns, select_typed
 
 FIRST_PRINT_COLUMNS = parse_columns(
     "invoice_no string, event_id bigint, event_ts timestamp_ntz, actor string, printed_date timestamp_ntz"
@@ -132,7 +132,7 @@ def first_prints_by_user(first_prints: DataFrame) -> DataFrame:
 
 
 def _micros(col: str):
-    return F.unix_micros(F.col(col).cast("timestamp"))
+    return ntz_micros(F.col(col))
 
 
 def print_sessions(first_prints: DataFrame, gap: dt.timedelta = DEFAULT_SESSION_GAP,

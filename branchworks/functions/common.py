@@ -41,6 +41,16 @@ def latest_by(df: DataFrame, keys: list[str], order: list[str], keep: list[str])
     return best.select(*keys, *[F.col(f"_best.{c}").alias(c) for c in keep])
 
 
+def ntz_lit(value) -> Column:
+    """A zone-less time literal from a ``datetime`` or ``date``, read from its text.
+
+    Going through the text keeps the wall-clock value whatever the time zone
+    of the Python process or the Spark session.
+    """
+    text = value.isoformat(sep=" ") if hasattr(value, "hour") else f"{value.isoformat()} 00:00:00"
+    return F.lit(text).cast("timestamp_ntz")
+
+
 def ntz_micros(col: Column) -> Column:
     """Microseconds since 1970-01-01 00:00 of a zone-less time, independent of the session time zone.
 

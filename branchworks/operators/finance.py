@@ -22,7 +22,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from branchworks.functions.common import parse_columns, select_typed
+from branchworks.functions.common import ntz_lit, parse_columns, select_typed
 from branchworks.sources.csv_export import read_csv, write_csv
 
 CHECK_COLUMNS = parse_columns(
@@ -59,7 +59,7 @@ DEFAULT_SIMILARITY = 0.7
 GRAM = 3
 def _day(value: dt.date | dt.datetime) -> Column:
     day = value.date() if isinstance(value, dt.datetime) else value
-    return F.lit(dt.datetime(day.year, day.month, day.day)).cast("timestamp_ntz")
+    return ntz_lit(dt.datetime(day.year, day.month, day.day))
 
 
 def checks_from(ap_checks: DataFrame, start_date: dt.date) -> DataFrame:

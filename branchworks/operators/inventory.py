@@ -17,7 +17,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from branchworks.functions.common import parse_columns, select_typed
+from branchworks.functions.common import ntz_lit, parse_columns, select_typed
 from branchworks.functions.ordered import bucketed_running_sum
 
 SUPPLIER_DETAIL_COLUMNS = parse_columns(
@@ -56,7 +56,7 @@ def supplier_detail(item_master: DataFrame) -> DataFrame:
 def _due(as_of: dt.datetime):
     return (
         F.col("effective_date").isNotNull()
-        & (F.col("effective_date") <= F.lit(as_of).cast("timestamp_ntz"))
+        & (F.col("effective_date") <= ntz_lit(as_of))
         & (F.col("future_cost").isNotNull() | F.col("future_list_price").isNotNull())
     )
 
@@ -71,7 +71,7 @@ def apply_future_costs(detail: DataFrame, as_of: dt.datetime) -> DataFrame:
         F.when(due, F.lit(None)).otherwise(F.col("future_cost")).alias("future_cost"),
         F.when(due, F.lit(None)).otherwise(F.col("future_list_price")).alias("future_list_price"),
         F.when(due, F.lit(None)).otherwise(F.col("effective_date")).alias("effective_date"),
-        F.when(due, F.lit(as_of).cast("timestamp_ntz")).otherwise(F.col("date_last_modified")).alias("date_last_modified"),
+        F.when(due, ntz_lit(as_of)).otherwise(F.col("date_last_modified")).alias("date_last_modified"),
     )
     return select_typed(out, SUPPLIER_DETAIL_COLUMNS)
 

@@ -19,7 +19,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from branchworks.functions.common import ntz_micros, parse_columns, select_typed
+from branchworks.functions.common import ntz_lit, ntz_micros, parse_columns, select_typed
 
 FIRST_PRINT_COLUMNS = parse_columns(
     "invoice_no string, event_id bigint, event_ts timestamp_ntz, actor string, printed_date timestamp_ntz"
@@ -112,8 +112,8 @@ def invoices_in_print_batch(
     """
     mine = attribution.filter(F.col("printed_by") == F.lit(user)).select("invoice_no", "printed_by")
     in_window = print_state.filter(
-        (F.col("printed_date") >= F.lit(start).cast("timestamp_ntz"))
-        & (F.col("printed_date") < F.lit(end).cast("timestamp_ntz"))
+        (F.col("printed_date") >= ntz_lit(start))
+        & (F.col("printed_date") < ntz_lit(end))
     )
     out = mine.join(in_window, "invoice_no", "inner").select(
         "invoice_no", "customer_id", "printed_by",

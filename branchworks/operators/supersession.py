@@ -30,7 +30,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from branchworks.functions.common import flag_is, parse_columns, select_typed
+from branchworks.functions.common import flag_is, ntz_lit, parse_columns, select_typed
 
 DEFAULT_LOC_LIMIT = 90
 ACTIVE_MODES = ["A", "S", "C"]
@@ -214,7 +214,7 @@ def usage_updates(usage: DataFrame, candidates: DataFrame, as_of: dt.datetime, a
         "number_of_orders": (F.col("number_of_orders") + F.col("sum_orders")).cast("decimal(19,0)"),
         "number_of_hits": (F.col("number_of_hits") + F.col("sum_hits")).cast("decimal(19,0)"),
         "edited": F.lit("Y"),
-        "date_last_modified": F.lit(as_of).cast("timestamp_ntz"),
+        "date_last_modified": ntz_lit(as_of),
         "last_maintained_by": F.lit(actor),
     })
     return select_typed(out, USAGE_COLUMNS)
@@ -228,7 +228,7 @@ def usage_inserts(
     sums = _summed_deltas(fresh).filter(_any_nonzero())
     set_up = item_locations.select(*ITEM_LOCATION_KEY)
     kept = sums.join(set_up, ITEM_LOCATION_KEY, "left_semi")
-    now = F.lit(as_of).cast("timestamp_ntz")
+    now = ntz_lit(as_of)
     out = kept.select(
         F.lit(None).cast("bigint").alias("inv_period_usage_uid"),
         *USAGE_KEY, "year_for_period", "period",
@@ -284,7 +284,7 @@ def copy_ledger_upsert(
     """
     applied = applied_ledger_entries(candidates, inserts)
     merged = ledger.withColumn("_old", F.lit(True)).join(applied, LEDGER_KEY, "full_outer")
-    now = F.lit(as_of).cast("timestamp_ntz")
+    now = ntz_lit(as_of)
     is_new = F.col("_old").isNull()
     # An applied candidate always carries all four new values, so a NULL
     # ``_new_usage`` means the entry was not touched.

@@ -73,3 +73,25 @@ def test_print_sessions_equal_python(spark, events):
             n += 1
         want.append((actor, start, prev, n))
     assert got == sorted(want)
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, sf_small):
+    from branchworks.plans import inventory, invoices, orders, supersession
+
+    from .oracle import spark_rows
+
+    jobs = [
+        lambda: inventory.bin_audit(spark, sf_small),
+        lambda: invoices.print_batch_sessions(spark, sf_small),
+        lambda: orders.customer_open_orders(spark, sf_small),
+        lambda: supersession.usage_updates(spark, sf_small),
+        lambda: orders.cancel_expired_quotes(spark, sf_small),
+    ]
+    before = [spark_rows(job()) for job in jobs]
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Chicago")
+        after = [spark_rows(job()) for job in jobs]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert before == after

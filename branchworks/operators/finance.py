@@ -274,6 +274,9 @@ def payment_receipts(invoices: DataFrame, invoice_no: str | None = None) -> Data
     chosen = requested.groupBy("invoice_no").agg(
         F.max(F.struct("paid_at", "receipt_no", "payment_method", "receipt_amount", "customer_id")).alias("_r")
     ).select(F.col("invoice_no").alias("requested_invoice_no"), "_r.*")
+    if invoice_no is not None:
+        # One requested invoice: only its chosen receipt's applications matter.
+        elements = elements.join(chosen.select("receipt_no"), "receipt_no", "left_semi")
     paid = elements.groupBy("receipt_no", "invoice_no").agg(
         F.max("invoice_date").alias("invoice_date"),
         F.max("total_amount").alias("total_amount"),

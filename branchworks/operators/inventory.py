@@ -126,8 +126,11 @@ def bin_balances(records: DataFrame) -> DataFrame:
     return select_typed(out, BIN_BALANCE_COLUMNS)
 
 
-def serial_events(order_lines: DataFrame, transfer_lines: DataFrame) -> DataFrame:
-    """Order and transfer events naming a serial, trimmed, each (serial, document, line) once."""
+def serial_events(order_lines: DataFrame, transfer_lines: DataFrame, serial: str | None = None) -> DataFrame:
+    """Order and transfer events naming a serial, trimmed, each (serial, document, line) once.
+
+    With ``serial``, only that serial's events are kept, before any grouping.
+    """
     orders = order_lines.select(
         F.explode("serials").alias("serial"), F.lit("ORDER").alias("document_type"),
         F.col("order_no").alias("document_no"), "line_no", F.col("date_created").alias("occurred_at"),
@@ -147,6 +150,8 @@ def serial_events(order_lines: DataFrame, transfer_lines: DataFrame) -> DataFram
     events = orders.unionByName(transfers).withColumn("serial", F.trim("serial")).filter(
         F.col("serial").isNotNull() & (F.length("serial") > 0)
     )
+    if serial is not None:
+        events = events.filter(F.col("serial") == F.lit(serial))
     # Earliest occurrence wins; a NULL time counts as latest.
     earliest = F.min(F.struct(F.col("occurred_at").isNull().alias("_late"), "occurred_at", "location_id"))
     return events.groupBy("serial", "document_type", "document_no", "line_no").agg(earliest.alias("_e")).select(
@@ -154,10 +159,8 @@ def serial_events(order_lines: DataFrame, transfer_lines: DataFrame) -> DataFram
     )
 
 
-def serial_history(events: DataFrame, serial: str | None = None) -> DataFrame:
+def serial_history(events: DataFrame) -> DataFrame:
     """Each serial's events in time order (NULL last) with the previous document."""
-    if serial is not None:
-        events = events.filter(F.col("serial") == F.lit(serial))
     w = Window.partitionBy("serial").orderBy(
         F.col("occurred_at").asc_nulls_last(), "document_type", "document_no", "line_no"
     )

@@ -58,4 +58,4 @@ def bin_balances(spark: SparkSession, folder: str) -> DataFrame:
 
 def serial_history(spark: SparkSession, folder: str, serial: str | None = None) -> DataFrame:
     erp = ErpTables(spark, folder)
-    return ops.serial_history(ops.serial_events(erp.order_lines, erp.transfer_lines), serial)
+    return ops.serial_history(ops.serial_events(erp.order_lines, erp.transfer_lines, serial))

@@ -77,3 +77,18 @@ def test_bucketed_balance_equals_a_plain_window_on_a_busy_bin(spark):
     w = Window.partitionBy("k").orderBy("ts", "id").rowsBetween(Window.unboundedPreceding, 0)
     want = df.withColumn("run", F.sum("v").over(w))
     assert spark_rows(got.select("k", "id", "run")) == spark_rows(want.select("k", "id", "run"))
+
+
+def test_single_key_parameters_equal_filtering_the_full_result(spark, sf_small):
+    from branchworks.plans import finance as fin_jobs
+
+    full = inv_jobs.serial_history(spark, sf_small)
+    some = full.select("serial").first().serial
+    assert spark_rows(inv_jobs.serial_history(spark, sf_small, serial=some)) == spark_rows(full.filter(F.col("serial") == some))
+    receipts = fin_jobs.payment_receipts(spark, sf_small)
+    inv_no = receipts.select("requested_invoice_no").first().requested_invoice_no
+    one = fin_jobs.payment_receipts(spark, sf_small, invoice_no=inv_no)
+    assert spark_rows(one) == spark_rows(receipts.filter(F.col("requested_invoice_no") == inv_no))
+    audit = inv_jobs.bin_audit(spark, sf_small)
+    item = audit.select("inv_mast_uid").first().inv_mast_uid
+    assert spark_rows(inv_jobs.bin_audit(spark, sf_small, item)) == spark_rows(audit.filter(F.col("inv_mast_uid") == item))

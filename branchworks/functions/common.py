@@ -62,21 +62,11 @@ def ntz_micros(col: Column) -> Column:
     return whole_minutes * 60_000_000 + (F.extract(F.lit("SECOND"), col) * 1_000_000).cast("bigint")
 
 
-def sum_or_null(col: Column) -> Column:
-    """SQL ``SUM``: NULLs ignored, NULL when every value is NULL."""
-    return F.sum(col)
-
-
 def flag_is(col: Column, value: str) -> Column:
     """``col = value`` where NULL counts as false (null-safe, so Parquet can push it down)."""
     return col.eqNullSafe(F.lit(value))
 
 
-def cast_cols(df: DataFrame, types: dict[str, str]) -> DataFrame:
-    """Cast the named columns, keeping column order."""
-    return df.select(*[F.col(c).cast(types[c]).alias(c) if c in types else F.col(c) for c in df.columns])
-
-
 def select_typed(df: DataFrame, columns: Iterable[tuple[str, str]]) -> DataFrame:
     """Project to ``(name, type)`` pairs, casting each; missing names become typed NULLs."""
     present = set(df.columns)

@@ -92,3 +92,26 @@ def test_single_key_parameters_equal_filtering_the_full_result(spark, sf_small):
     audit = inv_jobs.bin_audit(spark, sf_small)
     item = audit.select("inv_mast_uid").first().inv_mast_uid
     assert spark_rows(inv_jobs.bin_audit(spark, sf_small, item)) == spark_rows(audit.filter(F.col("inv_mast_uid") == item))
+
+
+def test_quote_grace_period_counts_calendar_days(spark):
+    from branchworks.functions.common import select_typed
+    from branchworks.sources.erp import schema_of
+
+    # Made-up quotes: expiry + 90 days falls on the run date (due, even late in
+    # the day), one day later (not due), no expiry (never), already cancelled,
+    # and an ordinary order.
+    rows = [
+        (1, "Y", "N", "2026-04-02 23:59:00"),
+        (2, "Y", "N", "2026-04-03 00:00:00"),
+        (3, "Y", "N", None),
+        (4, "Y", "Y", "2025-01-01 00:00:00"),
+        (5, "N", "N", "2025-01-01 00:00:00"),
+    ]
+    headers = select_typed(
+        spark.createDataFrame(rows, "order_no long, quote_flag string, cancel_flag string, e string")
+        .withColumn("expiration_date", F.col("e").cast("timestamp_ntz")),
+        [(f.name, f.dataType.simpleString()) for f in schema_of("order_headers").fields],
+    )
+    due = ord_ops.cancel_expired_quotes(headers, dt.datetime(2026, 7, 1, 0, 0))
+    assert [r.order_no for r in due.collect()] == [1]

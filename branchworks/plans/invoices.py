@@ -19,6 +19,7 @@ DEFAULT_BATCH_END = dt.datetime(2026, 7, 1)
 
 
 def first_print_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Per invoice, the first change with a print date and a known user."""
     return ops.first_print_events(ErpTables(spark, folder).invoice_changes)
 
 
@@ -43,12 +44,14 @@ def invoices_in_print_batch(
     spark: SparkSession, folder: str, user: str = DEFAULT_BATCH_USER,
     start: dt.datetime = DEFAULT_BATCH_START, end: dt.datetime = DEFAULT_BATCH_END,
 ) -> DataFrame:
+    """Invoices credited to ``user`` whose current print date lies in ``[start, end)``."""
     erp = ErpTables(spark, folder)
     state = ops.current_print_state(erp.invoices, erp.invoice_changes)
     return ops.invoices_in_print_batch(_attribution(erp), state, user, start, end)
 
 
 def first_prints_by_user(spark: SparkSession, folder: str) -> DataFrame:
+    """Invoices each user printed first, per calendar day of the print date."""
     return ops.first_prints_by_user(ops.first_print_events(ErpTables(spark, folder).invoice_changes))
 
 
@@ -62,4 +65,5 @@ def print_batch_sessions(
 
 
 def invoice_print_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every print, reprint and reset of each invoice's print date, with who did it."""
     return ops.invoice_print_history(ErpTables(spark, folder).invoice_changes)

@@ -52,23 +52,27 @@ def _candidates(edges: DataFrame, state: SupersessionState, loc_limit: int) -> D
 
 
 def supersession_candidates(spark: SparkSession, folder: str, loc_limit: int = ops.DEFAULT_LOC_LIMIT) -> DataFrame:
+    """Eligible (old demand row, successor) pairs with ledger values and outstanding deltas."""
     edges, state = _snapshot(spark, folder)
     return ops.candidates_view(_candidates(edges, state, loc_limit))
 
 
 def usage_reversals(spark: SparkSession, folder: str, loc_limit: int = ops.DEFAULT_LOC_LIMIT) -> DataFrame:
+    """Mode ``N`` candidates: the negative deltas that undo earlier copies."""
     edges, state = _snapshot(spark, folder)
     return ops.usage_reversals(_candidates(edges, state, loc_limit))
 
 
 def usage_updates(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAULT_AS_OF, actor: str = DEFAULT_ACTOR,
                   loc_limit: int = ops.DEFAULT_LOC_LIMIT) -> DataFrame:
+    """New state of existing successor rows that receive a non-zero summed delta."""
     edges, state = _snapshot(spark, folder)
     return ops.usage_updates(state.usage, _candidates(edges, state, loc_limit), as_of, actor)
 
 
 def usage_inserts(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAULT_AS_OF, actor: str = DEFAULT_ACTOR,
                   loc_limit: int = ops.DEFAULT_LOC_LIMIT) -> DataFrame:
+    """New successor rows: no target yet, an active mode, a non-zero sum, successor set up there."""
     edges, state = _snapshot(spark, folder)
     return ops.usage_inserts(_candidates(edges, state, loc_limit), state.item_locations, as_of, actor)
 
@@ -112,32 +116,38 @@ def plan_run(edges: DataFrame, state: SupersessionState, as_of: dt.datetime, act
 
 def usage_next_state(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAULT_AS_OF, actor: str = DEFAULT_ACTOR,
                      loc_limit: int = ops.DEFAULT_LOC_LIMIT) -> DataFrame:
+    """The whole demand table after the run: updated rows replaced, new rows added."""
     edges, state = _snapshot(spark, folder)
     return plan_run(edges, state, as_of, actor, loc_limit).usage
 
 
 def copy_ledger_upsert(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAULT_AS_OF, actor: str = DEFAULT_ACTOR,
                        loc_limit: int = ops.DEFAULT_LOC_LIMIT) -> DataFrame:
+    """The ledger after the run."""
     edges, state = _snapshot(spark, folder)
     return plan_run(edges, state, as_of, actor, loc_limit).ledger
 
 
 def discontinue_at_location(spark: SparkSession, folder: str, loc_limit: int = ops.DEFAULT_LOC_LIMIT) -> DataFrame:
+    """Mode ``S``: retired state of each (X, L) row with a candidate there and no stock."""
     edges, state = _snapshot(spark, folder)
     return ops.discontinue_at_location(state.item_locations, _candidates(edges, state, loc_limit))
 
 
 def release_successor_at_location(spark: SparkSession, folder: str, loc_limit: int = ops.DEFAULT_LOC_LIMIT) -> DataFrame:
+    """Mode ``S``: (Y, L) rows made sellable where X has nothing on hand."""
     edges, state = _snapshot(spark, folder)
     return ops.release_successor_at_location(state.item_locations, _candidates(edges, state, loc_limit))
 
 
 def network_stockouts(spark: SparkSession, folder: str, loc_limit: int = ops.DEFAULT_LOC_LIMIT) -> DataFrame:
+    """Old items whose five stock figures each sum to exactly 0 over stocking locations."""
     edges, state = _snapshot(spark, folder)
     return ops.network_stockouts(state.item_locations, _candidates(edges, state, loc_limit), loc_limit)
 
 
 def discontinue_everywhere(spark: SparkSession, folder: str, loc_limit: int = ops.DEFAULT_LOC_LIMIT) -> DataFrame:
+    """Mode ``A``: retired state of every row of a stocked-out item, non-stocking sites included."""
     edges, state = _snapshot(spark, folder)
     cands = _candidates(edges, state, loc_limit)
     stockouts = ops.network_stockouts(state.item_locations, cands, loc_limit)
@@ -145,6 +155,7 @@ def discontinue_everywhere(spark: SparkSession, folder: str, loc_limit: int = op
 
 
 def release_successor_everywhere(spark: SparkSession, folder: str, loc_limit: int = ops.DEFAULT_LOC_LIMIT) -> DataFrame:
+    """Mode ``A``: every row of the successor made sellable."""
     edges, state = _snapshot(spark, folder)
     cands = _candidates(edges, state, loc_limit)
     stockouts = ops.network_stockouts(state.item_locations, cands, loc_limit)
@@ -152,6 +163,7 @@ def release_successor_everywhere(spark: SparkSession, folder: str, loc_limit: in
 
 
 def item_location_next_state(spark: SparkSession, folder: str, loc_limit: int = ops.DEFAULT_LOC_LIMIT) -> DataFrame:
+    """The whole item-location table with retire and release changes applied."""
     edges, state = _snapshot(spark, folder)
     changes = ops.flag_changes(state.item_locations, _candidates(edges, state, loc_limit), loc_limit)
     return ops.item_location_next_state(state.item_locations, changes)
@@ -176,11 +188,13 @@ def supersession_audit(spark: SparkSession, folder: str, as_of: dt.datetime = DE
 
 
 def orphan_copy_ledger_entries(spark: SparkSession, folder: str) -> DataFrame:
+    """Non-zero ledger entries whose edge is gone or has no recognised mode; no run will reverse them."""
     edges, state = _snapshot(spark, folder)
     return ops.orphan_copy_ledger_entries(state.ledger, edges)
 
 
 def supersession_successor_closure(spark: SparkSession, folder: str) -> DataFrame:
+    """Final successor of each item with an active substitute edge, following chains and flagging loops."""
     edges = ops.substitute_edges(ErpTables(spark, folder).item_master)
     return ops.successor_closure(edges, cut_lineage)
 

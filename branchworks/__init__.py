@@ -1,0 +1 @@
+"""PySpark jobs for wholesale-distribution ERP data: manifests, supersession, print attribution, back office."""

@@ -1,0 +1 @@
+"""Shared column helpers and skew-safe running totals."""

@@ -1,0 +1 @@
+"""Declared table schemas and readers; CSV export options."""

@@ -1,0 +1 @@
+"""Structured Streaming jobs: print attribution and incremental check export."""

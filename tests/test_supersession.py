@@ -177,3 +177,37 @@ def test_audit_matches_reference_sql(spark, tables_dir):
     df = jobs.supersession_audit(spark, tables_dir)
     assert_schema(df, ops.AUDIT_COLUMNS)
     assert_matches(df, tables_dir, ref.SUPERSESSION_AUDIT_SQL)
+
+
+def test_successor_gains_what_its_ledger_gains(spark, tables_dir):
+    from branchworks.sources.erp import ErpTables
+
+    erp = ErpTables(spark, tables_dir)
+    edges = ops.substitute_edges(erp.item_master)
+    state = jobs.SupersessionState(ops.usage_table(erp.period_usage), ops.ledger_from_usage(erp.period_usage), erp.item_locations)
+    run = jobs.plan_run(edges, state, AS_OF, "tester", 90)
+    key = ["inv_mast_uid", "location_id", "demand_period_uid"]
+    target = [F.col("sub_inv_mast_uid").alias("inv_mast_uid"), "location_id", "demand_period_uid"]
+    # Targets fed only by active modes, that are not old items themselves (no chains).
+    modes = run.candidates.groupBy(*target).agg(F.max(F.col("auto_discontinue") == "N").alias("_has_n"))
+    old_items = edges.select("inv_mast_uid").distinct()
+    clean = modes.filter(~F.col("_has_n")).join(old_items, "inv_mast_uid", "left_anti").select(*key)
+    old_ledger = state.ledger.select(*ops.LEDGER_KEY, F.col("usage_copied_to_supercede").alias("_old"))
+    gain = (
+        run.ledger.join(old_ledger, ops.LEDGER_KEY, "left")
+        .select(*[F.col(c) for c in ops.LEDGER_KEY],
+                (F.col("usage_copied_to_supercede") - F.coalesce("_old", F.lit(0))).alias("_gain"))
+        .groupBy(F.col("sub_inv_mast_uid").alias("inv_mast_uid"), "location_id", "demand_period_uid")
+        .agg(F.sum("_gain").alias("ledger_gain"))
+    )
+    before = state.usage.select(*key, F.col("inv_period_usage").alias("_before"))
+    after = run.usage.select(*key, F.col("inv_period_usage").alias("_after"))
+    grown = (
+        after.join(before, key, "left").join(clean, key, "left_semi")
+        # A NULL target measure stays NULL, so only non-NULL results can be compared.
+        .filter(F.col("_after").isNotNull())
+        .select(*key, (F.col("_after") - F.coalesce("_before", F.lit(0))).alias("usage_gain"))
+    )
+    compared = grown.join(gain, key, "inner")
+    assert compared.count() > 0
+    assert compared.filter(F.col("usage_gain") != F.col("ledger_gain")).count() == 0

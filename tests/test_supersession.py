@@ -211,3 +211,66 @@ def test_successor_gains_what_its_ledger_gains(spark, tables_dir):
     compared = grown.join(gain, key, "inner")
     assert compared.count() > 0
     assert compared.filter(F.col("usage_gain") != F.col("ledger_gain")).count() == 0
+
+
+def _case_state(spark, edges, old_rows, successor, located=True):
+    # Made-up items: old items 1 and 3 feed successor 2; one period (100) at the
+    # given location. old_rows: (item, location, usage, ledger usage or None).
+    usage_rows, ledger_rows = [], []
+    for n, (item, loc, value, ledger) in enumerate(old_rows):
+        usage_rows.append((10 + n, item, loc, 100, 2026, 1, str(value), str(value), str(value), str(value), str(value), "N"))
+        if ledger is not None:
+            ledger_rows.append((item, loc, 100, 2, str(ledger), str(ledger), str(ledger), str(ledger)))
+    if successor != "none":
+        s = None if successor is None else str(successor)
+        usage_rows.append((99, 2, 10, 100, 2026, 1, s, s, s, s, s, "N"))
+    usage = select_typed(
+        spark.createDataFrame(usage_rows, "inv_period_usage_uid long, inv_mast_uid long, location_id long, "
+                              "demand_period_uid long, year_for_period int, period int, inv_period_usage string, "
+                              "inv_period_usage_this_location string, filtered_usage string, number_of_orders string, "
+                              "number_of_hits string, edited string"),
+        ops.USAGE_COLUMNS,
+    )
+    ledger = select_typed(
+        spark.createDataFrame(ledger_rows, "inv_mast_uid long, location_id long, demand_period_uid long, "
+                              "sub_inv_mast_uid long, usage_copied_to_supercede string, orders_copied_to_supercede string, "
+                              "hits_copied_to_supercede string, filtered_usage_copied_to_super string"),
+        ops.LEDGER_COLUMNS,
+    )
+    located_rows = [(1, 10), (3, 10)] + ([(2, 10)] if located else [])
+    locations = select_typed(spark.createDataFrame(located_rows, "inv_mast_uid long, location_id long"), ops.ITEM_LOCATION_COLUMNS)
+    edge_df = spark.createDataFrame(edges, "inv_mast_uid long, sub_inv_mast_uid long, auto_discontinue string")
+    return edge_df, jobs.SupersessionState(usage, ledger, locations)
+
+
+WORKED = [
+    # name, edges, old rows, successor before, located, ledger after {old item: usage}, successor after
+    ("first_copy", [(1, 2, "C")], [(1, 10, 10, None)], 4, True, {1: 10}, 14),
+    ("rerun", [(1, 2, "C")], [(1, 10, 10, 10)], 14, True, {1: 10}, 14),
+    ("correction", [(1, 2, "C")], [(1, 10, 7, 10)], 14, True, {1: 7}, 11),
+    ("reversal", [(1, 2, "N")], [(1, 10, 10, 10)], 14, True, {1: 0}, 4),
+    ("mode_cleared", [(1, 2, None)], [(1, 10, 10, 10)], 14, True, {1: 10}, 14),
+    ("insert", [(1, 2, "A")], [(1, 10, 10, None)], "none", True, {1: 10}, 10),
+    ("not_set_up", [(1, 2, "A")], [(1, 10, 10, None)], "none", False, {}, "none"),
+    ("null_target", [(1, 2, "C")], [(1, 10, 10, None)], None, True, {1: 10}, None),
+    ("location_90", [(1, 2, "A")], [(1, 90, 10, None)], 4, True, {}, 4),
+    ("two_old_items", [(1, 2, "A"), (3, 2, "S")], [(1, 10, 10, None), (3, 10, 3, None)], "none", True, {1: 10, 3: 3}, 13),
+    ("reversal_meets_insert", [(1, 2, "A"), (3, 2, "N")], [(1, 10, 10, None), (3, 10, 3, 3)], "none", True, {1: 10, 3: 0}, 10),
+]
+
+
+@pytest.mark.parametrize("name,edges,old_rows,successor,located,ledger_after,successor_after", WORKED, ids=[w[0] for w in WORKED])
+def test_worked_supersession_cases(spark, name, edges, old_rows, successor, located, ledger_after, successor_after):
+    edge_df, state = _case_state(spark, edges, old_rows, successor, located)
+    run = jobs.plan_run(edge_df, state, AS_OF, "tester", 90)
+    ledger = {r.inv_mast_uid: float(r.usage_copied_to_supercede) for r in run.ledger.collect()}
+    assert ledger == {k: float(v) for k, v in ledger_after.items()}
+    rows = run.usage.filter(F.col("inv_mast_uid") == 2).collect()
+    if successor_after == "none":
+        assert rows == []
+    else:
+        assert len(rows) == 1
+        got = rows[0].inv_period_usage
+        assert (None if got is None else float(got)) == (None if successor_after is None else float(successor_after))
+        if name == "rerun":
+            assert rows[0].edited == "N" and rows[0].last_maintained_by is None

@@ -274,3 +274,44 @@ def test_worked_supersession_cases(spark, name, edges, old_rows, successor, loca
         assert (None if got is None else float(got)) == (None if successor_after is None else float(successor_after))
         if name == "rerun":
             assert rows[0].edited == "N" and rows[0].last_maintained_by is None
+
+
+def _flag_state(spark, mode, stock, usage_locations):
+    # Made-up item 1 superseded by item 2. stock: {location: (on hand, allocated)} for item 1,
+    # other stock figures 0; item 2 is set up, not sellable, at the same locations.
+    usage = select_typed(
+        spark.createDataFrame([(10 + i, 1, loc, 100, "5") for i, loc in enumerate(usage_locations)],
+                              "inv_period_usage_uid long, inv_mast_uid long, location_id long, demand_period_uid long, inv_period_usage string"),
+        ops.USAGE_COLUMNS,
+    )
+    rows = [(1, loc, str(on), "0", str(alloc), "0", "0", "N", "Y") for loc, (on, alloc) in stock.items()]
+    rows += [(2, loc, "0", "0", "0", "0", "0", "N", "N") for loc in stock]
+    locations = select_typed(
+        spark.createDataFrame(rows, "inv_mast_uid long, location_id long, qty_on_hand string, qty_backordered string, "
+                              "qty_allocated string, qty_in_process string, qty_in_transit string, discontinued string, sellable string"),
+        ops.ITEM_LOCATION_COLUMNS,
+    )
+    edges = spark.createDataFrame([(1, 2, mode)], "inv_mast_uid long, sub_inv_mast_uid long, auto_discontinue string")
+    ledger = select_typed(spark.createDataFrame([], "inv_mast_uid long"), ops.LEDGER_COLUMNS)
+    return edges, jobs.SupersessionState(usage, ledger, locations)
+
+
+FLAG_CASES = [
+    # name, mode, item 1 stock {loc: (on hand, allocated)}, usage locations, retired locations, released locations
+    ("s_per_location", "S", {10: (0, 0), 20: (5, 0)}, [10, 20], {10}, {10}),
+    ("s_allocated_blocks_retire", "S", {10: (0, 1)}, [10], set(), {10}),
+    ("a_network_sum", "A", {10: (5, 0), 20: (-5, 0), 95: (7, 0)}, [10, 20], {10, 20, 95}, {10, 20, 95}),
+    ("a_without_usage", "A", {10: (0, 0)}, [], set(), set()),
+    ("c_never_flags", "C", {10: (0, 0)}, [10], set(), set()),
+]
+
+
+@pytest.mark.parametrize("name,mode,stock,usage_locations,retired,released", FLAG_CASES, ids=[c[0] for c in FLAG_CASES])
+def test_worked_flag_cases(spark, name, mode, stock, usage_locations, retired, released):
+    edges, state = _flag_state(spark, mode, stock, usage_locations)
+    after = {(r.inv_mast_uid, r.location_id): r for r in jobs.plan_run(edges, state, AS_OF, "tester", 90).item_locations.collect()}
+    assert {loc for (item, loc), r in after.items() if item == 1 and r.discontinued == "Y"} == retired
+    assert {loc for (item, loc), r in after.items() if item == 2 and r.sellable == "Y"} == released
+    for (item, loc), r in after.items():
+        if item == 1 and loc in retired:
+            assert (r.stockable, r.replenishment_method, r.drp_item_flag, float(r.inv_min), r.purchase_class) == ("N", "Min/Max", "N", 0.0, None)

@@ -73,3 +73,39 @@ def test_sessions_split_on_gap_and_cross_day_boundaries(spark):
     assert got == [
         ("u1", "2026-01-01 23:55:00", 2), ("u1", "2026-01-02 00:20:00", 2), ("u2", "2026-01-02 00:00:00", 1)
     ]
+
+
+def test_worked_attribution_cases(spark):
+    import datetime as dt
+
+    from branchworks.functions.common import select_typed
+
+    t = dt.datetime(2026, 5, 1, 9)
+    # Made-up users and invoices. A: no row; u1 edits, u2 prints, u3 reprints.
+    # B: row with empty printed_by; u2 prints. C: u1 on file; date cleared, then u2 prints.
+    # D and E: no rows; u2 prints both in one batch.
+    changes = spark.createDataFrame(
+        [
+            (1, t, "u1", "A", None), (2, t + dt.timedelta(minutes=1), "u2", "A", t),
+            (3, t + dt.timedelta(minutes=2), "u3", "A", t + dt.timedelta(minutes=2)),
+            (4, t, "u2", "B", t),
+            (5, t, "u3", "C", None), (6, t + dt.timedelta(minutes=1), "u2", "C", t),
+            (7, t, "u2", "D", t), (8, t, "u2", "E", t),
+        ],
+        "event_id long, event_ts timestamp_ntz, actor string, invoice_no string, printed_date timestamp_ntz",
+    )
+    stamp = dt.datetime(2026, 1, 1)
+    ext = select_typed(
+        spark.createDataFrame([("B", None, stamp, "clerk"), ("C", "u1", stamp, "clerk")],
+                              "invoice_no string, printed_by string, date_created timestamp_ntz, created_by string"),
+        ops.ATTRIBUTION_COLUMNS,
+    )
+    got = {r.invoice_no: (r.printed_by, r.date_created, r.created_by)
+           for r in ops.printed_by_upsert(ext, ops.first_print_events(changes)).collect()}
+    assert got == {
+        "A": ("u2", t + dt.timedelta(minutes=1), "u2"),
+        "B": ("u2", stamp, "clerk"),
+        "C": ("u1", stamp, "clerk"),
+        "D": ("u2", t, "u2"),
+        "E": ("u2", t, "u2"),
+    }

@@ -9,6 +9,7 @@ incomplete run and must not be used. Inputs are never overwritten.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -238,16 +239,21 @@ def run_once(spark: SparkSession, edges: DataFrame, state: SupersessionState, as
     """
     out = fresh_output_dir(spark, "auto_discontinue")
     run = plan_run(edges, state, as_of, actor, loc_limit, materialize=cut_lineage)
-    written = {}
-    for name, df, schema in (
-        ("period_usage", run.usage, run.usage.schema),
-        ("usage_copy_ledger", run.ledger, run.ledger.schema),
-        ("item_locations", run.item_locations, run.item_locations.schema),
-    ):
-        path = write_table(df, f"{out}/{name}")
-        written[name] = spark.read.schema(schema).parquet(path)
-    changed = changed_row_counts(state, run)
-    rows = [(name, written[name].count(), changed[name]) for name in ("period_usage", "usage_copy_ledger", "item_locations")]
+    tables = {"period_usage": run.usage, "usage_copy_ledger": run.ledger, "item_locations": run.item_locations}
+
+    def write(name: str) -> int:
+        path = write_table(tables[name], f"{out}/{name}")
+        return spark.read.schema(tables[name].schema).parquet(path).count()
+
+    # The three writes and the change count are independent Spark jobs; submitting
+    # them from separate threads lets the cluster run them side by side.
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        counted = {name: pool.submit(write, name) for name in tables}
+        changed_future = pool.submit(changed_row_counts, state, run)
+        counts = {name: f.result() for name, f in counted.items()}
+        changed = changed_future.result()
+    written = {name: spark.read.schema(df.schema).parquet(f"{out}/{name}") for name, df in tables.items()}
+    rows = [(name, counts[name], changed[name]) for name in tables]
     summary_path = write_table(spark.createDataFrame(rows, SUMMARY_SCHEMA).coalesce(1), f"{out}/run_summary")
     summary = spark.read.schema(SUMMARY_SCHEMA).parquet(summary_path)
     next_state = SupersessionState(

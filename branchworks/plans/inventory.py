@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,8 +35,11 @@ def future_cost_update_run(spark: SparkSession, detail: DataFrame, as_of: dt.dat
     out = fresh_output_dir(spark, "future_cost_update")
     nxt = ops.apply_future_costs(detail, as_of)
     changes = ops.future_cost_changes(detail, as_of)
-    write_table(nxt, f"{out}/supplier_detail")
-    write_table(changes, f"{out}/changes")
+    # Two independent jobs, submitted side by side.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        done = [pool.submit(write_table, nxt, f"{out}/supplier_detail"), pool.submit(write_table, changes, f"{out}/changes")]
+        for job in done:
+            job.result()
     return (
         out,
         spark.read.schema(nxt.schema).parquet(f"{out}/supplier_detail"),

@@ -98,3 +98,26 @@ def test_incremental_export_sends_each_check_once_across_a_restart(spark, sf_sma
     assert exported.groupBy("bank_account", "check_no").count().filter("count > 1").count() == 0
     batches = {r.export_batch for r in exported.select("export_batch").distinct().collect()}
     assert batches == {0, 1}
+
+
+def test_receipt_choice_and_money_on_account(spark):
+    import decimal
+
+    from branchworks.sources.erp import schema_of
+
+    t = dt.datetime(2026, 3, 1, 10)
+    d = decimal.Decimal
+    # Made-up invoices of customer 9: receipts 501 and 502 are paid at the same
+    # time (502 wins the tie for invoice A); 502 also pays B and keeps 5.00 on account.
+    rows = [
+        ("A", 1, 9, t, d("100.00"), None, None, None,
+         [(501, t, "Check", d("60.00"), d("60.00")), (502, t, "Card", d("95.00"), d("40.00"))]),
+        ("B", 2, 9, t, d("50.00"), None, None, None, [(502, t, "Card", d("95.00"), d("50.00"))]),
+    ]
+    invoices = spark.createDataFrame(rows, schema_of("invoices"))
+    got = sorted((r.requested_invoice_no, r.receipt_no, r.invoice_no, float(r.applied_amount))
+                 for r in ops.payment_receipts(invoices).collect())
+    assert got == [("A", 502, "A", 40.0), ("A", 502, "B", 50.0), ("B", 502, "A", 40.0), ("B", 502, "B", 50.0)]
+    open_money = [(r.receipt_no, float(r.applied_total), float(r.unapplied), r.invoice_count)
+                  for r in ops.unapplied_receipts(invoices).collect()]
+    assert open_money == [(502, 90.0, 5.0, 2)]

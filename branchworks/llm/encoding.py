@@ -15,7 +15,6 @@ from tokenizers import Tokenizer
 SIMPLE_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:-@\[-`{-~]{0,4})")
 BROKEN_LINE = re.compile(f"{SIMPLE_WORD.pattern}\n{SIMPLE_WORD.pattern}")
 LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
-DOUBLE_SPACE = re.compile(r"^ | $| \s|\s ")
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -42,6 +41,7 @@ class TextEncoder:
         hidden = [b for b in range(256) if b not in shown]
         # Byte-level vocabularies write bytes without a glyph as code points from 256 on.
         self.glyphs = {b: 256 + i for i, b in enumerate(hidden)}
+        self.lead_glyph = chr(self.glyphs[32]) if self.keeps_space else ""
         self.after_space: dict[str, bytes] = {}
         self.at_start: dict[str, bytes] = {} if self.keeps_space else self.after_space
         self.marks = {"\n": self._ids("\n")}
@@ -54,8 +54,11 @@ class TextEncoder:
         table = self.after_space if lead else self.at_start
         found = table.get(letters)
         if found is None:
-            text = lead + (letters.lower() if self.lower else letters)
-            glyphs = text.encode().decode("latin-1").translate(self.glyphs)
+            glyphs = letters.lower() if self.lower else letters
+            if not glyphs.isascii():
+                glyphs = glyphs.encode().decode("latin-1").translate(self.glyphs)
+            if lead:
+                glyphs = self.lead_glyph + glyphs
             found = table[letters] = array("I", [t.id for t in self.tokenizer.model.tokenize(glyphs)]).tobytes()
         if mark:
             if mark not in self.marks:
@@ -63,15 +66,17 @@ class TextEncoder:
             found = table[letters + mark] = found + self.marks[mark]
         return found
 
-    def _word(self, word: str, lead: str) -> bytes:
-        """Ids of one word, after a space if ``lead`` is one."""
+    def _word(self, word: str, lead: str) -> bytes | None:
+        """Ids of one word, after a space if ``lead`` is one; None if more white space meets that space."""
         if simple := SIMPLE_WORD.fullmatch(word):
             return self._simple(*simple.groups(), lead)
         if broken := BROKEN_LINE.fullmatch(word):
             end, mark, start, mark_after = broken.groups()
             return self._simple(end, mark, lead) + self.marks["\n"] + self._simple(start, mark_after, "")
+        if lead and (not word or word != word.strip()):
+            return None
         found = self._ids(lead + word)
-        if lead == self.lead and word and word == word.strip():
+        if lead == self.lead:
             self.after_space[word] = found
         return found
 
@@ -84,10 +89,10 @@ class TextEncoder:
         found = list(map(self.after_space.get, words))
         found[0] = self._word(words[0], "")
         if None in found:
-            if self.keeps_space and DOUBLE_SPACE.search(text):
-                words = LONE_SPACE.split(text)
-                return b"".join([self._word(words[0], ""), *(self._word(w, " ") for w in words[1:])])
             found = [self._word(w, self.lead) if ids is None else ids for w, ids in zip(words, found, strict=True)]
+        if None in found or words[0] != words[0].rstrip() or not words[0]:
+            words = LONE_SPACE.split(text)
+            found = [self._word(words[0], ""), *(self._word(w, self.lead) or self._ids(self.lead + w) for w in words[1:])]
         return b"".join(found)
 
 

@@ -13,17 +13,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import zstandard
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from branchworks.plans.output import write_and_reload
+from branchworks.session import cut_lineage
 
 GRAM = 5  # words of an anchor
 BASE = np.uint64(0x9E3779B97F4A7C15)  # odd multiplier of the rolling hash
 NO_ID = -(2**63)  # stands for a null document id
-STRETCHES = "anchor long, stretch long, doc_id long, start int, n int, windows array<long>"
 
 
 def _joined(left: np.ndarray, n_left: int, right: np.ndarray, n_right: int) -> np.ndarray:
@@ -60,56 +61,76 @@ def anchored(text: bytes | None, window: int) -> tuple[np.ndarray, np.ndarray, n
     return grams[lowest[starts]], starts, np.diff(starts, append=len(lowest)), _mixed(_run_hashes(hashes, window))
 
 
-def _anchors(documents: DataFrame, window: int) -> DataFrame:
-    """``anchor`` and ``doc_id`` of every stretch."""
+def _stretches(documents: DataFrame, window: int) -> DataFrame:
+    """All stretches of all documents: their anchor, a hash of all their words, and where they stand."""
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
-            found = [anchored(text, window)[0] for text in rows["text"]]
-            ids = np.repeat(rows["doc_id"].to_numpy(), [len(a) for a in found])
-            yield pd.DataFrame({"anchor": np.concatenate(found).view(np.int64) if found else [], "doc_id": ids})
+            found = [anchored(text, window) for text in rows["text"]]
+            # A stretch has at most as many windows as a window has words: its ends tell all its words.
+            ends = [_mixed(w[s] * BASE + w[s + n - 1] + n.astype(np.uint64)) for _, s, n, w in found]
+            yield pd.DataFrame({
+                "anchor": np.concatenate([a for a, _, _, _ in found]).view(np.int64),
+                "stretch": np.concatenate(ends).view(np.int64),
+                "doc_id": np.repeat(rows["doc_id"].to_numpy(), [len(e) for e in ends]),
+                "start": np.concatenate([s for _, s, _, _ in found]), "n": np.concatenate([n for _, _, n, _ in found]),
+            })
 
-    return documents.mapInPandas(read, "anchor long, doc_id long")
+    return documents.mapInPandas(read, "anchor long, stretch long, doc_id long, start int, n int")
 
 
-def _stretches(documents: DataFrame, window: int) -> DataFrame:
-    """The stretches of ``documents`` whose anchors are in column ``repeated``, with their windows' hashes."""
+def _windows(documents: DataFrame, window: int) -> DataFrame:
+    """The windows of the stretches that column ``places`` lists, by hash and place."""
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
-            for doc_id, text, repeated in zip(rows["doc_id"], rows["text"], rows["repeated"], strict=True):
-                anchors, starts, counts, windows = anchored(text, window)
-                again = np.isin(anchors, np.asarray(repeated, np.int64).view(np.uint64))
-                anchors, starts, counts = anchors[again], starts[again], counts[again]
-                # A stretch has at most as many windows as a window has words: its ends tell all its words.
-                whole = _mixed(windows[starts] * BASE + windows[starts + counts - 1] + counts.astype(np.uint64))
-                yield pd.DataFrame({
-                    "anchor": anchors.view(np.int64), "stretch": whole.view(np.int64), "doc_id": doc_id, "start": starts, "n": counts,
-                    "windows": [windows[s : s + n].view(np.int64) for s, n in zip(starts, counts, strict=True)],
-                })
+            hashes, starts = [], []
+            for text, places in zip(rows["packed"], rows["places"], strict=True):
+                own = anchored(_unpacked(text), window)[3]
+                at = np.concatenate([np.arange(p["start"], p["start"] + p["n"]) for p in places])
+                starts.append(at[at < len(own)])
+                hashes.append(own[starts[-1]])
+            ids = np.repeat(rows["doc_id"].to_numpy(), [len(s) for s in starts])
+            yield pd.DataFrame({"window": np.concatenate(hashes).view(np.int64), "doc_id": ids, "start": np.concatenate(starts)})
+
+    return documents.mapInPandas(read, "window long, doc_id long, start int")
 
-    return documents.mapInPandas(read, STRETCHES)
+
+def _packed(documents: DataFrame) -> DataFrame:
+    """``doc_id`` and ``packed``, the compressed text: half the size when whole texts must be shuffled."""
+
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        writer = zstandard.ZstdCompressor(level=1)
+        for rows in batches:
+            yield pd.DataFrame({"doc_id": rows["doc_id"], "packed": [writer.compress(text or b"") for text in rows["text"]]})
+
+    return documents.mapInPandas(pack, "doc_id long, packed binary")
+
+
+def _unpacked(packed: bytes) -> bytes:
+    return zstandard.ZstdDecompressor().decompress(packed)
 
 
 def repeated_spans(documents: DataFrame, window: int = 20) -> DataFrame:
     """``doc_id`` and ``spans``: stretches of windows (``start``, ``n``) that also stand earlier.
 
     ``documents`` has columns ``doc_id`` (not null) and ``text`` (bytes); documents without repeats are left out.
+    Every step is a partial aggregate or a join, so a passage that very many documents share is split.
     """
-    anchors = _anchors(documents, window)
-    twice = anchors.groupBy("anchor").agg(F.count("*").alias("times")).where("times > 1")
-    seeds = anchors.join(twice, "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("repeated"))
-
-    spark = documents.sparkSession
-    stretches = write_and_reload(spark, _stretches(documents.join(seeds, "doc_id"), window), "repeated-stretches")
     place = F.struct("doc_id", "start")
-    first = stretches.groupBy("anchor", "stretch").agg(F.min(place).alias("first"), F.min("windows").alias("windows"))
-    copies = stretches.drop("windows").join(first.drop("windows"), ["anchor", "stretch"]).where(place != F.col("first"))
+    every = _stretches(documents, window)
+    twice = every.groupBy("anchor").agg(F.count("*").alias("times")).where("times > 1").select("anchor")
+    again = write_and_reload(documents.sparkSession, every.join(twice, "anchor"), "repeated-stretches")
+
+    first = again.groupBy("anchor", "stretch").agg(F.min(F.struct("doc_id", "start", "n")).alias("first"))
+    first = cut_lineage(first)
+    copies = again.join(first, ["anchor", "stretch"]).where((F.col("doc_id") != F.col("first.doc_id")) | (F.col("start") != F.col("first.start")))
 
-    each = first.select("anchor", "first", F.posexplode("windows").alias("i", "window"))
-    each = each.select("anchor", "window", F.col("first.doc_id").alias("doc_id"), (F.col("first.start") + F.col("i")).alias("start"))
-    earliest = each.groupBy("anchor", "window").agg(F.min(place).alias("first"), F.count("*").alias("times")).where("times > 1")
-    late = each.join(earliest, ["anchor", "window"]).where(place != F.col("first"))
+    mixed = first.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1")
+    places = first.join(mixed, "anchor").select("first.*").groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("places"))
+    each = write_and_reload(documents.sparkSession, _windows(_packed(documents).join(places, "doc_id"), window), "compared-windows")
+    earliest = each.groupBy("window").agg(F.min(place).alias("first"), F.count("*").alias("times")).where("times > 1")
+    late = each.join(earliest, "window").where(place != F.col("first"))
 
     spans = copies.select("doc_id", "start", "n").unionByName(late.select("doc_id", "start", F.lit(1).alias("n")))
     return spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("spans"))
@@ -127,13 +148,13 @@ def remove_repeated_passages(documents: DataFrame, window: int = 20) -> DataFram
     texts = documents.select(
         F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"), F.col("text").cast("binary").alias("text")
     )
-    rows = texts.join(repeated_spans(texts, window), "doc_id", "left")
+    rows = _packed(texts).join(repeated_spans(texts, window), "doc_id", "left")
 
     def remove(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out = []
-            for doc_id, text, spans in zip(batch["doc_id"], batch["text"], batch["spans"], strict=True):
-                words = (text or b"").split()
+            for doc_id, text, spans in zip(batch["doc_id"], batch["packed"], batch["spans"], strict=True):
+                words = _unpacked(text).split()
                 edges = np.zeros(len(words) + 1, np.int64)
                 for span in spans if spans is not None else ():
                     edges[min(span["start"], len(words))] += 1

@@ -119,14 +119,14 @@ def repeated_spans(documents: DataFrame, window: int = 20) -> DataFrame:
     """
     place = F.struct("doc_id", "start")
     every = _stretches(documents, window)
-    twice = every.groupBy("anchor").agg(F.count("*").alias("times")).where("times > 1").select("anchor")
+    twice = cut_lineage(every.groupBy("anchor").agg(F.count("*").alias("times")).where("times > 1").select("anchor"))
     again = write_and_reload(documents.sparkSession, every.join(twice, "anchor"), "repeated-stretches")
 
     first = again.groupBy("anchor", "stretch").agg(F.min(F.struct("doc_id", "start", "n")).alias("first"))
     first = cut_lineage(first)
     copies = again.join(first, ["anchor", "stretch"]).where((F.col("doc_id") != F.col("first.doc_id")) | (F.col("start") != F.col("first.start")))
 
-    mixed = first.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1")
+    mixed = cut_lineage(first.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1"))
     places = first.join(mixed, "anchor").select("first.*").groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("places"))
     each = write_and_reload(documents.sparkSession, _windows(_packed(documents).join(places, "doc_id"), window), "compared-windows")
     earliest = each.groupBy("window").agg(F.min(place).alias("first"), F.count("*").alias("times")).where("times > 1")

@@ -14,6 +14,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from branchworks.llm.samples import hash_sample
+
 STRIDE = 4  # bytes between chunk starts; a chunk is two strides long
 DEPTH = 8  # numbers that stand for a byte
 SEGMENT = 1 << 19  # bytes convolved at once, which bounds memory for any document length
@@ -117,15 +119,15 @@ class ByteConvNet:
 
 
 def train_quality_model(documents: DataFrame, labels: DataFrame, sample_rows: int = 4000) -> ByteConvNet:
-    """Fit a model to ``labels.quality`` on at most ``sample_rows`` labelled documents, picked by a hash.
+    """Fit a model to ``labels.quality`` on about ``sample_rows`` labelled documents, picked by a hash.
 
     ``labels`` holds the rows that may be learned from. Null labels are skipped, a null text is an empty
     one, and without any labelled document the model stays untrained.
     """
     chosen = labels.where("quality is not null and doc_id is not null").select("doc_id", "quality")
-    chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(sample_rows)
+    chosen = hash_sample(chosen, "doc_id", sample_rows)
     texts = documents.select("doc_id", F.col("text").cast("binary").alias("text"))
-    rows = sorted(texts.join(F.broadcast(chosen), "doc_id").collect())  # at most sample_rows ids are sent
+    rows = sorted(texts.join(F.broadcast(chosen), "doc_id").collect())  # at most 2 * sample_rows ids are sent
     model = ByteConvNet()
     if rows:
         model.fit([bytes(r.text or b"") for r in rows], np.array([r.quality for r in rows], np.float32))

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from branchworks.llm.encoding import encoder
+from branchworks.llm.samples import hash_sample
 
 HEAD = struct.Struct("<32sBI")  # dictionary hash, bytes per id, documents
 NO_ID = -(2**63)  # stands for a null document id
@@ -68,7 +69,7 @@ def write_token_store(
 ) -> None:
     """Tokenize all documents and write them to ``folder`` (new) in ascending order of ``doc_id``.
 
-    The dictionary is trained on at most ``sample_rows`` documents, picked by a hash; every document is
+    The dictionary is trained on about ``sample_rows`` documents, picked by a hash; every document is
     written. Null texts are the end id alone, documents with a null id come first, repeated rows are all
     written, and an empty table gives an empty store. Other columns are ignored.
     """
@@ -81,7 +82,7 @@ def write_token_store(
         ids = np.frombuffer(encoder(tokenizer).encode(text or ""), "<u4")
         return np.append(ids, end_id).astype(f"<u{width}").tobytes()
 
-    sample = rows.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows).collect()
+    sample = hash_sample(rows, "doc_id", sample_rows).collect()
     dictionary = train_dictionary([stored(r.text) for r in sample], dictionary_bytes)
     content = dictionary.as_bytes()
     digest = hashlib.sha256(content).digest()

@@ -74,19 +74,25 @@ tot AS (
          COUNT(*)::INTEGER AS line_number,
          SUM(COALESCE(ship_quantity * weight, 0))::DECIMAL(38,9) AS weight
   FROM d GROUP BY delivery_uid, pick_ticket_no)
-SELECT DISTINCT d.delivery_uid, d.delivery_no, d.stop_uid, d.delivery_order, d.pick_ticket_no,
-       d.order_no, t.ship_quantity, t.line_number, t.weight, d.po_no, d.job_name, d.ship2_contact
+SELECT d.delivery_uid, max(d.delivery_no) AS delivery_no, d.stop_uid, max(d.delivery_order) AS delivery_order,
+       d.pick_ticket_no, max(d.order_no) AS order_no, max(t.ship_quantity) AS ship_quantity,
+       max(t.line_number) AS line_number, max(t.weight) AS weight, max(d.po_no) AS po_no,
+       max(d.job_name) AS job_name, max(d.ship2_contact) AS ship2_contact
 FROM d JOIN tot t ON t.delivery_uid = d.delivery_uid AND t.pick_ticket_no = d.pick_ticket_no
+GROUP BY d.delivery_uid, d.stop_uid, d.pick_ticket_no
 """
 
 DELIVERY_ORIGIN_SQL = f"""
-SELECT DISTINCT d.delivery_uid, d.delivery_no, d.location_id, a.name AS ship2_name,
+SELECT d.delivery_uid, d.delivery_no, d.location_id, a.name AS ship2_name,
        a.phys_address1 AS ship2_add1, a.phys_address2 AS ship2_add2, a.phys_city AS ship2_city,
        a.phys_state AS ship2_state, a.phys_postal_code AS ship2_postal_code,
        a.central_phone_number AS ship2_phone, d.driver_id, d.driver_name,
        COALESCE(d.route_name, '') AS route_name, COALESCE(d.vehicle_id, '') AS vehicle_id
-FROM ({DELIVERY_DETAIL_SQL}) d JOIN address_book a ON a.id = d.location_id
-WHERE d.driver_id IS NOT NULL AND d.has_driver
+FROM (SELECT delivery_uid, location_id, max(delivery_no) AS delivery_no, max(driver_id) AS driver_id,
+             max(driver_name) AS driver_name, max(route_name) AS route_name, max(vehicle_id) AS vehicle_id
+      FROM ({DELIVERY_DETAIL_SQL}) WHERE driver_id IS NOT NULL AND has_driver
+      GROUP BY delivery_uid, location_id) d
+JOIN address_book a ON a.id = d.location_id
 """
 
 DELIVERY_TOTALS_SQL = f"""

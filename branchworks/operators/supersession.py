@@ -27,6 +27,9 @@ from __future__ import annotations
 
 import datetime as dt
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -432,9 +435,13 @@ def changed_ledger_entries(ledger: DataFrame, next_ledger: DataFrame) -> DataFra
 
 
 def supersession_preview(
-    item_master: DataFrame, updates: DataFrame, inserts: DataFrame, changed_ledger: DataFrame, changes: DataFrame
+    item_master: DataFrame, usage: DataFrame, updates: DataFrame, inserts: DataFrame, changed_ledger: DataFrame,
+    changes: DataFrame,
 ) -> DataFrame:
-    """Every pending change of a run, tagged by action and labelled with item and period."""
+    """Every pending change of a run, tagged by action and labelled with item and period.
+
+    A ledger row has the year and period of the old item's demand row in ``usage``.
+    """
 
     def usage_rows(df: DataFrame, action: str) -> DataFrame:
         return df.select(
@@ -443,8 +450,9 @@ def supersession_preview(
             F.col("number_of_hits").alias("hits"), F.col("filtered_usage").alias("filtered"),
         )
 
-    ledger_rows = changed_ledger.select(
-        F.lit("ledger").alias("action"), *LEDGER_KEY,
+    periods = usage.select(*USAGE_KEY, "year_for_period", "period")
+    ledger_rows = changed_ledger.join(periods, USAGE_KEY, "left").select(
+        F.lit("ledger").alias("action"), *LEDGER_KEY, "year_for_period", "period",
         *[F.col(m[2]).alias(m[0]) for m in MEASURES],
     )
     retire = changes.filter("_retire").select(F.lit("retire").alias("action"), *ITEM_LOCATION_KEY)
@@ -462,11 +470,14 @@ def supersession_audit(usage: DataFrame, candidates: DataFrame, updates: DataFra
     """Each successor demand row a run changes: before and after, and the old items that fed it.
 
     ``action`` is ``update`` for an existing row and ``insert`` for a new one
-    (``*_before`` NULL). Deltas and sources count every candidate of the
-    target, whatever its mode; mode ``N`` reversals appear as negative deltas.
+    (``*_before`` NULL). Deltas and sources count the candidates that change the
+    target: mode ``N`` reversals appear as negative deltas of an update, and add
+    nothing to an insert.
     """
     target = [F.col("sub_inv_mast_uid").alias("inv_mast_uid"), "location_id", "demand_period_uid"]
-    fed = candidates.groupBy(*target).agg(
+    moves = reduce(or_, [F.col(d) != 0 for d in ("delta_usage", "delta_orders", "delta_hits", "delta_filtered")])
+    feeds = moves & (F.col("target_exists") | (F.col("auto_discontinue") != "N"))
+    fed = candidates.filter(feeds).groupBy(*target).agg(
         F.sum("delta_usage").alias("delta_usage"),
         F.sum("delta_orders").alias("delta_orders"),
         F.collect_set("inv_mast_uid").alias("_sources"),
@@ -561,7 +572,7 @@ def _cycle_lengths(cycles: DataFrame, materialize) -> DataFrame:
     return state.join(lengths, "_label").select("inv_mast_uid", "_cycle_len")
 
 
-def successor_closure(edges: DataFrame, materialize, max_steps: int | None = None) -> DataFrame:
+def successor_closure(edges: DataFrame, materialize) -> DataFrame:
     """Final successor of each item with an active edge, following chains and flagging loops.
 
     Loop items and loop lengths are found first (see :func:`_cycle_items`).
@@ -584,14 +595,10 @@ def successor_closure(edges: DataFrame, materialize, max_steps: int | None = Non
     on_loop = cycles.withColumnRenamed("inv_mast_uid", "_cur")
     moves = steps.withColumnRenamed("inv_mast_uid", "_cur")
     done = [loop_starts]
-    rounds = 0
     while True:
         open_walks = materialize(open_walks)
         if open_walks.isEmpty():
             break
-        rounds += 1
-        if max_steps is not None and rounds > max_steps:
-            raise RuntimeError("successor walk did not finish within max_steps rounds")
         looked = open_walks.join(on_loop, "_cur", "left").join(moves, "_cur", "left")
         done.append(looked.filter(F.col("_cycle_len").isNotNull()).select(
             F.col("_start").alias("inv_mast_uid"), F.lit(None).cast("bigint").alias("final_inv_mast_uid"),

@@ -248,10 +248,11 @@ p AS (
          inv_period_usage, number_of_orders, number_of_hits, filtered_usage
   FROM ({USAGE_INSERTS_SQL})
   UNION ALL
-  SELECT 'ledger', inv_mast_uid, location_id, demand_period_uid, NULL, NULL, sub_inv_mast_uid,
-         usage_copied_to_supercede, orders_copied_to_supercede, hits_copied_to_supercede,
-         filtered_usage_copied_to_super
-  FROM changed
+  SELECT 'ledger', c.inv_mast_uid, c.location_id, c.demand_period_uid, u.year_for_period, u.period,
+         c.sub_inv_mast_uid, c.usage_copied_to_supercede, c.orders_copied_to_supercede,
+         c.hits_copied_to_supercede, c.filtered_usage_copied_to_super
+  FROM changed c LEFT JOIN period_usage u ON u.inv_mast_uid = c.inv_mast_uid
+   AND u.location_id = c.location_id AND u.demand_period_uid = c.demand_period_uid
   UNION ALL
   SELECT 'retire', inv_mast_uid, location_id, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL FROM ({_FLAGS}) WHERE r
   UNION ALL
@@ -297,7 +298,10 @@ WITH fed AS (
   SELECT sub_inv_mast_uid AS inv_mast_uid, location_id, demand_period_uid, sum(delta_usage) AS delta_usage,
          sum(delta_orders) AS delta_orders,
          list_sort(list_distinct(list(inv_mast_uid))) AS srcs
-  FROM ({_CANDIDATES_FULL}) GROUP BY sub_inv_mast_uid, location_id, demand_period_uid),
+  FROM ({_CANDIDATES_FULL})
+  WHERE (delta_usage <> 0 OR delta_orders <> 0 OR delta_hits <> 0 OR delta_filtered <> 0)
+    AND (target_exists OR auto_discontinue <> 'N')
+  GROUP BY sub_inv_mast_uid, location_id, demand_period_uid),
 ch AS (
   SELECT inv_mast_uid, location_id, demand_period_uid, year_for_period, period, inv_period_usage, number_of_orders,
          'update' AS action FROM ({USAGE_UPDATES_SQL})

@@ -177,7 +177,7 @@ def supersession_preview(spark: SparkSession, folder: str, as_of: dt.datetime =
     edges, state = _snapshot(spark, folder)
     run = plan_run(edges, state, as_of, actor, loc_limit)
     changed_ledger = ops.changed_ledger_entries(state.ledger, run.ledger)
-    return ops.supersession_preview(erp.item_master, run.updates, run.inserts, changed_ledger, run.changes)
+    return ops.supersession_preview(erp.item_master, state.usage, run.updates, run.inserts, changed_ledger, run.changes)
 
 
 def supersession_audit(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAULT_AS_OF, actor: str = DEFAULT_ACTOR,

@@ -89,10 +89,11 @@ IN_TRANSIT_LINES_SQL = _lines_sql(IN_TRANSIT_SHIPMENTS_SQL)
 
 def in_transit_lines_as_of_sql(as_of: str) -> str:
     """Lines on a truck at ``as_of`` (a timestamp literal): shipped by then, received after it or not yet."""
-    return _lines_sql(_shipments_sql(
+    lines = _lines_sql(_shipments_sql(
         "t.delete_flag = 'N'",
         f"s.ship_date <= TIMESTAMP '{as_of}' AND (s.shipment_recpt_date IS NULL OR s.shipment_recpt_date > TIMESTAMP '{as_of}')",
     ))
+    return f"SELECT * REPLACE (NULL::TIMESTAMP AS received_date, NULL::DECIMAL(19,9) AS qty_received) FROM ({lines})"
 
 
 IN_TRANSIT_LINES_AS_OF_SQL = in_transit_lines_as_of_sql("2026-06-01 00:00:00")

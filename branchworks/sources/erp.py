@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -135,6 +136,30 @@ def stream_source_path(path: str) -> str:
     return path
 
 
+def require_append_only(spark: SparkSession, path: str, state_dir: str) -> None:
+    """Fail if a file that a stream has read was replaced; remember the files that are new.
+
+    The file stream source knows files by their path, so it would skip the rows
+    of a new extract written over an old one. ``state_dir`` is the stream's own
+    state folder.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    files = files.select("path", "modificationTime", "length")
+    seen_path = f"{state_dir}/source-files"
+    try:
+        seen = spark.read.schema(files.schema).parquet(seen_path)
+    except AnalysisException:  # the first run
+        seen = spark.createDataFrame([], files.schema)
+    changed = files.join(seen, "path").where(
+        (files["length"] != seen["length"]) | (files["modificationTime"] != seen["modificationTime"])
+    )
+    if replaced := changed.select("path").first():
+        raise ValueError(
+            f"{replaced.path} was replaced since the stream read it; add new extracts as new files, or start with new state"
+        )
+    files.join(seen, "path", "left_anti").write.mode("append").parquet(seen_path)
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one ERP table from ``folder`` with its declared schema."""
     return spark.read.schema(schema_of(name)).parquet(table_path(folder, name))

@@ -15,13 +15,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from branchworks.operators import finance as ops
 from branchworks.sources.csv_export import write_csv
-from branchworks.sources.erp import schema_of, stream_source_path
+from branchworks.sources.erp import require_append_only, schema_of, stream_source_path
 
 
 def start_check_export(
     spark: SparkSession, checks_path: str, out_dir: str, max_files_per_trigger: int | None = None
 ) -> StreamingQuery:
     """Start an available-now export of new checks into ``out_dir`` (checkpoint included)."""
+    require_append_only(spark, checks_path, out_dir)
     reader = spark.readStream.schema(schema_of("ap_checks"))
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from branchworks.functions.common import select_typed
 from branchworks.operators import invoices as ops
-from branchworks.sources.erp import schema_of, stream_source_path
+from branchworks.sources.erp import require_append_only, schema_of, stream_source_path
 
 
 def start_first_print_stream(
@@ -39,6 +39,7 @@ def start_first_print_stream(
     ``state_dir`` holds the query checkpoint and the per-batch updates;
     starting again with the same folder resumes where the last run stopped.
     """
+    require_append_only(spark, changes_path, state_dir)
     reader = spark.readStream.schema(schema_of("invoice_changes"))
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

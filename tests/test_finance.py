@@ -9,7 +9,7 @@ from branchworks.functions.common import select_typed
 from branchworks.operators import finance as ops
 from branchworks.operators import finance_sql as ref
 from branchworks.plans import finance as jobs
-from branchworks.sources.erp import ErpTables, schema_of
+from branchworks.sources.erp import ErpTables, require_append_only, schema_of
 from branchworks.streaming import check_export
 from branchworks.streaming.print_attribution import run_to_end
 
@@ -121,3 +121,14 @@ def test_receipt_choice_and_money_on_account(spark):
     open_money = [(r.receipt_no, float(r.applied_total), float(r.unapplied), r.invoice_count)
                   for r in ops.unapplied_receipts(invoices).collect()]
     assert open_money == [(502, 90.0, 5.0, 2)]
+
+
+def test_replaced_extract_is_an_error(spark, sf_small, tmp_path):
+    checks, out = str(tmp_path / "ap_checks.parquet"), str(tmp_path / "out")
+    whole = spark.read.parquet(os.path.join(sf_small, "ap_checks.parquet"))
+    whole.limit(5).coalesce(1).toPandas().to_parquet(checks)
+    require_append_only(spark, checks, out)
+    require_append_only(spark, checks, out)
+    whole.limit(9).coalesce(1).toPandas().to_parquet(checks)
+    with pytest.raises(ValueError, match="replaced"):
+        require_append_only(spark, checks, out)

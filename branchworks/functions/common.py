@@ -67,6 +67,11 @@ def flag_is(col: Column, value: str) -> Column:
     return col.eqNullSafe(F.lit(value))
 
 
+def stripped(col: Column) -> Column:
+    """The text without white space at its ends."""
+    return F.btrim(col, F.lit(" \t\n\x0b\f\r"))
+
+
 def select_typed(df: DataFrame, columns: Iterable[tuple[str, str]]) -> DataFrame:
     """Project to ``(name, type)`` pairs, casting each; missing names become typed NULLs."""
     present = set(df.columns)

@@ -22,7 +22,9 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from branchworks.functions.common import ntz_lit, parse_columns, select_typed
+from branchworks.functions.common import flag_is, ntz_lit, parse_columns, select_typed
+from branchworks.functions.components import connected_components
+from branchworks.session import cut_lineage
 from branchworks.sources.csv_export import read_csv, write_csv
 
 CHECK_COLUMNS = parse_columns(
@@ -53,6 +55,9 @@ UNAPPLIED_COLUMNS = parse_columns(
     "receipt_amount decimal(19,2), applied_total decimal(29,2), unapplied decimal(30,2), "
     "invoice_count bigint"
 )
+MERGE_COLUMNS = parse_columns(
+    "customer_id bigint, survivor_id bigint, group_size bigint, order_count bigint, invoice_count bigint, balance decimal(38,2)"
+)
 
 DEFAULT_MAX_EDITS = 2
 DEFAULT_SIMILARITY = 0.7
@@ -224,6 +229,63 @@ def new_customer_report(address_book: DataFrame, as_of: dt.date, max_edits: int
     return select_typed(new, REPORT_COLUMNS).unionByName(select_typed(dup_rows, REPORT_COLUMNS))
 
 
+def duplicate_account_groups(address_book: DataFrame, max_edits: int = DEFAULT_MAX_EDITS) -> DataFrame:
+    """``customer_id``, ``survivor_id`` and ``group_size`` of every live account that has duplicates.
+
+    Accounts are linked if their names are within ``max_edits`` edits and their phones or postal codes
+    match; links chain. Accounts that share a name and a phone or postal code are tied to one of them, and
+    only different names are compared, so a large group of copies never makes all its pairs. The oldest
+    account of a group stays.
+    """
+    live = customers(address_book).filter(~flag_is(F.col("delete_flag"), "Y"))
+    shared = F.explode(F.array_compact(F.array(
+        F.concat(F.lit("phone "), phone_key(F.col("central_phone_number"))),
+        F.concat(F.lit("postal "), postal_key(F.col("phys_postal_code"))),
+    )))
+    accounts = live.select(F.col("id"), name_key(F.col("name")).alias("nk"), shared.alias("postal"))
+    names = cut_lineage(accounts.groupBy("postal", "nk").agg(F.min("id").alias("id")).withColumns({
+        "nlen": F.length("nk"), "is_new": F.lit(True),
+    }))
+    # One node for each place and name: an account may stand for several of them.
+    node = F.xxhash64("postal", "nk").alias("node")
+    nodes = names.select(node, "nk", "id", "postal", "nlen", "is_new")
+    pairs = name_candidates(nodes.drop("id").withColumnRenamed("node", "id"), max_edits).filter("id_x < id_y")
+    ends = nodes.select("node", "nk", "id")
+    pairs = pairs.join(ends.toDF("id_x", "nk_x", "a"), "id_x").join(ends.toDF("id_y", "nk_y", "b"), "id_y")
+    close = pairs.filter(F.levenshtein("nk_x", "nk_y", max_edits) >= 0).select("a", "b")
+    same = accounts.join(names.select("postal", "nk", F.col("id").alias("a")), ["postal", "nk"]).select("a", F.col("id").alias("b"))
+    roots = connected_components(close.unionByName(same))
+    grouped = roots.unionByName(roots.select(F.col("root").alias("node"), "root").distinct())
+    grouped = grouped.join(live.select(F.col("id").alias("node"), "date_created"), "node")
+    groups = grouped.groupBy("root").agg(F.min(F.struct("date_created", "node"))["node"].alias("survivor_id"), F.count("*").alias("group_size"))
+    return grouped.join(groups, "root").select(F.col("node").alias("customer_id"), "survivor_id", "group_size")
+
+
+def customer_account_merge(groups: DataFrame, order_headers: DataFrame, invoices: DataFrame) -> DataFrame:
+    """Each account of ``duplicate_account_groups`` with the orders, invoices and balance it holds."""
+    orders = order_headers.groupBy("customer_id").agg(F.count("*").alias("order_count"))
+    owed = F.col("total_amount") - F.coalesce("amount_paid", F.lit(0).cast("decimal(19,2)"))
+    bills = invoices.groupBy("customer_id").agg(F.count("*").alias("invoice_count"), F.sum(owed).alias("balance"))
+    merged = groups.join(orders, "customer_id", "left").join(bills, "customer_id", "left")
+    return select_typed(merged.withColumns({
+        c: F.coalesce(c, F.lit(0)) for c in ("order_count", "invoice_count", "balance")
+    }), MERGE_COLUMNS)
+
+
+def moved_to_survivors(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """Orders or invoices with merged accounts' ids replaced by those of the accounts that stay."""
+    moved = groups.filter("customer_id <> survivor_id").select("customer_id", "survivor_id")
+    out = rows.join(moved, "customer_id", "left").withColumn("customer_id", F.coalesce("survivor_id", "customer_id"))
+    return out.select(rows.columns)
+
+
+def without_merged_accounts(address_book: DataFrame, groups: DataFrame) -> DataFrame:
+    """The address book with merged accounts marked as deleted."""
+    gone = groups.filter("customer_id <> survivor_id").select(F.col("customer_id").alias("id"), F.lit("Y").alias("_gone"))
+    out = address_book.join(gone, "id", "left").withColumn("delete_flag", F.coalesce("_gone", "delete_flag"))
+    return out.select(address_book.columns)
+
+
 def name_grams(nk: Column) -> Column:
     """Distinct 3-code-point substrings of a name key (the whole key if shorter)."""
     n = F.length(nk)

@@ -137,3 +137,23 @@ SELECT f.receipt_no, f.customer_id, f.paid_at, f.payment_method, f.receipt_amoun
 FROM f JOIN t ON t.receipt_no = f.receipt_no
 WHERE f.receipt_amount - t.applied_total > 0
 """
+
+CUSTOMER_ACCOUNT_MERGE_SQL = r"""
+WITH RECURSIVE k AS (
+  SELECT id, date_created, trim(regexp_replace(lower(name), '\s+', ' ', 'g')) AS nk, NULLIF(trim(phys_postal_code), '') AS postal,
+         regexp_replace(split_part(replace(central_phone_number, 'X', 'x'), 'x', 1), '[^0-9]', '', 'g') AS digits
+  FROM address_book WHERE kind = 'customer' AND delete_flag <> 'Y'),
+c AS (SELECT *, CASE WHEN length(digits) = 11 AND digits[1] = '1' THEN digits[2:] WHEN length(digits) >= 10 THEN digits END AS phone FROM k),
+e AS MATERIALIZED (
+  SELECT a.id AS a, b.id AS b FROM c a JOIN c b ON a.postal = b.postal OR a.phone = b.phone
+  WHERE a.id <> b.id AND levenshtein(a.nk, b.nk) <= 2),
+r AS (SELECT a, b FROM e UNION SELECT r.a, e.b FROM r JOIN e ON e.a = r.b),
+g AS (SELECT DISTINCT a AS customer_id, b AS other FROM r UNION SELECT a, a FROM e),
+s AS (SELECT g.customer_id, first(g.other ORDER BY c.date_created, c.id) AS survivor_id, count(*) AS group_size
+      FROM g JOIN c ON c.id = g.other GROUP BY g.customer_id)
+SELECT customer_id, survivor_id, group_size,
+       (SELECT count(*) FROM order_headers o WHERE o.customer_id = s.customer_id) AS order_count,
+       (SELECT count(*) FROM invoices i WHERE i.customer_id = s.customer_id) AS invoice_count,
+       COALESCE((SELECT sum(total_amount - COALESCE(amount_paid, 0)) FROM invoices i WHERE i.customer_id = s.customer_id), 0) AS balance
+FROM s
+"""

@@ -8,17 +8,24 @@
   per day and offset per bin, so a busy bin does not sit in one task.
 * Serial history: every order and transfer event that names a serial number,
   numbered per serial in time order with the previous document.
+* Lost moves: bin-to-bin moves whose two sides do not add up.
+* Item review: what keeps an item from being deleted, and whether its
+  reorder settings still fit recent demand.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from branchworks.functions.common import ntz_lit, parse_columns, select_typed
+from branchworks.functions.common import flag_is, ntz_lit, parse_columns, select_typed, stripped
 from branchworks.functions.ordered import bucketed_running_sum
+from branchworks.operators.orders import quote_is_due
+from branchworks.operators.supersession import DEFAULT_LOC_LIMIT, STOCK_FIGURES
 
 SUPPLIER_DETAIL_COLUMNS = parse_columns(
     "inv_mast_uid bigint, supplier_id bigint, cost decimal(19,9), list_price decimal(19,9), "
@@ -44,6 +51,20 @@ SERIAL_HISTORY_COLUMNS = parse_columns(
     "occurred_at timestamp_ntz, location_id bigint, previous_document_type string, "
     "previous_document_no bigint"
 )
+LOST_MOVE_COLUMNS = parse_columns(
+    "document_no bigint, inv_mast_uid bigint, location_id bigint, out_qty decimal(38,9), in_qty decimal(38,9), "
+    "missing_qty decimal(38,9)"
+) + [("from_bins", "array<string>"), ("to_bins", "array<string>"), ("moved_at", "timestamp_ntz"), ("moved_by", "array<string>")]
+DELETE_BLOCKER_COLUMNS = parse_columns(
+    "inv_mast_uid bigint, item_id string, open_order_lines bigint, open_quote_lines bigint, "
+    "expired_quote_lines bigint, open_transfer_lines bigint, stocked_locations bigint, deletable boolean, "
+    "deletable_after_cleanup boolean"
+)
+MIN_MAX_COLUMNS = parse_columns(
+    "inv_mast_uid bigint, location_id bigint, item_id string, inv_min decimal(19,9), inv_max decimal(19,9), "
+    "lead_time_days int, recent_demand decimal(29,9), monthly_demand decimal(38,9), "
+    "lead_time_demand decimal(38,9), min_too_low boolean, max_too_high boolean, max_below_min boolean"
+)
 BIN_KEY = ["inv_mast_uid", "location_id", "bin"]
 
 
@@ -170,3 +191,98 @@ def serial_history(events: DataFrame) -> DataFrame:
         F.lag("document_no").over(w).alias("previous_document_no"),
     )
     return select_typed(out, SERIAL_HISTORY_COLUMNS)
+
+
+def lost_bin_moves(doc_line_bins: DataFrame) -> DataFrame:
+    """Bin-to-bin moves whose quantity out of the old bins differs from the quantity into the new ones."""
+    moves = bin_records(doc_line_bins.filter(F.col("document_type") == "BT"))
+    qty = F.coalesce((F.col("quantity") * F.col("unit_size")).cast("decimal(38,9)"), F.lit(0).cast("decimal(38,9)"))
+
+    def side(in_out: str, value: Column) -> Column:
+        return F.when(F.col("in_out") == in_out, value)
+
+    totals = moves.groupBy("document_no", "inv_mast_uid", "location_id").agg(
+        F.coalesce(F.sum(side("O", qty)), F.lit(0)).alias("out_qty"),
+        F.coalesce(F.sum(side("I", qty)), F.lit(0)).alias("in_qty"),
+        F.array_sort(F.collect_set(side("O", F.col("bin")))).alias("from_bins"),
+        F.array_sort(F.collect_set(side("I", F.col("bin")))).alias("to_bins"),
+        F.min("date_created").alias("moved_at"),
+        F.array_sort(F.collect_set("created_by")).alias("moved_by"),
+    )
+    lost = totals.filter(F.col("out_qty") != F.col("in_qty")).withColumn("missing_qty", F.col("out_qty") - F.col("in_qty"))
+    return select_typed(lost, LOST_MOVE_COLUMNS)
+
+
+def item_delete_blockers(
+    item_master: DataFrame, item_locations: DataFrame, order_lines: DataFrame, order_headers: DataFrame,
+    transfer_lines: DataFrame, as_of: dt.datetime,
+) -> DataFrame:
+    """Per item, the open orders, quotes, transfers and stock that keep it from being deleted.
+
+    ``deletable_after_cleanup`` tells whether it could go once expired quotes are cancelled.
+    """
+    def unset(flag: str) -> Column:
+        return ~flag_is(F.col(flag), "Y")
+
+    orders = order_headers.filter(unset("completed") & unset("cancel_flag")).select(
+        "order_no", flag_is(F.col("quote_flag"), "Y").alias("quote"), quote_is_due(as_of).alias("expired")
+    )
+    lines = order_lines.filter(unset("delete_flag")).select("order_no", "line_no", "inv_mast_uid")
+    lines = lines.dropDuplicates(["order_no", "line_no"]).join(orders, "order_no").groupBy("inv_mast_uid").agg(
+        F.count_if(~F.col("quote")).alias("open_order_lines"), F.count_if("quote").alias("open_quote_lines"),
+        F.count_if("expired").alias("expired_quote_lines"),
+    )
+    moving = transfer_lines.filter(unset("delete_flag") & unset("complete_flag")).groupBy("inv_mast_uid").agg(
+        F.count("*").alias("open_transfer_lines")
+    )
+    stocked = reduce(or_, (F.coalesce(F.col(c) != 0, F.lit(False)) for c in STOCK_FIGURES))
+    stock = item_locations.filter(stocked).groupBy("inv_mast_uid").agg(F.count("*").alias("stocked_locations"))
+    items = item_master.select("inv_mast_uid", "item_id")
+    for part in (lines, moving, stock):
+        items = items.join(part, "inv_mast_uid", "left")
+    items = items.fillna(0)
+    held = F.col("open_order_lines") + F.col("open_quote_lines") + F.col("open_transfer_lines") + F.col("stocked_locations")
+    return select_typed(items.withColumns({
+        "deletable": held == 0, "deletable_after_cleanup": held == F.col("expired_quote_lines"),
+    }), DELETE_BLOCKER_COLUMNS)
+
+
+def min_max_review(
+    item_locations: DataFrame, item_master: DataFrame, usage: DataFrame, lead_times: DataFrame,
+    as_of: dt.datetime, months: int = 12, loc_limit: int = DEFAULT_LOC_LIMIT,
+) -> DataFrame:
+    """Reorder settings of each Min/Max item and stocking location next to its recent demand.
+
+    ``usage`` has the demand that old items passed on; items that are being replaced need no stock, so
+    their own demand counts as 0. Flags name settings that a buyer should look at again.
+    """
+    end = as_of.year * 12 + as_of.month - 1
+    days = (dt.date(as_of.year, as_of.month, 1) - dt.date((end - months) // 12, (end - months) % 12 + 1, 1)).days
+    month = F.col("year_for_period") * 12 + F.col("period") - 1
+    key = ["inv_mast_uid", "location_id"]
+    demand = usage.filter((month >= end - months) & (month < end)).groupBy(*key).agg(F.sum("inv_period_usage").alias("_demand"))
+    replaced = F.exists("substitutes", lambda s: F.coalesce(s["auto_discontinue"].isin("A", "S"), F.lit(False)))
+    items = item_master.select("inv_mast_uid", "item_id", replaced.alias("_replaced"))
+    rows = item_locations.filter(
+        (F.col("location_id") < loc_limit) & ~flag_is(F.col("discontinued"), "Y")
+        & (F.lower(stripped(F.col("replenishment_method"))) == "min/max")
+    ).select(*key, "inv_min", "inv_max")
+    rows = rows.join(demand, key, "left").join(items, "inv_mast_uid", "left").join(lead_times, key, "left")
+    zero = F.lit(0).cast("decimal(23,9)")
+    # Narrow enough for exact products and quotients below.
+    recent = F.when(F.coalesce("_replaced", F.lit(False)), zero).otherwise(F.coalesce(F.col("_demand").cast("decimal(23,9)"), zero))
+    rows = rows.withColumn("recent_demand", recent)
+
+    def per(value: Column, n: int) -> Column:
+        return F.round(value / F.lit(n).cast("decimal(5,0)"), 9)
+
+    rows = rows.withColumns({
+        "monthly_demand": per(F.col("recent_demand"), months),
+        "lead_time_demand": per(F.col("recent_demand") * F.col("lead_time_days").cast("decimal(10,0)"), days),
+    })
+    low, high = F.coalesce("inv_min", zero), F.coalesce("inv_max", zero)
+    return select_typed(rows.withColumns({
+        "min_too_low": low < F.col("lead_time_demand"),
+        "max_too_high": (high > 0) & (high > F.col("recent_demand")),
+        "max_below_min": high < low,
+    }), MIN_MAX_COLUMNS)

@@ -4,6 +4,8 @@ Written independently of the DataFrame code over views named after the ERP
 tables, at the jobs' default run time 2026-07-01 00:00.
 """
 
+from branchworks.operators.supersession_sql import USAGE_NEXT_STATE_SQL
+
 SUPPLIER_DETAIL_SQL = """
 SELECT inv_mast_uid, s.supplier_id AS supplier_id, s.cost AS cost, s.list_price AS list_price,
        s.future_cost AS future_cost, s.future_list_price AS future_list_price,
@@ -78,3 +80,64 @@ SELECT serial, CAST(row_number() OVER w AS INTEGER) AS step, document_type, docu
 FROM d
 WINDOW w AS (PARTITION BY serial ORDER BY occurred_at NULLS LAST, document_type, document_no, line_no)
 """
+
+LOST_BIN_MOVES_SQL = """
+WITH m AS (SELECT *, COALESCE((quantity * unit_size)::DECIMAL(38,9), 0) AS q, upper(trim(bin)) AS b
+           FROM (SELECT DISTINCT * FROM doc_line_bins WHERE document_type = 'BT')),
+t AS (SELECT document_no, inv_mast_uid, location_id,
+             COALESCE(sum(q) FILTER (in_out = 'O'), 0)::DECIMAL(38,9) AS out_qty,
+             COALESCE(sum(q) FILTER (in_out = 'I'), 0)::DECIMAL(38,9) AS in_qty,
+             COALESCE(list_sort(list(DISTINCT b) FILTER (in_out = 'O' AND b IS NOT NULL)), []) AS from_bins,
+             COALESCE(list_sort(list(DISTINCT b) FILTER (in_out = 'I' AND b IS NOT NULL)), []) AS to_bins,
+             min(date_created) AS moved_at, list_sort(list(DISTINCT created_by)) AS moved_by
+      FROM m GROUP BY ALL)
+SELECT document_no, inv_mast_uid, location_id, out_qty, in_qty, out_qty - in_qty AS missing_qty, from_bins, to_bins,
+       moved_at, moved_by
+FROM t WHERE out_qty <> in_qty
+"""
+
+ITEM_DELETE_BLOCKERS_SQL = """
+WITH l AS (
+  SELECT l.inv_mast_uid, o.quote_flag = 'Y' AS quote,
+         o.quote_flag = 'Y' AND o.cancel_flag IS NOT DISTINCT FROM 'N' AND o.expiration_date IS NOT NULL
+           AND DATE '2026-07-01' >= CAST(o.expiration_date AS DATE) + 90 AS expired
+  FROM (SELECT DISTINCT order_no, line_no, inv_mast_uid FROM order_lines WHERE delete_flag IS DISTINCT FROM 'Y') l
+  JOIN order_headers o ON o.order_no = l.order_no AND o.completed IS DISTINCT FROM 'Y' AND o.cancel_flag IS DISTINCT FROM 'Y'),
+c AS (
+  SELECT inv_mast_uid, item_id,
+         (SELECT count(*) FROM l WHERE l.inv_mast_uid = i.inv_mast_uid AND NOT quote) AS open_order_lines,
+         (SELECT count(*) FROM l WHERE l.inv_mast_uid = i.inv_mast_uid AND quote) AS open_quote_lines,
+         (SELECT count(*) FROM l WHERE l.inv_mast_uid = i.inv_mast_uid AND expired) AS expired_quote_lines,
+         (SELECT count(*) FROM transfer_lines t WHERE t.inv_mast_uid = i.inv_mast_uid
+            AND t.delete_flag IS DISTINCT FROM 'Y' AND t.complete_flag IS DISTINCT FROM 'Y') AS open_transfer_lines,
+         (SELECT count(*) FROM item_locations s WHERE s.inv_mast_uid = i.inv_mast_uid
+            AND (s.qty_on_hand <> 0 OR s.qty_backordered <> 0 OR s.qty_allocated <> 0 OR s.qty_in_process <> 0
+                 OR s.qty_in_transit <> 0)) AS stocked_locations
+  FROM item_master i)
+SELECT *, open_order_lines = 0 AND open_quote_lines = 0 AND open_transfer_lines = 0 AND stocked_locations = 0 AS deletable,
+       open_order_lines = 0 AND open_quote_lines = expired_quote_lines AND open_transfer_lines = 0
+         AND stocked_locations = 0 AS deletable_after_cleanup
+FROM c
+"""
+
+MIN_MAX_REVIEW_SQL = f"""
+WITH u AS (SELECT inv_mast_uid, location_id, sum(inv_period_usage) AS demand FROM ({USAGE_NEXT_STATE_SQL})
+           WHERE (year_for_period = 2025 AND period >= 7) OR (year_for_period = 2026 AND period <= 6) GROUP BY ALL),
+x AS (SELECT DISTINCT inv_mast_uid FROM (SELECT inv_mast_uid, unnest(substitutes) AS s FROM item_master)
+      WHERE s.auto_discontinue IN ('A', 'S')),
+r AS (
+  SELECT l.inv_mast_uid, l.location_id, i.item_id, l.inv_min, l.inv_max, t.lead_time_days,
+         (CASE WHEN x.inv_mast_uid IS NULL THEN COALESCE(u.demand, 0) ELSE 0 END)::DECIMAL(29,9) AS recent_demand
+  FROM item_locations l LEFT JOIN item_master i USING (inv_mast_uid) LEFT JOIN x USING (inv_mast_uid)
+  LEFT JOIN u USING (inv_mast_uid, location_id) LEFT JOIN item_lead_times t USING (inv_mast_uid, location_id)
+  WHERE l.location_id < 90 AND l.discontinued IS DISTINCT FROM 'Y' AND lower(trim(l.replenishment_method)) = 'min/max'),
+-- Billionths as whole numbers, so that halves round exactly.
+w AS (SELECT *, (recent_demand * 1000000000)::HUGEINT AS n FROM r),
+q AS (SELECT *, (sign(n) * ((2 * abs(n) + 12) // 24))::DECIMAL(28,0) * 0.000000001 AS monthly_demand,
+             (sign(n) * ((2 * abs(n) * lead_time_days + 365) // 730))::DECIMAL(28,0) * 0.000000001 AS lead_time_demand FROM w)
+SELECT inv_mast_uid, location_id, item_id, inv_min, inv_max, lead_time_days, recent_demand, monthly_demand, lead_time_demand,
+       COALESCE(inv_min, 0) < lead_time_demand AS min_too_low,
+       COALESCE(inv_max, 0) > 0 AND COALESCE(inv_max, 0) > recent_demand AS max_too_high,
+       COALESCE(inv_max, 0) < COALESCE(inv_min, 0) AS max_below_min
+FROM q
+"""

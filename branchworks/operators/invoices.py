@@ -19,7 +19,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from branchworks.functions.common import ntz_lit, ntz_micros, parse_columns, select_typed
+from branchworks.functions.common import flag_is, ntz_lit, ntz_micros, parse_columns, select_typed
 
 FIRST_PRINT_COLUMNS = parse_columns(
     "invoice_no string, event_id bigint, event_ts timestamp_ntz, actor string, printed_date timestamp_ntz"
@@ -40,6 +40,10 @@ HISTORY_COLUMNS = parse_columns(
     "invoice_no string, event_id bigint, event_ts timestamp_ntz, actor string, action string, "
     "printed_date timestamp_ntz, previous_printed_date timestamp_ntz"
 )
+MISSED_COLUMNS = parse_columns(
+    "invoice_no string, customer_id bigint, printed_by string, printed_date timestamp_ntz, print_count bigint, "
+    "balance decimal(20,2)"
+)
 
 DEFAULT_SESSION_GAP = dt.timedelta(minutes=10)
 
@@ -188,3 +192,23 @@ def invoice_print_history(changes: DataFrame) -> DataFrame:
         .otherwise("print")
     )
     return select_typed(changed.withColumn("action", action), HISTORY_COLUMNS)
+
+
+def invoices_missed_by_batch(invoices: DataFrame, changes: DataFrame, batch_user: str) -> DataFrame:
+    """Invoices that only people have printed since their last reset, so that no batch will print them."""
+    at = F.struct("event_ts", "event_id")
+    history = invoice_print_history(changes)
+    reset = F.max(F.when(F.col("action") == "reset", at)).over(Window.partitionBy("invoice_no"))
+    prints = history.withColumn("_reset", reset).filter(
+        (F.col("action") != "reset") & (F.col("_reset").isNull() | (at > F.col("_reset")))
+    )
+    current = prints.groupBy("invoice_no").agg(
+        first_print_struct(), F.count("*").alias("print_count"), F.max(flag_is(F.col("actor"), batch_user)).alias("_batch")
+    ).filter(~F.col("_batch"))
+    customer = changes.groupBy("invoice_no").agg(F.max(F.struct("event_ts", "event_id", "customer_id")).alias("_last"))
+    balance = F.col("total_amount") - F.coalesce("amount_paid", F.lit(0).cast("decimal(19,2)"))
+    out = current.join(customer, "invoice_no").join(invoices.select("invoice_no", balance.alias("balance")), "invoice_no", "left")
+    return select_typed(out.select(
+        "invoice_no", "_last.customer_id", F.col("_first.actor").alias("printed_by"), "_first.printed_date",
+        "print_count", "balance",
+    ), MISSED_COLUMNS)

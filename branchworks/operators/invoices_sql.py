@@ -72,3 +72,17 @@ FROM (SELECT *, lag(printed_date) OVER w AS prev,
       WINDOW w AS (PARTITION BY invoice_no ORDER BY event_ts, event_id))
 WHERE printed_date IS DISTINCT FROM prev
 """
+
+INVOICES_MISSED_BY_BATCH_SQL = f"""
+WITH h AS ({INVOICE_PRINT_HISTORY_SQL}),
+c AS (SELECT * FROM h p WHERE action <> 'reset' AND NOT EXISTS (
+        SELECT 1 FROM h r WHERE r.invoice_no = p.invoice_no AND r.action = 'reset'
+        AND (r.event_ts > p.event_ts OR (r.event_ts = p.event_ts AND r.event_id > p.event_id)))),
+g AS (SELECT invoice_no, first(actor ORDER BY event_ts, event_id) AS printed_by,
+             first(printed_date ORDER BY event_ts, event_id) AS printed_date, count(*) AS print_count
+      FROM c GROUP BY invoice_no HAVING count(*) FILTER (actor = 'svc_batchprint') = 0),
+k AS (SELECT invoice_no, last(customer_id ORDER BY event_ts, event_id) AS customer_id FROM invoice_changes GROUP BY invoice_no)
+SELECT g.invoice_no, k.customer_id, g.printed_by, g.printed_date, g.print_count,
+       i.total_amount - COALESCE(i.amount_paid, 0) AS balance
+FROM g JOIN k USING (invoice_no) LEFT JOIN invoices i USING (invoice_no)
+"""

@@ -70,3 +70,49 @@ SELECT w.order_no,
        w.parent_line_no, w.inv_mast_uid, w.qty::DECIMAL(38,9) AS qty
 FROM w JOIN m ON m.order_no = w.order_no
 """
+
+ORDER_PRICE_AUDIT_SQL = f"""
+WITH l AS (
+  SELECT l.*, o.customer_id, o.order_date, i.list_price, i.product_group_id, i.primary_supplier_id
+  FROM ({_LIVE_LINES}) l JOIN order_headers o ON o.order_no = l.order_no AND o.quote_flag = 'N' AND o.cancel_flag = 'N'
+  JOIN item_master i ON i.inv_mast_uid = l.inv_mast_uid),
+r AS (SELECT id AS customer_id, unnest(price_rules) AS r FROM address_book WHERE kind = 'customer'),
+m AS (
+  SELECT l.*, r.r AS r, row_number() OVER (PARTITION BY l.order_no, l.line_no ORDER BY
+           CASE r.r.scope WHEN 'item' THEN 1 WHEN 'product_group' THEN 2 ELSE 3 END,
+           r.r.valid_from DESC NULLS LAST, r.r.rule_id DESC) AS best
+  FROM l JOIN r ON r.customer_id = l.customer_id
+   AND r.r.scope_key = CASE r.r.scope WHEN 'item' THEN CAST(l.inv_mast_uid AS VARCHAR) WHEN 'product_group' THEN l.product_group_id
+                                      WHEN 'supplier' THEN CAST(l.primary_supplier_id AS VARCHAR) END
+   AND (r.r.valid_from IS NULL OR r.r.valid_from <= l.order_date) AND (r.r.valid_to IS NULL OR r.r.valid_to > l.order_date)),
+p AS (SELECT *, COALESCE(r.fixed_price, (list_price * r.multiplier)::DECIMAL(19,9)) AS agreed_price FROM m WHERE best = 1)
+SELECT order_no, line_no, customer_id, inv_mast_uid, order_date, r.rule_id AS rule_id, unit_price, agreed_price,
+       unit_price - agreed_price AS price_difference,
+       ((unit_price - agreed_price)::DECIMAL(18,9) * (qty_ordered - COALESCE(qty_canceled, 0))::DECIMAL(18,9))::DECIMAL(38,2) AS amount_difference
+FROM p
+"""
+
+OPEN_ORDER_SUPPLY_SQL = f"""
+WITH d AS (
+  SELECT k.order_no, k.line_no, k.customer_id, k.inv_mast_uid, l.source_location_id AS location_id, k.required_date, k.open_qty,
+         (sum(k.open_qty) OVER (PARTITION BY k.inv_mast_uid, l.source_location_id
+            ORDER BY k.required_date NULLS LAST, k.order_no, k.line_no))::DECIMAL(38,9) AS till
+  FROM ({CUSTOMER_OPEN_ORDERS_SQL}) k JOIN ({_LIVE_LINES}) l USING (order_no, line_no)),
+e AS (SELECT to_location_id AS location_id, unnest(shipments) AS s FROM transfer_lines WHERE delete_flag = 'N' AND complete_flag = 'N'),
+a AS (SELECT inv_mast_uid, location_id, 0 AS rank, NULL::TIMESTAMP AS arrives, greatest(COALESCE(qty_on_hand, 0), 0) AS qty
+      FROM item_locations
+      UNION ALL SELECT s.inv_mast_uid, location_id, 1, s.planned_recpt_date, s.sku_qty_shipped FROM e
+      WHERE s.shipment_recpt_date IS NULL AND s.sku_qty_shipped > 0),
+b AS (SELECT *, (sum(qty) OVER (PARTITION BY inv_mast_uid, location_id ORDER BY rank, arrives NULLS LAST
+                                ROWS UNBOUNDED PRECEDING))::DECIMAL(38,9) AS till FROM a),
+-- What each line takes from each supply: the overlap of their running totals.
+t AS (SELECT d.order_no, d.line_no, b.rank, b.arrives, least(d.till, b.till) - greatest(d.till - d.open_qty, b.till - b.qty) AS took
+      FROM d JOIN b USING (inv_mast_uid, location_id)),
+g AS (SELECT order_no, line_no, sum(took) FILTER (rank = 0) AS stock, sum(took) FILTER (rank = 1) AS transit,
+             max(arrives) AS latest, bool_or(rank = 1 AND arrives IS NULL) AS undated
+      FROM t WHERE took > 0 GROUP BY ALL)
+SELECT order_no, line_no, customer_id, inv_mast_uid, location_id, required_date, open_qty, COALESCE(stock, 0) AS from_stock,
+       COALESCE(transit, 0) AS from_transit, open_qty - COALESCE(stock, 0) - COALESCE(transit, 0) AS short_qty,
+       CASE WHEN NOT undated THEN latest END AS expected_on
+FROM d LEFT JOIN g USING (order_no, line_no)
+"""

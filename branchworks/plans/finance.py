@@ -7,8 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from branchworks.operators import finance as ops
-from branchworks.plans.output import write_and_reload
-from branchworks.session import fresh_output_dir
+from branchworks.plans.output import write_and_reload, write_table
+from branchworks.session import cut_lineage, fresh_output_dir
 from branchworks.sources.erp import ErpTables, table_path
 from branchworks.streaming import check_export
 from branchworks.streaming.print_attribution import run_to_end
@@ -66,3 +66,20 @@ def payment_receipts(spark: SparkSession, folder: str, invoice_no: str | None =
 def unapplied_receipts(spark: SparkSession, folder: str) -> DataFrame:
     """Receipts holding more money than they applied to invoices."""
     return ops.unapplied_receipts(ErpTables(spark, folder).invoices)
+
+
+def customer_account_merge(spark: SparkSession, folder: str, max_edits: int = ops.DEFAULT_MAX_EDITS,
+                           out_dir: str | None = None) -> DataFrame:
+    """Merge duplicate accounts: write orders, invoices and address book with one account for each group.
+
+    The three tables go to ``out_dir`` (a new folder; by default one under the shared folder) under their
+    usual names, so that later jobs can read them there. Returns the accounts of every group.
+    """
+    erp = ErpTables(spark, folder)
+    out = out_dir or fresh_output_dir(spark, "customer_account_merge")
+    groups = cut_lineage(ops.duplicate_account_groups(erp.address_book, max_edits))
+    report = write_table(ops.customer_account_merge(groups, erp.order_headers, erp.invoices), f"{out}/merged_accounts")
+    write_table(ops.moved_to_survivors(erp.order_headers, groups), table_path(out, "order_headers"))
+    write_table(ops.moved_to_survivors(erp.invoices, groups), table_path(out, "invoices"))
+    write_table(ops.without_merged_accounts(erp.address_book, groups), table_path(out, "address_book"))
+    return spark.read.parquet(report)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from branchworks.operators import inventory as ops
 from branchworks.plans.output import write_table
+from branchworks.plans.supersession import usage_next_state
 from branchworks.session import fresh_output_dir
 from branchworks.sources.erp import ErpTables
 
@@ -68,3 +69,23 @@ def serial_history(spark: SparkSession, folder: str, serial: str | None = None)
     """Each serial's events in time order (NULL last) with the previous document."""
     erp = ErpTables(spark, folder)
     return ops.serial_history(ops.serial_events(erp.order_lines, erp.transfer_lines, serial))
+
+
+def lost_bin_moves(spark: SparkSession, folder: str) -> DataFrame:
+    """Bin-to-bin moves where stock left one bin but did not all arrive in another."""
+    return ops.lost_bin_moves(ErpTables(spark, folder).doc_line_bins)
+
+
+def item_delete_blockers(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Which items can be deleted, and what holds the others."""
+    erp = ErpTables(spark, folder)
+    return ops.item_delete_blockers(
+        erp.item_master, erp.item_locations, erp.order_lines, erp.order_headers, erp.transfer_lines, as_of
+    )
+
+
+def min_max_review(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAULT_AS_OF, months: int = 12) -> DataFrame:
+    """Min/Max settings that recent demand, with what superseded items passed on, no longer supports."""
+    erp = ErpTables(spark, folder)
+    usage = usage_next_state(spark, folder, as_of)
+    return ops.min_max_review(erp.item_locations, erp.item_master, usage, erp.item_lead_times, as_of, months)

@@ -67,3 +67,9 @@ def print_batch_sessions(
 def invoice_print_history(spark: SparkSession, folder: str) -> DataFrame:
     """Every print, reprint and reset of each invoice's print date, with who did it."""
     return ops.invoice_print_history(ErpTables(spark, folder).invoice_changes)
+
+
+def invoices_missed_by_batch(spark: SparkSession, folder: str, batch_user: str = DEFAULT_BATCH_USER) -> DataFrame:
+    """Invoices that were printed by hand before the batch run, which therefore skips them."""
+    erp = ErpTables(spark, folder)
+    return ops.invoices_missed_by_batch(erp.invoices, erp.invoice_changes, batch_user)

@@ -111,6 +111,7 @@ SCHEMAS: dict[str, str] = {
         bank_account string, check_no bigint, check_date {T}, amount {M}, payee_id bigint,
         payee_name string, void_flag string, check_run_id bigint, date_created {T}
     """,
+    "item_lead_times": "inv_mast_uid bigint, location_id bigint, lead_time_days int",
 }
 
 

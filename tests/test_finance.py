@@ -25,6 +25,7 @@ CASES = [
     ("near_duplicate_customer_names", jobs.near_duplicate_customer_names, ref.NEAR_DUPLICATE_CUSTOMER_NAMES_SQL, ops.NEAR_DUPLICATE_COLUMNS),
     ("payment_receipts", jobs.payment_receipts, ref.PAYMENT_RECEIPTS_SQL, ops.RECEIPT_COLUMNS),
     ("unapplied_receipts", jobs.unapplied_receipts, ref.UNAPPLIED_RECEIPTS_SQL, ops.UNAPPLIED_COLUMNS),
+    ("customer_account_merge", jobs.customer_account_merge, ref.CUSTOMER_ACCOUNT_MERGE_SQL, ops.MERGE_COLUMNS),
 ]
 
 
@@ -132,3 +133,15 @@ def test_replaced_extract_is_an_error(spark, sf_small, tmp_path):
     whole.limit(9).coalesce(1).toPandas().to_parquet(checks)
     with pytest.raises(ValueError, match="replaced"):
         require_append_only(spark, checks, out)
+
+
+def test_merged_accounts_have_no_duplicates_left(spark, sf_odd, tmp_path):
+    out = str(tmp_path / "merged")
+    merged = jobs.customer_account_merge(spark, sf_odd, out_dir=out)
+    assert merged.count() > 0
+    before, after = ErpTables(spark, sf_odd), ErpTables(spark, out)
+    assert after.order_headers.count() == before.order_headers.count()
+    assert after.invoices.count() == before.invoices.count()
+    gone = merged.filter("customer_id <> survivor_id")
+    assert after.order_headers.join(gone, "customer_id", "left_semi").count() == 0
+    assert jobs.customer_account_merge(spark, out).count() == 0

@@ -9,6 +9,7 @@ from branchworks.operators import orders as ord_ops
 from branchworks.operators import orders_sql as ord_ref
 from branchworks.plans import inventory as inv_jobs
 from branchworks.plans import orders as ord_jobs
+from branchworks.sources.csv_export import read_csv
 from branchworks.sources.erp import ErpTables
 
 from .oracle import assert_matches, assert_schema, spark_rows
@@ -24,6 +25,11 @@ CASES = [
     ("customer_open_orders", ord_jobs.customer_open_orders, ord_ref.CUSTOMER_OPEN_ORDERS_SQL, ord_ops.OPEN_ORDER_COLUMNS),
     ("customer_pricing", ord_jobs.customer_pricing, ord_ref.CUSTOMER_PRICING_SQL, ord_ops.PRICING_COLUMNS),
     ("mandatory_accessories", ord_jobs.mandatory_accessories, ord_ref.MANDATORY_ACCESSORIES_SQL, ord_ops.ACCESSORY_COLUMNS),
+    ("lost_bin_moves", inv_jobs.lost_bin_moves, inv_ref.LOST_BIN_MOVES_SQL, inv.LOST_MOVE_COLUMNS),
+    ("item_delete_blockers", inv_jobs.item_delete_blockers, inv_ref.ITEM_DELETE_BLOCKERS_SQL, inv.DELETE_BLOCKER_COLUMNS),
+    ("min_max_review", inv_jobs.min_max_review, inv_ref.MIN_MAX_REVIEW_SQL, inv.MIN_MAX_COLUMNS),
+    ("order_price_audit", ord_jobs.order_price_audit, ord_ref.ORDER_PRICE_AUDIT_SQL, ord_ops.PRICE_AUDIT_COLUMNS),
+    ("open_order_supply", ord_jobs.open_order_supply, ord_ref.OPEN_ORDER_SUPPLY_SQL, ord_ops.SUPPLY_COLUMNS),
 ]
 
 
@@ -115,3 +121,17 @@ def test_quote_grace_period_counts_calendar_days(spark):
     )
     due = ord_ops.cancel_expired_quotes(headers, dt.datetime(2026, 7, 1, 0, 0))
     assert [r.order_no for r in due.collect()] == [1]
+
+
+def test_mailing_leads_to_each_customers_own_report(spark, sf_odd, tmp_path):
+    columns = ord_ops.OPEN_ORDER_COLUMNS
+    reports = {}
+    for run in range(2):  # the second run must not add to the first one's reports
+        mails = ord_jobs.open_order_mailing(spark, sf_odd, str(tmp_path)).collect()
+        assert len({m.report_path for m in mails}) == len(mails)
+        chosen = max(mails, key=lambda m: m.line_count)
+        reports[run] = spark_rows(read_csv(spark, chosen.report_path, columns))
+        assert len(reports[run][1]) == chosen.line_count
+    rows = ord_jobs.customer_open_orders(spark, sf_odd)
+    assert reports[0] == reports[1] == spark_rows(rows.filter(F.col("customer_id") == chosen.customer_id))
+    assert sum(m.line_count for m in mails) == rows.count()

@@ -20,6 +20,7 @@ CASES = [
     ("first_prints_by_user", jobs.first_prints_by_user, ref.FIRST_PRINTS_BY_USER_SQL, ops.PRINTS_BY_USER_COLUMNS),
     ("print_batch_sessions", jobs.print_batch_sessions, ref.PRINT_BATCH_SESSIONS_SQL, ops.SESSION_COLUMNS),
     ("invoice_print_history", jobs.invoice_print_history, ref.INVOICE_PRINT_HISTORY_SQL, ops.HISTORY_COLUMNS),
+    ("invoices_missed_by_batch", jobs.invoices_missed_by_batch, ref.INVOICES_MISSED_BY_BATCH_SQL, ops.MISSED_COLUMNS),
 ]
 
 

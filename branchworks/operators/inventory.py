@@ -74,7 +74,8 @@ def supplier_detail(item_master: DataFrame) -> DataFrame:
     return select_typed(rows, SUPPLIER_DETAIL_COLUMNS)
 
 
-def _due(as_of: dt.datetime):
+def cost_is_due(as_of: dt.datetime) -> Column:
+    """Whether a supplier row's future cost or list price has come into effect."""
     return (
         F.col("effective_date").isNotNull()
         & (F.col("effective_date") <= ntz_lit(as_of))
@@ -84,7 +85,7 @@ def _due(as_of: dt.datetime):
 
 def apply_future_costs(detail: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Supplier detail with due future values moved into the active ones and cleared."""
-    due = _due(as_of)
+    due = cost_is_due(as_of)
     out = detail.select(
         "inv_mast_uid", "supplier_id",
         F.when(due, F.coalesce("future_cost", "cost")).otherwise(F.col("cost")).alias("cost"),
@@ -99,7 +100,7 @@ def apply_future_costs(detail: DataFrame, as_of: dt.datetime) -> DataFrame:
 
 def future_cost_changes(detail: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Old value, new value and difference of every due supplier row."""
-    rows = detail.filter(_due(as_of)).select(
+    rows = detail.filter(cost_is_due(as_of)).select(
         "inv_mast_uid", "supplier_id", "effective_date",
         F.col("cost").alias("old_cost"), F.coalesce("future_cost", "cost").alias("new_cost"),
         F.col("list_price").alias("old_list_price"),

@@ -36,8 +36,10 @@ def printed_by_stream(spark: SparkSession, folder: str, state_dir: str | None =
     """Run the change stream to the end (resuming from ``state_dir`` if given) and return the table."""
     erp = ErpTables(spark, folder)
     state_dir = state_dir or fresh_output_dir(spark, "printed_by_stream")
-    stream.run_to_end(stream.start_first_print_stream(spark, table_path(folder, "invoice_changes"), state_dir))
-    return stream.streamed_attribution(spark, state_dir, ops.extension_rows(erp.invoices))
+    stream.run_to_end(stream.start_first_print_stream(
+        spark, table_path(folder, "invoice_changes"), state_dir, extensions=ops.extension_rows(erp.invoices)
+    ))
+    return stream.streamed_attribution(spark, state_dir)
 
 
 def invoices_in_print_batch(

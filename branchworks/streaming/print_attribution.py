@@ -7,23 +7,24 @@ remembered however late its next change arrives. Because ``min`` ignores a
 repeated value, a redelivered event changes nothing, and because it ignores
 order, the result does not depend on batch boundaries or late arrivals.
 
-Each micro-batch writes only the invoices whose first print changed, to a
-folder named by its batch id. A replayed batch after a failure rewrites the
-same folder with the same rows, so nothing is lost or applied twice. The
-current first prints are the per-invoice ``min`` over all written batches,
-and the attribution table is the first-write-wins upsert of those against
-the extension rows on file when the stream started.
+Each micro-batch upserts the invoices whose first print changed into a table of
+first prints and, for streams that were given the extension rows on file, into
+the attribution table. There a credit from the stream can still move to an
+earlier print that arrives late, while a user on file at the start is never
+replaced: each changed row is worked out anew from its row at the start.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from branchworks.functions.common import select_typed
 from branchworks.operators import invoices as ops
 from branchworks.sources.erp import require_append_only, schema_of, stream_source_path
+from branchworks.streaming.versioned_table import current_version, has_version, upsert, write_version
+
+FIRST_PRINT_SCHEMA = ", ".join(f"{c} {t}" for c, t in ops.FIRST_PRINT_COLUMNS)
+ATTRIBUTION_SCHEMA = ", ".join(f"{c} {t}" for c, t in ops.ATTRIBUTION_COLUMNS)
 
 
 def start_first_print_stream(
@@ -33,12 +34,18 @@ def start_first_print_stream(
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
     processing_time: str | None = None,
+    extensions: DataFrame | None = None,
 ) -> StreamingQuery:
     """Start the stream that maintains first prints under ``state_dir``.
 
-    ``state_dir`` holds the query checkpoint and the per-batch updates;
-    starting again with the same folder resumes where the last run stopped.
+    ``state_dir`` holds the query checkpoint and the tables; starting again with
+    the same folder resumes where the last run stopped. With ``extensions``, the
+    extension rows on file, the attribution table is maintained too; they are
+    read when the first stream starts and kept from then on.
     """
+    on_file = f"{state_dir}/extensions-on-file"
+    if extensions is not None and not has_version(spark, on_file):
+        write_version(extensions.select([c for c, _ in ops.ATTRIBUTION_COLUMNS]), on_file, 0)
     require_append_only(spark, changes_path, state_dir)
     reader = spark.readStream.schema(schema_of("invoice_changes"))
     if max_files_per_trigger is not None:
@@ -47,8 +54,17 @@ def start_first_print_stream(
     firsts = ops.eligible_prints(changes).groupBy("invoice_no").agg(ops.first_print_struct())
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select("invoice_no", "_first.*")
-        rows.write.mode("overwrite").parquet(f"{state_dir}/updates/batch_id={batch_id}")
+        session = batch.sparkSession
+        rows = batch.select("invoice_no", "_first.*").persist()
+        upsert(rows, f"{state_dir}/first-prints", batch_id, "invoice_no", FIRST_PRINT_SCHEMA)
+        if extensions is not None:
+            attribution = f"{state_dir}/attribution"
+            start = current_version(session, on_file, ATTRIBUTION_SCHEMA)
+            if not has_version(session, attribution):
+                write_version(start, attribution, -1)
+            changed = ops.printed_by_upsert(start.join(rows.select("invoice_no"), "invoice_no", "left_semi"), rows)
+            upsert(changed, attribution, batch_id, "invoice_no", ATTRIBUTION_SCHEMA)
+        rows.unpersist()
 
     writer = (
         firsts.writeStream.outputMode("update")
@@ -63,23 +79,15 @@ def start_first_print_stream(
 
 
 def streamed_first_prints(spark: SparkSession, state_dir: str) -> DataFrame:
-    """Current first print per invoice: the earliest over every batch written so far.
+    """The first print of each invoice, as of the last finished micro-batch."""
+    return current_version(spark, f"{state_dir}/first-prints", FIRST_PRINT_SCHEMA)
 
-    Before the first batch has written anything there are no first prints.
-    """
-    schema = ", ".join(f"{c} {t}" for c, t in ops.FIRST_PRINT_COLUMNS)
-    try:
-        updates = spark.read.schema(schema).parquet(f"{state_dir}/updates")
-        updates.limit(0).collect()
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-    best = updates.groupBy("invoice_no").agg(ops.first_print_struct())
-    return select_typed(best.select("invoice_no", "_first.*"), ops.FIRST_PRINT_COLUMNS)
-
-
-def streamed_attribution(spark: SparkSession, state_dir: str, initial_extensions: DataFrame) -> DataFrame:
-    """The attribution table: stream credits applied first-write-wins over the initial rows."""
-    return ops.printed_by_upsert(initial_extensions, streamed_first_prints(spark, state_dir))
+
+def streamed_attribution(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The attribution table as of the last finished micro-batch; before the first, the rows on file."""
+    table = f"{state_dir}/attribution"
+    path = table if has_version(spark, table) else f"{state_dir}/extensions-on-file"
+    return current_version(spark, path, ATTRIBUTION_SCHEMA)
 
 
 def run_to_end(query: StreamingQuery) -> None:

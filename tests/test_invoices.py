@@ -9,6 +9,7 @@ from branchworks.operators import invoices_sql as ref
 from branchworks.plans import invoices as jobs
 from branchworks.sources.erp import ErpTables
 from branchworks.streaming import print_attribution as stream
+from branchworks.streaming.versioned_table import current_version, upsert
 
 from .oracle import assert_matches, assert_schema, spark_rows
 
@@ -47,17 +48,29 @@ def test_stream_equals_batch_across_batches_and_a_restart(spark, sf_odd):
     # Split the feed into files in an order unrelated to event time, so later
     # files carry earlier events and redelivered copies land in other batches.
     shuffled = changes.withColumn("_part", F.abs(F.hash("event_id", F.col("event_ts").cast("string"))) % 6)
+    on_file = ops.extension_rows(erp.invoices)
     for part in range(3):
         shuffled.filter(F.col("_part") == part).drop("_part").write.parquet(os.path.join(feed, f"part{part}"))
-    stream.run_to_end(stream.start_first_print_stream(spark, os.path.join(feed, "part*"), state, max_files_per_trigger=1))
+    stream.run_to_end(stream.start_first_print_stream(spark, os.path.join(feed, "part*"), state, max_files_per_trigger=1, extensions=on_file))
+    halfway = ops.printed_by_upsert(on_file, ops.first_print_events(spark.read.parquet(os.path.join(feed, "part*"))))
+    assert spark_rows(stream.streamed_attribution(spark, state)) == spark_rows(halfway)
     for part in range(3, 6):
         shuffled.filter(F.col("_part") == part).drop("_part").write.parquet(os.path.join(feed, f"part{part}"))
-    stream.run_to_end(stream.start_first_print_stream(spark, os.path.join(feed, "part*"), state, max_files_per_trigger=2))
-    streamed = stream.streamed_attribution(spark, state, ops.extension_rows(erp.invoices))
+    stream.run_to_end(stream.start_first_print_stream(spark, os.path.join(feed, "part*"), state, max_files_per_trigger=2, extensions=on_file))
+    streamed = stream.streamed_attribution(spark, state)
     batch = ops.printed_by_upsert(ops.extension_rows(erp.invoices), ops.first_print_events(changes))
     assert spark_rows(streamed) == spark_rows(batch)
 
 
+def test_a_replayed_batch_changes_nothing(spark, tmp_path):
+    path, schema = str(tmp_path), "k string, v long"
+    first = spark.createDataFrame([("a", 1), ("b", 1)], schema)
+    second = spark.createDataFrame([("b", 2), ("c", 2)], schema)
+    for version, rows in [(0, first), (1, second), (1, second), (0, first)]:
+        upsert(rows, path, version, "k", schema)
+    assert sorted(map(tuple, current_version(spark, path, schema).collect())) == [("a", 1), ("b", 2), ("c", 2)]
+
+
 def test_sessions_split_on_gap_and_cross_day_boundaries(spark):
     # Made-up first prints: u1 prints at 23:55 and 00:03 (same session across
     # midnight), then 00:20 (new session); u2 prints once.

@@ -45,7 +45,7 @@ def _repeated_places(windows: Column) -> Column:
         return F.coalesce(F.get(windows, other)["hash"] == window["hash"], F.lit(False))
 
     places = F.filter(windows, lambda w, i: same(w, i - 1) | same(w, i + 1))
-    return F.array_sort(F.transform(places, lambda w: w["at"]))
+    return F.sort_array(F.transform(places, lambda w: w["at"]))
 
 
 def document_facts(documents: DataFrame, host: str = "source") -> DataFrame:
@@ -63,7 +63,7 @@ def document_facts(documents: DataFrame, host: str = "source") -> DataFrame:
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         (F.length("text") - F.length(F.translate("text", SYMBOLS, ""))).cast("long").alias("n_symbols"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-        F.when(F.size("words") >= 3, F.array_sort(window)).otherwise(F.array().cast("array<struct<hash:bigint,at:int>>")).alias("windows"),
+        F.when(F.size("words") >= 3, F.sort_array(window)).otherwise(F.array().cast("array<struct<hash:bigint,at:int>>")).alias("windows"),
         F.transform("lines", lambda line: F.struct(line_key(F.col("host"), line).alias("key"), F.size(spaced_words(line)).alias("words"))).alias("lines"),
         F.xxhash64("text").alias("whole"),
     )

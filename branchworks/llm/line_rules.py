@@ -1,9 +1,10 @@
 """Quality rules from line frequency across documents, in Spark expressions only.
 
 Lines are normalised and hashed with their host, and for each the distinct documents of that host are
-counted. Lines above the limits are boilerplate and are taken out; a document that has little left is
-rejected. Mirrored pages must not make their own text look like boilerplate, so a document is known by the
-smallest hash of its three-word windows, which copies and near copies share.
+counted. Lines above the limit are boilerplate and are taken out; a document that has little left is
+rejected. Mirrored pages must not make their own text look like boilerplate, so copies and near copies count
+once. They are told by a sketch, the smallest hashes of a document's three-word windows: pages that share
+only a notice, even a long one, still differ in the part of the sketch that comes from their own text.
 """
 
 from __future__ import annotations
@@ -19,9 +20,11 @@ LIMITS = {
     "min_words": 50,  # a document has at least so many words
     "max_repeated": 50,  # per cent of its words that may lie in repeated three-word windows
     "max_documents": 20,  # distinct documents of a host that may share a line
-    "min_distinct": 0.25,  # share of distinct documents among those with the line; copies have less
+    "min_shared": 0.9,  # share of their sketches that near copies have in common
     "min_left": 0.3,  # share of its words that a document keeps without boilerplate lines
 }
+SKETCH = 128  # window hashes by which documents are compared
+RUNS = 16  # runs of three neighbouring hashes of a sketch, by which possible copies are found
 
 
 def spaced_words(text: Column) -> Column:
@@ -49,7 +52,7 @@ def _repeated_places(windows: Column) -> Column:
 
 
 def document_facts(documents: DataFrame, host: str = "source") -> DataFrame:
-    """One row per document row: counts over its whole text, its lines' keys and words, and its signature."""
+    """One row per document row: counts over its whole text, its lines' keys and words, and its sketch."""
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     rows = documents.select(F.col("doc_id"), F.col(host).cast("string").alias("host"), text.alias("text"))
     rows = rows.select("*", spaced_words(F.col("text")).alias("words"), _word_lines(F.col("text")).alias("lines"))
@@ -72,18 +75,36 @@ def document_facts(documents: DataFrame, host: str = "source") -> DataFrame:
     return rows.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "lines",
         F.aggregate(covered, F.lit(0).cast("long"), lambda n, c: n + c).alias("n_repeat_words"),
-        F.coalesce(F.get("windows", F.lit(0))["hash"], F.col("whole")).alias("signature"),
+        F.when(F.size("windows") > 0, F.slice(F.array_distinct(F.col("windows")["hash"]), 1, SKETCH)).otherwise(F.array("whole")).alias("sketch"),
         F.monotonically_increasing_id().alias("row"),
     )
 
 
+def copy_groups(facts: DataFrame, limits: dict = LIMITS) -> DataFrame:
+    """``row`` and ``original`` of each row that is a copy or near copy of an earlier one.
+
+    Rows whose sketches have a run of hashes in common are possible copies. Each is compared with the first
+    row that has the run, so the work grows with the rows and not with their pairs.
+    """
+    sketch = F.col("sketch")
+    last = F.least(F.lit(RUNS), F.greatest(F.size(sketch) - 2, F.lit(1)))
+    runs = F.transform(F.sequence(F.lit(1), last), lambda i: F.xxhash64(F.slice(sketch, i, 3)))
+    runs = facts.select("row", F.explode(runs).alias("run"))
+    first = runs.groupBy("run").agg(F.min("row").alias("original"), F.count("*").alias("rows")).where("rows > 1")
+    pairs = runs.join(first, "run").where("row <> original").select("row", "original").distinct()
+    pairs = pairs.join(facts.select("row", "sketch"), "row")
+    pairs = pairs.join(facts.select(F.col("row").alias("original"), sketch.alias("other")), "original")
+    shared = F.size(F.array_intersect("sketch", "other"))
+    close = shared >= limits["min_shared"] * F.greatest(F.size("sketch"), F.size("other"))
+    return pairs.where(close).groupBy("row").agg(F.min("original").alias("original"))
+
+
 def frequent_lines(facts: DataFrame, limits: dict = LIMITS) -> DataFrame:
     """Keys of the lines that more distinct documents of one host have than the limits allow."""
     keys = F.explode(F.array_distinct(F.transform("lines", lambda line: line["key"])))
-    held = facts.select(keys.alias("key"), "signature").groupBy("key", "signature").agg(F.count("*").alias("documents"))
-    held = held.groupBy("key").agg(F.count("*").alias("distinct_documents"), F.sum("documents").alias("documents"))
-    above = F.col("distinct_documents") > limits["max_documents"]
-    return held.where(above & (F.col("distinct_documents") >= limits["min_distinct"] * F.col("documents"))).select("key")
+    known = facts.select("row", "lines").join(copy_groups(facts, limits), "row", "left")
+    held = known.select(keys.alias("key"), F.coalesce("original", "row").alias("document")).distinct()
+    return held.groupBy("key").agg(F.count("*").alias("documents")).where(F.col("documents") > limits["max_documents"]).select("key")
 
 
 def line_verdicts(documents: DataFrame, host: str = "source", limits: dict = LIMITS) -> DataFrame:
@@ -98,7 +119,7 @@ def line_verdicts(documents: DataFrame, host: str = "source", limits: dict = LIM
     removed = lines.join(frequent_lines(facts, limits), "key").groupBy("row").agg(
         F.sum("words").alias("removed"), F.collect_set("key").alias("boilerplate")
     )
-    rows = facts.drop("lines", "signature").join(removed, "row", "left")
+    rows = facts.drop("lines", "sketch").join(removed, "row", "left")
     failed = (F.col("n_words") < limits["min_words"]) | (100 * F.col("n_repeat_words") > limits["max_repeated"] * F.col("n_words"))
     left = F.col("n_words") - F.coalesce("removed", F.lit(0))
     return rows.select(

@@ -50,6 +50,28 @@ def test_depleted_documents_are_rejected(spark):
     assert found[101].kept and all(found[i].kept for i in range(60))
 
 
+def test_notices_are_found_on_depleted_and_on_copied_pages(spark):
+    rnd = random.Random(8)
+
+    def own(n):
+        return " ".join(f"{rnd.random()}x" for _ in range(n))
+
+    rows = []
+    for host in range(8):
+        notice = own(120)
+        rows += [(f"depleted{host}", f"{own(25)}\n{notice}") for _ in range(60)]
+    copied, footer = own(80), own(12)
+    rows += [("copied", f"{own(80)}\n{footer}") for _ in range(100)] + [("copied", f"{copied}\n{footer}") for _ in range(1000)]
+    edited = own(200).split()
+    for i in range(600):
+        at = rnd.randrange(200)
+        rows.append(("mirrored", " ".join([*edited[:at], f"edit{i}", *edited[at + 1 :]]) + f"\n{copied}"))
+    documents = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, source string, text string")
+    for r in line_rules.line_verdicts(documents).collect():
+        host = rows[r.doc_id][0]
+        assert (r.kept, len(r.boilerplate)) == {"copied": (True, 1), "mirrored": (True, 0)}.get(host, (False, 1)), host
+
+
 def test_license_labels(spark):
     rows = [
         (1, "Text here. cc-BY it, CC by\nAll rights reserved"), (2, "Licensed,  under the APACHE license version 2.0!"), (3, None), (4, ""),

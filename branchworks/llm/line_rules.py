@@ -33,8 +33,13 @@ def spaced_words(text: Column) -> Column:
 
 
 def line_key(host: Column, line: Column) -> Column:
-    """Hash of a host and a line in lower case; marks and spacing do not count."""
-    return F.xxhash64(F.coalesce(host, F.lit("")), F.lower(F.trim(F.regexp_replace(line, r"[\s\p{Punct}]+", " "))))
+    """Hash of a host and a line in lower case; marks and spacing do not count.
+
+    Lines without letters and digits, such as blank lines, rules and closing braces, have no key: they are
+    part of a text's layout on any page.
+    """
+    plain = F.lower(F.trim(F.regexp_replace(line, r"[\s\p{Punct}]+", " ")))
+    return F.when(plain.rlike(r"[\p{L}\p{N}]"), F.xxhash64(F.coalesce(host, F.lit("")), plain))
 
 
 def _word_lines(text: Column) -> Column:
@@ -103,7 +108,7 @@ def frequent_lines(facts: DataFrame, limits: dict = LIMITS) -> DataFrame:
     """Keys of the lines that more distinct documents of one host have than the limits allow."""
     keys = F.explode(F.array_distinct(F.transform("lines", lambda line: line["key"])))
     known = facts.select("row", "lines").join(copy_groups(facts, limits), "row", "left")
-    held = known.select(keys.alias("key"), F.coalesce("original", "row").alias("document")).distinct()
+    held = known.select(keys.alias("key"), F.coalesce("original", "row").alias("document")).where("key is not null").distinct()
     return held.groupBy("key").agg(F.count("*").alias("documents")).where(F.col("documents") > limits["max_documents"]).select("key")
 
 
@@ -131,5 +136,5 @@ def line_verdicts(documents: DataFrame, host: str = "source", limits: dict = LIM
 
 def without_lines(text: Column, host: Column, boilerplate: Column) -> Column:
     """The text without the lines whose keys are in ``boilerplate``."""
-    kept = F.filter(F.split(text, "\n"), lambda line: ~F.array_contains(boilerplate, line_key(host, line)))
+    kept = F.filter(F.split(text, "\n"), lambda line: ~F.coalesce(F.array_contains(boilerplate, line_key(host, line)), F.lit(False)))
     return F.when(F.size(boilerplate) > 0, F.array_join(kept, "\n")).otherwise(text)

@@ -8,6 +8,7 @@ from collections import Counter
 from urllib.parse import quote
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from branchworks.llm import chat_format, decontamination, line_rules, quality_model, secret_scan
 from branchworks.llm.license_scan import license_labels
@@ -72,6 +73,16 @@ def test_notices_are_found_on_depleted_and_on_copied_pages(spark):
         assert (r.kept, len(r.boilerplate)) == {"copied": (True, 1), "mirrored": (True, 0)}.get(host, (False, 1)), host
 
 
+def test_layout_lines_stay(spark):
+    rnd = random.Random(5)
+    texts = ["\n".join(["Home | About", "if (x) {", *(f"{rnd.random()}x" * 2 + " y" for _ in range(60)), "}", "", "---", "———", "end"]) for _ in range(30)]
+    documents = spark.createDataFrame([(i, t, "a") for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    rows = documents.join(line_rules.line_verdicts(documents).select("doc_id", "boilerplate"), "doc_id")
+    left = line_rules.without_lines(F.col("text"), F.col("source"), F.col("boilerplate"))
+    for r in rows.select("doc_id", left.alias("left")).collect():
+        assert r.left.split("\n") == [*texts[r.doc_id].split("\n")[2:-1]]
+
+
 def test_license_labels(spark):
     rows = [
         (1, "Text here. cc-BY it, CC by\nAll rights reserved"), (2, "Licensed,  under the APACHE license version 2.0!"), (3, None), (4, ""),

@@ -145,6 +145,11 @@ def test_secrets_in_layers():
     assert secret_scan.scan_text("aGVsbG8gd29ybGQgYWdhaW4gYW5k %41%42 \\u0041 plain")[1] == []
 
 
+def test_unicode_escapes_before_hex_digits():
+    for text in (r"token\u003dab12cd34", r"\u0073ecret=ab12cd34", r"token\u{3d}ab12cd34", r"token\u{00003d}ab12cd34"):  # made up
+        assert [(a, b) for a, _, b in secret_scan.scan_text(text)[1]] == [(0, len(text))]
+
+
 def test_secret_report(spark):
     key = "AKIA" + "Z9" * 9  # made up
     text = f'{SECRET} "API_KEY": "abc" {key} {"0af" * 8} token=ab'

@@ -1,9 +1,9 @@
 """Secret scans that also look inside encoded text.
 
-A worklist starts with the text itself. Each layer is searched for secrets, then unwrapped: URL and
-Unicode escapes are replaced, base64 runs are decoded and decompressed. What comes out joins the list
-unless it was seen before, until nothing new appears. Each layer carries the place in the original text of
-each of its characters, so every finding is reported there.
+URL and Unicode escapes are replaced until none are left, and each text on the way is searched. It carries the
+place in the original text of each of its characters, so every finding is reported there. Base64 runs are
+decoded and decompressed, and what they hold is searched to any depth. That depends on the run alone: it is
+done once for equal runs and reported wherever one stands.
 """
 
 from __future__ import annotations
@@ -83,37 +83,57 @@ def _unescape(escape: str) -> str:
     return chr(code) if code < 0x110000 and not 0xD800 <= code < 0xE000 else escape
 
 
-def _layers(text: str) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
-    """Each text found one layer below, with the start and end here of each of its characters."""
-    if "%" in text or "\\" in text:
-        parts, starts, ends, at = [], [], [], 0
-        for m in ESCAPES.finditer(text):
-            new = _unescape(m[0])
-            plain = np.arange(at, m.start())
-            parts += [text[at : m.start()], new]
-            starts += [plain, np.full(len(new), m.start())]
-            ends += [plain + 1, np.full(len(new), m.end())]
-            at = m.end()
-        if parts:
-            plain = np.arange(at, len(text))
-            yield "".join([*parts, text[at:]]), np.concatenate([*starts, plain]), np.concatenate([*ends, plain + 1])
+def _unescaped(text: str) -> tuple[str, np.ndarray, np.ndarray] | None:
+    """The text with its escapes replaced, and the start and end here of each of its characters; None if it stays as it is."""
+    if "%" not in text and "\\" not in text:
+        return None
+    parts, starts, ends, at = [], [], [], 0
+    for m in ESCAPES.finditer(text):
+        new = _unescape(m[0])
+        plain = np.arange(at, m.start())
+        parts += [text[at : m.start()], new]
+        starts += [plain, np.full(len(new), m.start())]
+        ends += [plain + 1, np.full(len(new), m.end())]
+        at = m.end()
+    new = "".join([*parts, text[at:]])
+    if new == text:
+        return None
+    plain = np.arange(at, len(text))
+    return new, np.concatenate([*starts, plain]), np.concatenate([*ends, plain + 1])
+
+
+def _runs(text: str) -> Iterator[tuple[int, int, str]]:
+    """(start, end, content) of each base64 run that stands for text."""
     for m in BASE64.finditer(text):
-        if new := _from_base64(m[0]):
-            yield new, np.full(len(new), m.start()), np.full(len(new), m.end())
+        if content := _from_base64(m[0]):
+            yield m.start(), m.end(), content
+
+
+def _kinds_inside(content: str) -> set[int]:
+    """The kinds of all secrets in the content of a base64 run and in everything encoded in it."""
+    kinds, seen, work = set(), {content}, [content]
+    while work:
+        text = work.pop()
+        kinds.update(kind for _, kind, _ in find_secrets(text))
+        plain = _unescaped(text)
+        below = {inner for _, _, inner in _runs(text)} | ({plain[0]} if plain else set())
+        work += below - seen
+        seen |= below
+    return kinds
 
 
 def scan_text(text: str) -> tuple[list[tuple[int, int, int]], list[tuple[int, int, int]]]:
     """Secrets visible in ``text``, and those together with what its hidden layers hold."""
     visible = find_secrets(text)
-    found, seen = set(visible), {text}
-    work = list(_layers(text))
-    while work:
-        layer, starts, ends = work.pop()
-        if layer in seen:
-            continue
-        seen.add(layer)
+    found, runs = set(visible), {(a, content): b for a, b, content in _runs(text)}
+    layer, starts, ends = text, None, None
+    while plain := _unescaped(layer):
+        layer, a, b = plain
+        starts, ends = (a, b) if starts is None else (starts[a], ends[b - 1])
         found.update((int(starts[a]), kind, int(ends[b - 1])) for a, kind, b in find_secrets(layer))
-        work += [(below, starts[a], ends[b - 1]) for below, a, b in _layers(layer)]
+        runs.update({(int(starts[a]), content): int(ends[b - 1]) for a, b, content in _runs(layer)})
+    kinds = {content: _kinds_inside(content) for content in {content for _, content in runs}}
+    found.update((start, kind, end) for (start, content), end in runs.items() for kind in kinds[content])
     return visible, sorted(found)
 
 

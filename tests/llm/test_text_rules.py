@@ -150,6 +150,14 @@ def test_unicode_escapes_before_hex_digits():
         assert [(a, b) for a, _, b in secret_scan.scan_text(text)[1]] == [(0, len(text))]
 
 
+def test_equal_hidden_secrets_are_each_found():
+    inner = base64.b64encode(SECRET.encode()).decode()
+    text = f"one {inner} two {inner} three {quote(SECRET, safe='')} four {quote(SECRET, safe='')}"
+    found = secret_scan.scan_text(text)[1]
+    assert len(found) == 4 and [text[a:b] for a, _, b in found[:2]] == [inner, inner]
+    assert "hunter" not in secret_scan.redact(text, [(a, b) for a, _, b in found])
+
+
 def test_secret_report(spark):
     key = "AKIA" + "Z9" * 9  # made up
     text = f'{SECRET} "API_KEY": "abc" {key} {"0af" * 8} token=ab'

@@ -2,14 +2,13 @@
 
 URL and Unicode escapes are replaced until none are left, and each text on the way is searched. It carries the
 place in the original text of each of its characters, so every finding is reported there. Base64 runs are
-decoded and decompressed, and what they hold is searched to any depth. That depends on the run alone: it is
+decoded, over line breaks too, and decompressed, and what they hold is searched to any depth, text or not. That depends on the run alone: it is
 done once for equal runs and reported wherever one stands.
 """
 
 from __future__ import annotations
 
 import base64
-import binascii
 import bz2
 import re
 import zlib
@@ -33,8 +32,21 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 
 ESCAPES = re.compile(r"(?:%[0-9A-Fa-f]{2})+|\\u(?:[0-9A-Fa-f]{4}|\{[0-9A-Fa-f]{1,6}\})|\\x[0-9A-Fa-f]{2}")
 BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2}")
+NEXT_LINE = re.compile(r"\r?\n[ \t]*([A-Za-z0-9+/_-]+={0,2})")
 URL_SAFE = str.maketrans("-_", "+/")
-MOST_UNPACKED = 64_000_000  # bytes a compressed run may unpack to; larger ones are not text with secrets
+# ASCII characters in two or four bytes each, as in UTF-16 and UTF-32.
+WIDE = [re.compile(p, re.DOTALL) for p in (rb"(?:[^\0]\0){8,}", rb"(?:\0[^\0]){8,}", rb"(?:[^\0]\0{3}){8,}", rb"(?:\0{3}[^\0]){8,}")]
+
+UNPACKERS = {
+    b"\x1f\x8b": lambda: zlib.decompressobj(47),
+    b"\x78": lambda: zlib.decompressobj(47),
+    b"BZh": bz2.BZ2Decompressor,
+    b"\x28\xb5\x2f\xfd": lambda: zstandard.ZstdDecompressor().decompressobj(),
+}
+STEP = 1024  # compressed bytes unpacked at once: they may become a million times as many
+PART = 4_000_000  # unpacked bytes searched at once, or more if no secret or base64 run may be cut before
+INSIDE = b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=.:%\\{}\"'- \t\r\n\0"
+BREAKS = bytes(b if b in INSIDE else 1 for b in range(256))  # 1 for all that no secret, escape or run has inside
 
 SPANS = "array<struct<kind: string, start: bigint, end: bigint>>"
 
@@ -51,29 +63,53 @@ def find_secrets(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
-def _unpacked(data: bytes) -> bytes:
-    """The content of gzip, zlib, bzip2 or zstandard data; other data as it is."""
+def _unpacked(data: bytes) -> Iterator[bytes]:
+    """The content of gzip, zlib, bzip2 or zstandard data, piece by piece, as far as it can be read."""
     try:
-        if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78":
-            return zlib.decompressobj(47).decompress(data, MOST_UNPACKED)
-        if data[:3] == b"BZh":
-            return bz2.BZ2Decompressor().decompress(data, MOST_UNPACKED)
-        if data[:4] == b"\x28\xb5\x2f\xfd":
-            return zstandard.ZstdDecompressor().decompress(data, max_output_size=MOST_UNPACKED)
-    except (zlib.error, OSError, zstandard.ZstdError):
+        while new := next((new for start, new in UNPACKERS.items() if data.startswith(start)), None):
+            unpacker, at = new(), 0
+            while at < len(data) and not unpacker.eof:
+                yield unpacker.decompress(data[at : at + STEP])
+                at += STEP
+            data = unpacker.unused_data + data[at:] if unpacker.eof else b""
+    except (zlib.error, OSError, EOFError, zstandard.ZstdError):
         pass
-    return data
 
 
-def _from_base64(run: str) -> str | None:
-    """The text a base64 run stands for, or None if it is no text."""
+def _parts(data: bytes) -> Iterator[bytes]:
+    """The data, then its unpacked content in parts that end where nothing to find is cut."""
+    yield data
+    held, size = [], 0
+    for piece in _unpacked(data):
+        held.append(piece)
+        size += len(piece)
+        if size >= PART and (cut := piece.translate(BREAKS).rfind(b"\1") + 1):
+            yield b"".join([*held[:-1], piece[:cut]])
+            held, size = [piece[cut:]], len(piece) - cut
+    if size:
+        yield b"".join(held)
+
+
+def _texts(data: bytes) -> Iterator[str]:
+    """All that can be read in the data. Secrets are ASCII, so one character a byte will do for the rest."""
+    for part in _parts(data):
+        yield part.decode("latin-1")
+        if b"\0" in part:
+            yield from (run.replace(b"\0", b"").decode("latin-1") for wide in WIDE for run in wide.findall(part))
+
+
+def _from_base64(run: str) -> bytes:
+    """What a base64 run stands for; a last character that is too few for a byte is left out."""
     run = run.rstrip("=").translate(URL_SAFE)
+    run = run[: len(run) - (len(run) % 4 == 1)]
+    return base64.b64decode(run + "=" * (-len(run) % 4))
+
+
+def _is_text(data: bytes) -> bool:
     try:
-        data = base64.b64decode(run + "=" * (-len(run) % 4))
-        text = _unpacked(data).decode()
-    except (binascii.Error, UnicodeDecodeError):
-        return None
-    return text if text and all(c.isprintable() or c.isspace() for c in text) else None
+        return bool(data.decode())
+    except UnicodeDecodeError:
+        return False
 
 
 def _unescape(escape: str) -> str:
@@ -102,23 +138,40 @@ def _unescaped(text: str) -> tuple[str, np.ndarray, np.ndarray] | None:
     return new, np.concatenate([*starts, plain]), np.concatenate([*ends, plain + 1])
 
 
-def _runs(text: str) -> Iterator[tuple[int, int, str]]:
-    """(start, end, content) of each base64 run that stands for text."""
+def _runs(text: str) -> Iterator[tuple[int, int, bytes]]:
+    """(start, end, content) of each base64 run: of each line by itself, and of lines of one width together."""
+    joined = 0
     for m in BASE64.finditer(text):
-        if content := _from_base64(m[0]):
-            yield m.start(), m.end(), content
-
-
-def _kinds_inside(content: str) -> set[int]:
+        yield m.start(), m.end(), _from_base64(m[0])
+        lines, end, width = [m[0]], m.end(), len(m[0])
+        if m.start() < joined or width % 4:
+            continue
+        while len(lines[-1]) == width and lines[-1][-1] != "=" and (line := NEXT_LINE.match(text, end)) and len(line[1]) <= width:
+            # A word below encoded text is no part of it: with it, the content would be no text any more. Below
+            # other content a word can't be told from a last line, and counts as one.
+            if len(line[1]) < width and _is_text(_from_base64("".join(lines))) and not _is_text(_from_base64("".join([*lines, line[1]]))):
+                break
+            lines.append(line[1])
+            end = line.end()
+        if len(lines) > 1:
+            joined = end
+            yield m.start(), end, _from_base64("".join(lines))
+
+
+def _kinds_inside(content: bytes) -> set[int]:
     """The kinds of all secrets in the content of a base64 run and in everything encoded in it."""
     kinds, seen, work = set(), {content}, [content]
     while work:
-        text = work.pop()
-        kinds.update(kind for _, kind, _ in find_secrets(text))
-        plain = _unescaped(text)
-        below = {inner for _, _, inner in _runs(text)} | ({plain[0]} if plain else set())
-        work += below - seen
-        seen |= below
+        for text in _texts(work.pop()):
+            while text:
+                kinds.update(kind for _, kind, _ in find_secrets(text))
+                if len(kinds) == len(KINDS):
+                    return kinds
+                below = {inner for _, _, inner in _runs(text)} - seen
+                work += below
+                seen |= below
+                plain = _unescaped(text)
+                text = plain[0] if plain else ""
     return kinds
 
 

@@ -1,13 +1,17 @@
 """Quality, license, benchmark, secret and chat operators on small rows made up for the tests."""
 
 import base64
+import bz2
 import gzip
 import hashlib
+import io
 import random
+import tarfile
 from collections import Counter
 from urllib.parse import quote
 
 import numpy as np
+import zstandard
 from pyspark.sql import functions as F
 
 from branchworks.llm import chat_format, decontamination, line_rules, quality_model, secret_scan
@@ -158,6 +162,35 @@ def test_equal_hidden_secrets_are_each_found():
     assert "hunter" not in secret_scan.redact(text, [(a, b) for a, _, b in found])
 
 
+def test_secrets_in_any_encoded_content(monkeypatch):
+    rnd = random.Random(7)
+    noise = "".join(f"{rnd.random()}, " for _ in range(3000)).encode()
+    archive = io.BytesIO()
+    with tarfile.open(fileobj=archive, mode="w:gz") as tar:
+        tar.addfile(tarfile.TarInfo("a.env"), io.BytesIO())
+        info = tarfile.TarInfo("b.env")
+        info.size = len(noise) + len(SECRET)
+        tar.addfile(info, io.BytesIO(noise + SECRET.encode()))
+    wide = [f"é {SECRET} ж".encode(code) for code in ("utf-16", "utf-16-be", "utf-32")]
+    contents = [archive.getvalue(), *wide, b"\xef\xbb\xbf" + SECRET.encode(), b"\xff\0" + SECRET.encode() + b"\xe2\x80\x8d"]
+    contents += [pack(noise) + pack(noise + SECRET.encode()) for pack in (gzip.compress, bz2.compress, zstandard.compress)]
+    contents += [b"x" * 50 + b" " + SECRET.encode() + b" more text" * 9]
+    for part in (secret_scan.PART, 500):
+        monkeypatch.setattr(secret_scan, "PART", part)
+        for content in contents:
+            for hidden in (base64.b64encode(content).decode(), base64.encodebytes(content).decode().strip(), base64.encodebytes(content).decode().strip().replace("\n", "\r\n  ")):
+                text = f"see {hidden}\n\nThanks"
+                found = secret_scan.scan_text(text)[1]
+                assert {kind for _, kind, _ in found} == {0}
+                assert (min(a for a, _, _ in found), max(b for _, _, b in found)) == (4, 4 + len(hidden))
+    plain = base64.b64encode(f"{SECRET} ;".encode()).decode()
+    assert plain[-1] != "=" and secret_scan.scan_text(f"{plain}\nThanks")[1] == [(0, 0, len(plain))]
+    # Unpacked content beyond any fixed size is searched too.
+    monkeypatch.undo()
+    large = base64.b64encode(zstandard.compress(b"a, " * 25_000_000 + SECRET.encode())).decode()
+    assert secret_scan.scan_text(large)[1] == [(0, 0, len(large))]
+
+
 def test_secret_report(spark):
     key = "AKIA" + "Z9" * 9  # made up
     text = f'{SECRET} "API_KEY": "abc" {key} {"0af" * 8} token=ab'

@@ -21,35 +21,39 @@ def _with_text(documents: DataFrame, text: Column) -> DataFrame:
     return documents.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in documents.columns else documents
 
 
-def quality_rules(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that the quality rules reject, and boilerplate lines from the others.
+def _numbered(spark: SparkSession, documents: DataFrame) -> DataFrame:
+    """``row``, a stored number, and ``document``, all columns: ids may be missing or stand on several rows."""
+    rows = documents.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("document"))
+    return write_and_reload(spark, rows, "numbered-documents")
+
 
-    Rows that share an id share its verdict and stay if one of them would; rows without an id are one such group.
-    """
-    verdicts = line_rules.line_verdicts(documents).groupBy("doc_id").agg(
-        F.max("kept").alias("kept"), F.array_distinct(F.flatten(F.collect_set("boilerplate"))).alias("boilerplate")
-    )
-    rows = documents.join(verdicts, documents["doc_id"].eqNullSafe(verdicts["doc_id"])).where(verdicts["kept"])
-    text = line_rules.without_lines(documents["text"], documents["source"], verdicts["boilerplate"])
-    columns = [text.alias("text") if c == "text" else documents[c] for c in documents.columns]
-    return _with_text(rows.select(*columns), F.col("text"))
+def quality_rules(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
+    """Drop documents that the quality rules reject, and boilerplate lines from the others."""
+    rows = _numbered(spark, documents)
+    verdicts = line_rules.line_verdicts(rows.select(F.col("row").alias("doc_id"), "document.text", "document.source"))
+    kept = rows.join(verdicts.where("kept").select(F.col("doc_id").alias("row"), "boilerplate"), "row")
+    text = line_rules.without_lines(F.col("document.text"), F.col("document.source"), F.col("boilerplate"))
+    columns = [text.alias("text") if c == "text" else F.col("document")[c].alias(c) for c in documents.columns]
+    return _with_text(kept.select(*columns), F.col("text"))
 
 
 def near_duplicates_out(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of near copies: the one with the smallest id.
-
-    Repeated rows count once. Documents without an id stay.
-    """
-    groups = near_duplicates.near_duplicate_groups(documents)
-    copies = groups.where("doc_id <> component_id").select("doc_id")
-    return documents.join(copies, "doc_id", "left_anti").select(documents.columns).dropDuplicates(["doc_id", "text"])
+    """Keep one document of each group of near copies: the one with the smallest id, or any if none has an id."""
+    rows = _numbered(spark, documents)
+    groups = near_duplicates.near_duplicate_groups(rows.select(F.col("row").alias("doc_id"), "document.text"))
+    groups = groups.select(F.col("doc_id").alias("row"), "component_id")
+    doc_id = F.col("document.doc_id")
+    place = F.struct(doc_id.isNull().alias("no_id"), doc_id.alias("doc_id"), "row")
+    first = rows.select("row", place.alias("place")).join(groups, "row").groupBy("component_id").agg(F.min("place").alias("first"))
+    return rows.join(first.select("first.row"), "row", "left_semi").select("document.*")
 
 
 def benchmarks_out(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that hold passages of benchmark items. Documents without an id stay."""
-    report = decontamination.contamination_report(documents, read(spark, folder, "benchmark"))
-    found = report.where("contaminated").select("doc_id")
-    return documents.join(found, "doc_id", "left_anti").select(documents.columns)
+    """Drop documents that hold passages of benchmark items."""
+    # The whole row stands in for the id, so each verdict comes with its own document.
+    rows = documents.select(F.struct("*").alias("doc_id"), "text")
+    report = decontamination.contamination_report(rows, read(spark, folder, "benchmark"))
+    return report.where("not contaminated").select("doc_id.*")
 
 
 def secrets_out(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:

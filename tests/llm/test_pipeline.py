@@ -27,5 +27,18 @@ def test_stages_take_effect(spark, tmp_path):
     assert {r.doc_id for r in pieces.collect()} == ids
 
 
+def test_rows_without_an_own_id(spark, tmp_path):
+    rnd = random.Random(3)
+    item, *plain = (" ".join(f"{rnd.random()}x" for _ in range(n)) for n in (30, 300, 100, 100, 100, 100))
+    near = plain[0].replace(plain[0].split()[150], "changed")
+    rows = [(None, plain[0]), (None, near), (None, f"{plain[1]} {item}"), (7, f"{plain[2]} {item}"), (7, plain[3]), (7, "too short"), (None, plain[4])]
+    documents = spark.createDataFrame([(*r, "a") for r in rows], "doc_id long, text string, source string")
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    for _, stage in corpus_pipeline.STAGES[:3]:
+        documents = stage(spark, documents, str(tmp_path)).checkpoint()
+    found = [(r.doc_id, r.text) for r in documents.collect()]
+    assert len(found) == 3 and set(found) - {rows[0], rows[1]} == {rows[4], rows[6]}
+
+
 def test_whole_run(spark, tables_dir):
     assert corpus_pipeline.run(spark, tables_dir).count() > 0

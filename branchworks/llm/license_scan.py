@@ -1,7 +1,7 @@
 """License scans in Spark expressions only: phrases by position, templates by exact set-similarity join.
 
-A text block (a line) matches a template if it contains at least ``threshold`` of the template's distinct
-words. Words are ordered from the rarest in the corpus to the most frequent. To reach the threshold, a block
+A text block matches a template if it contains at least ``threshold`` of the template's distinct words. Blocks
+are the lines and, as notices are often wrapped, overlapping runs of words across line breaks. Words are ordered from the rarest in the corpus to the most frequent. To reach the threshold, a block
 must share one of the template's first few words in that order (prefix filter), have enough words at all
 (length filter), and have enough words left after the shared one (positional filter). Only blocks that pass
 are compared word by word, so every match is found and few other blocks are looked at.
@@ -39,6 +39,12 @@ def _blocks(text: Column) -> Column:
     return F.transform(lines, lambda line: F.array_remove(F.split(line, SEPARATORS), ""))
 
 
+def _across_lines(words: Column, longest: int) -> Column:
+    """Runs of words, so that any ``2 * longest`` words in a row lie in one of them."""
+    starts = F.sequence(F.lit(1), F.greatest(F.size(words), F.lit(1)), F.lit(longest))
+    return F.transform(starts, lambda start: F.slice(words, start, 3 * longest))
+
+
 def _words(text: str) -> list[str]:
     return list(dict.fromkeys(w for w in re.split(SEPARATORS, text.lower()) if w))
 
@@ -95,8 +101,12 @@ def license_labels(
     index = _prefix_table(documents, order, templates, threshold)
     prefixes = _literals(sorted({r["word"] for r in index.select("word").collect()}))
 
+    longest = max((len(re.split(SEPARATORS, t)) for t in templates.values()), default=1)
     rows = texts.select("doc_id", _blocks(F.col("text")).alias("blocks"))
     rows = rows.select("doc_id", F.flatten("blocks").alias("words"), F.filter("blocks", lambda b: F.arrays_overlap(b, prefixes)).alias("blocks"))
+    # A run has a prefix word only if one of the lines has.
+    runs = F.filter(_across_lines(F.col("words"), longest), lambda b: F.arrays_overlap(b, prefixes))
+    rows = rows.withColumn("blocks", F.when(F.size("blocks") > 0, F.concat("blocks", runs)).otherwise(F.col("blocks")))
     rows = rows.select("doc_id", F.size("words").cast("long").alias("n_words"), "blocks", *(_places(F.col("words"), p).alias(f"phrase{i}") for i, p in enumerate(phrases)))
     rows = cut_lineage(rows.withColumn("row", F.monotonically_increasing_id()))
 

@@ -7,6 +7,7 @@ import hashlib
 import io
 import random
 import tarfile
+import textwrap
 from collections import Counter
 from urllib.parse import quote
 
@@ -15,7 +16,7 @@ import zstandard
 from pyspark.sql import functions as F
 
 from branchworks.llm import chat_format, decontamination, line_rules, quality_model, secret_scan
-from branchworks.llm.license_scan import license_labels
+from branchworks.llm.license_scan import TEMPLATES, license_labels
 
 SECRET = "password=hunter2secret"  # made up
 
@@ -103,6 +104,16 @@ def test_license_labels(spark):
     assert all(0 <= r[7] <= 1 for r in found)
 
 
+def test_wrapped_license_notices(spark):
+    rows = []
+    for label, notice in TEMPLATES.items():
+        for width in (20, 40, 70):
+            lines = textwrap.wrap(f"Copyright the authors. {notice} and so on, as the file next to this one says.", width)
+            rows.append((len(rows), label, "int main;\n" * 50 + "\n".join(f" * {line}" for line in lines) + "\nint x;" * 50))
+    found = license_labels(spark.createDataFrame(rows, "doc_id long, label string, text string")).collect()
+    assert all(rows[r.doc_id][1] in r.labels.split(",") for r in found)
+
+
 def _spans_by_definition(words, items, window=13):
     hit, names = set(), set()
     for item, own in items:

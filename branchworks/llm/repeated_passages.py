@@ -25,6 +25,7 @@ from branchworks.session import cut_lineage
 GRAM = 5  # words of an anchor
 BASE = np.uint64(0x9E3779B97F4A7C15)  # odd multiplier of the rolling hash
 NO_ID = -(2**63)  # stands for a null document id
+DOCUMENT = ["doc_id", "version"]  # what tells documents apart: texts under one id are versions
 
 
 def _joined(left: np.ndarray, n_left: int, right: np.ndarray, n_right: int) -> np.ndarray:
@@ -72,11 +73,11 @@ def _stretches(documents: DataFrame, window: int) -> DataFrame:
             yield pd.DataFrame({
                 "anchor": np.concatenate([a for a, _, _, _ in found]).view(np.int64),
                 "stretch": np.concatenate(ends).view(np.int64),
-                "doc_id": np.repeat(rows["doc_id"].to_numpy(), [len(e) for e in ends]),
+                **{c: np.repeat(rows[c].to_numpy(), [len(e) for e in ends]) for c in DOCUMENT},
                 "start": np.concatenate([s for _, s, _, _ in found]), "n": np.concatenate([n for _, _, n, _ in found]),
             })
 
-    return documents.mapInPandas(read, "anchor long, stretch long, doc_id long, start int, n int")
+    return documents.mapInPandas(read, "anchor long, stretch long, doc_id long, version long, start int, n int")
 
 
 def _windows(documents: DataFrame, window: int) -> DataFrame:
@@ -90,21 +91,21 @@ def _windows(documents: DataFrame, window: int) -> DataFrame:
                 at = np.concatenate([np.arange(p["start"], p["start"] + p["n"]) for p in places])
                 starts.append(at[at < len(own)])
                 hashes.append(own[starts[-1]])
-            ids = np.repeat(rows["doc_id"].to_numpy(), [len(s) for s in starts])
-            yield pd.DataFrame({"window": np.concatenate(hashes).view(np.int64), "doc_id": ids, "start": np.concatenate(starts)})
+            ids = {c: np.repeat(rows[c].to_numpy(), [len(s) for s in starts]) for c in DOCUMENT}
+            yield pd.DataFrame({"window": np.concatenate(hashes).view(np.int64), **ids, "start": np.concatenate(starts)})
 
-    return documents.mapInPandas(read, "window long, doc_id long, start int")
+    return documents.mapInPandas(read, "window long, doc_id long, version long, start int")
 
 
 def _packed(documents: DataFrame) -> DataFrame:
-    """``doc_id`` and ``packed``, the compressed text: half the size when whole texts must be shuffled."""
+    """``doc_id``, ``version`` and ``packed``, the compressed text: half the size when whole texts must be shuffled."""
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         writer = zstandard.ZstdCompressor(level=1)
         for rows in batches:
-            yield pd.DataFrame({"doc_id": rows["doc_id"], "packed": [writer.compress(text or b"") for text in rows["text"]]})
+            yield pd.DataFrame({**{c: rows[c] for c in DOCUMENT}, "packed": [writer.compress(text or b"") for text in rows["text"]]})
 
-    return documents.mapInPandas(pack, "doc_id long, packed binary")
+    return documents.mapInPandas(pack, "doc_id long, version long, packed binary")
 
 
 def _unpacked(packed: bytes) -> bytes:
@@ -112,28 +113,36 @@ def _unpacked(packed: bytes) -> bytes:
 
 
 def repeated_spans(documents: DataFrame, window: int = 20) -> DataFrame:
-    """``doc_id`` and ``spans``: stretches of windows (``start``, ``n``) that also stand earlier.
+    """``doc_id``, ``version`` and ``spans``: stretches of windows (``start``, ``n``) that also stand earlier.
 
-    ``documents`` has columns ``doc_id`` (not null) and ``text`` (bytes); documents without repeats are left out.
+    ``documents`` has columns ``doc_id``, ``version`` (not null) and ``text`` (bytes); documents without repeats are left out.
     Every step is a partial aggregate or a join, so a passage that very many documents share is split.
     """
-    place = F.struct("doc_id", "start")
+    place = F.struct(*DOCUMENT, "start")
     every = _stretches(documents, window)
     twice = every.groupBy("anchor").agg(F.count("*").alias("times")).where("times > 1").select("anchor")
     again = write_and_reload(documents.sparkSession, every.join(twice, "anchor"), "repeated-stretches")
 
-    first = again.groupBy("anchor", "stretch").agg(F.min(F.struct("doc_id", "start", "n")).alias("first"))
+    first = again.groupBy("anchor", "stretch").agg(F.min(F.struct(*DOCUMENT, "start", "n")).alias("first"))
     first = cut_lineage(first)
-    copies = again.join(first, ["anchor", "stretch"]).where((F.col("doc_id") != F.col("first.doc_id")) | (F.col("start") != F.col("first.start")))
+    copies = again.join(first, ["anchor", "stretch"]).where(place != F.struct(*(F.col(f"first.{c}") for c in [*DOCUMENT, "start"])))
 
     mixed = first.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1")
-    places = first.join(mixed, "anchor").select("first.*").groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("places"))
-    each = write_and_reload(documents.sparkSession, _windows(_packed(documents).join(places, "doc_id"), window), "compared-windows")
+    places = first.join(mixed, "anchor").select("first.*").groupBy(*DOCUMENT).agg(F.collect_list(F.struct("start", "n")).alias("places"))
+    each = write_and_reload(documents.sparkSession, _windows(_packed(documents).join(places, DOCUMENT), window), "compared-windows")
     earliest = each.groupBy("window").agg(F.min(place).alias("first"), F.count("*").alias("times")).where("times > 1")
     late = each.join(earliest, "window").where(place != F.col("first"))
 
-    spans = copies.select("doc_id", "start", "n").unionByName(late.select("doc_id", "start", F.lit(1).alias("n")))
-    return spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("spans"))
+    spans = copies.select(*DOCUMENT, "start", "n").unionByName(late.select(*DOCUMENT, "start", F.lit(1).alias("n")))
+    return spans.groupBy(*DOCUMENT).agg(F.collect_list(F.struct("start", "n")).alias("spans"))
+
+
+def _versions(documents: DataFrame) -> DataFrame:
+    """``doc_id``, ``version`` and ``text`` as bytes: the version is the text's hash, or a stored row number without an id."""
+    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
+    known = texts.where("doc_id is not null").select("doc_id", F.xxhash64("text").alias("version"), "text")
+    others = texts.where("doc_id is null").select(F.lit(NO_ID).alias("doc_id"), F.monotonically_increasing_id().alias("version"), "text")
+    return known.unionByName(write_and_reload(documents.sparkSession, others, "texts-without-id"))
 
 
 def remove_repeated_passages(documents: DataFrame, window: int = 20) -> DataFrame:
@@ -141,14 +150,12 @@ def remove_repeated_passages(documents: DataFrame, window: int = 20) -> DataFram
 
     A word goes if it lies in ``window`` consecutive words that also start earlier: in a document with a
     smaller id, or before in the same one. ``kept_text`` has the other words, joined by one space. Windows are
-    judged on the texts as given. Null texts have no words; documents with a null id come first, as one
-    document; rows that repeat an id are copies of that document and keep and lose the same words. Other
-    columns are ignored.
+    judged on the texts as given. Null texts have no words; rows with a null id come first, each as a
+    document of its own; rows that repeat an id and its text are one document and keep and lose the same words,
+    while different texts under one id are different documents. Other columns are ignored.
     """
-    texts = documents.select(
-        F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"), F.col("text").cast("binary").alias("text")
-    )
-    rows = _packed(texts).join(repeated_spans(texts, window), "doc_id", "left")
+    texts = _versions(documents)
+    rows = _packed(texts).join(repeated_spans(texts, window), DOCUMENT, "left")
 
     def remove(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -116,6 +116,15 @@ def test_repeats_are_maximal(spark):
     assert sorted((r.doc_id or 0, [tuple(s) for s in r.repeats]) for r in found) == [(0, []), (1, [(1, 51)]), (1, [(1, 51)]), (2, [])]
 
 
+def test_rows_lose_only_their_own_repeats(spark):
+    passage, *own = (" ".join(f"{name}{i}" for i in range(40)) for name in "pabcd")
+    rows = [(None, f"{passage} {own[0]}"), (None, f"{passage} {own[1]}"), (None, own[2]), (5, f"{passage} {own[3]}"), (5, " ".join(f"e{i}" for i in range(90)))]
+    found = remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    kept = sorted(r.kept_text for r in found)
+    assert sum(passage in text for text in kept) == 1
+    assert sorted(text.removeprefix(f"{passage} ") for text in kept) == sorted([*own, rows[4][1]])
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert near_duplicate_groups(none).count() == 0

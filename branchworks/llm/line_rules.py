@@ -39,7 +39,7 @@ def line_key(host: Column, line: Column) -> Column:
     part of a text's layout on any page.
     """
     plain = F.lower(F.trim(F.regexp_replace(line, r"[\s\p{Punct}]+", " ")))
-    return F.when(plain.rlike(r"[\p{L}\p{N}]"), F.xxhash64(F.coalesce(host, F.lit("")), plain))
+    return F.when(line.rlike(r"[\p{L}\p{N}]"), F.xxhash64(F.coalesce(host, F.lit("")), plain))
 
 
 def _word_lines(text: Column) -> Column:

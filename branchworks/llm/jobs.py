@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from branchworks.llm import (
     decontamination,
+    filter_audit,
     license_scan,
     line_rules,
     near_duplicates,
@@ -14,6 +15,8 @@ from branchworks.llm import (
     quality_model,
     repeated_passages,
     secret_scan,
+    source_mixing,
+    token_alignment,
     token_store,
 )
 from branchworks.llm.encoding import tokenizer_path
@@ -71,3 +74,19 @@ def secrets(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_text(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document repeats passages that stand earlier."""
     return repeated_passages.repeated_passage_report(read(spark, folder, "documents"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five text filters removes at every step of every order, per language."""
+    return filter_audit.audit_filters(filter_audit.failed_filters(read(spark, folder, "documents"), read(spark, folder, "labels")))
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each document is taken into a mix of all sources by weight."""
+    return source_mixing.mix_sources(read(spark, folder, "documents"))
+
+
+def token_alignment_report(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers match in every document."""
+    paths = tokenizer_path("byte_bpe_50k.json"), tokenizer_path("piece_bpe_32k.model")
+    return token_alignment.align_tokens(read(spark, folder, "documents"), *paths)

@@ -3,15 +3,19 @@
 Lines are normalised and hashed with their host, and for each the distinct documents of that host are
 counted. Lines above the limit are boilerplate and are taken out; a document that has little left is
 rejected. Mirrored pages must not make their own text look like boilerplate, so copies and near copies count
-once. They are told by a sketch, the smallest hashes of a document's three-word windows: pages that share
-only a notice, even a long one, still differ in the part of the sketch that comes from their own text.
+once. They are told by a sketch of a document's three-word windows, the smallest hash in each of 256 ranges:
+pages that share only a notice, even a long one, still differ in the part of it that comes from their own text.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from branchworks.functions.components import connected_components
+from branchworks.plans.output import write_and_reload
 from branchworks.session import cut_lineage
 
 SPACES = " \t\n\x0b\f\r"
@@ -20,11 +24,11 @@ LIMITS = {
     "min_words": 50,  # a document has at least so many words
     "max_repeated": 50,  # per cent of its words that may lie in repeated three-word windows
     "max_documents": 20,  # distinct documents of a host that may share a line
-    "min_shared": 0.9,  # share of their sketches that near copies have in common
+    "min_shared": 0.74,  # share of their sketches that near copies have in common
     "min_left": 0.3,  # share of its words that a document keeps without boilerplate lines
 }
-SKETCH = 128  # window hashes by which documents are compared
 RUNS = 16  # runs of three neighbouring hashes of a sketch, by which possible copies are found
+PASSES = 3  # times that rows which match no other are compared among themselves
 
 
 def spaced_words(text: Column) -> Column:
@@ -56,6 +60,16 @@ def _repeated_places(windows: Column) -> Column:
     return F.sort_array(F.transform(places, lambda w: w["at"]))
 
 
+def _sketch(windows: Column) -> Column:
+    """The smallest hash in each of 256 equal ranges: its range and last eight bits; ``windows`` is sorted by hash."""
+
+    def place(window: Column) -> Column:
+        return F.shiftright(window["hash"], 56)
+
+    first = F.filter(windows, lambda w, i: F.coalesce(place(F.get(windows, i - 1)) != place(w), F.lit(True)))
+    return F.transform(first, lambda w: (place(w) * 256 + w["hash"].bitwiseAND(255)).cast("smallint"))
+
+
 def document_facts(documents: DataFrame, host: str = "source") -> DataFrame:
     """One row per document row: counts over its whole text, its lines' keys and words, and its sketch."""
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
@@ -80,35 +94,56 @@ def document_facts(documents: DataFrame, host: str = "source") -> DataFrame:
     return rows.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "lines",
         F.aggregate(covered, F.lit(0).cast("long"), lambda n, c: n + c).alias("n_repeat_words"),
-        F.when(F.size("windows") > 0, F.slice(F.array_distinct(F.col("windows")["hash"]), 1, SKETCH)).otherwise(F.array("whole")).alias("sketch"),
+        _sketch(F.col("windows")).alias("sketch"), "whole",
         F.monotonically_increasing_id().alias("row"),
     )
 
 
+def _runs(sketches: DataFrame) -> DataFrame:
+    """Each row's runs of neighbouring hashes; texts too short for one are copies only if they are equal."""
+    sketch = F.col("sketch")
+    runs = F.transform(F.sequence(F.lit(1), F.least(F.lit(RUNS), F.size(sketch) - 2)), lambda i: F.xxhash64(F.slice(sketch, i, 3)))
+    return sketches.select("row", F.explode(F.when(F.size(sketch) > 2, runs).otherwise(F.array("whole"))).alias("run"))
+
+
 def copy_groups(facts: DataFrame, limits: dict = LIMITS) -> DataFrame:
     """``row`` and ``original`` of each row that is a copy or near copy of an earlier one.
 
-    Rows whose sketches have a run of hashes in common are possible copies. Each is compared with the first
-    row that has the run, so the work grows with the rows and not with their pairs.
+    Rows whose sketches have a run of hashes in common are possible copies. Of the first rows that have its
+    runs, each is compared with the one that has most of them, so the work grows with the rows and not with
+    their pairs. A sketch only estimates how alike two texts are, so rows that just miss are compared again,
+    with the first among themselves.
     """
-    sketch = F.col("sketch")
-    last = F.least(F.lit(RUNS), F.greatest(F.size(sketch) - 2, F.lit(1)))
-    runs = F.transform(F.sequence(F.lit(1), last), lambda i: F.xxhash64(F.slice(sketch, i, 3)))
-    runs = facts.select("row", F.explode(runs).alias("run"))
-    first = runs.groupBy("run").agg(F.min("row").alias("original"), F.count("*").alias("rows")).where("rows > 1")
-    pairs = runs.join(first, "run").where("row <> original").select("row", "original").distinct()
-    pairs = pairs.join(facts.select("row", "sketch"), "row")
-    pairs = pairs.join(facts.select(F.col("row").alias("original"), sketch.alias("other")), "original")
-    shared = F.size(F.array_intersect("sketch", "other"))
-    close = shared >= limits["min_shared"] * F.greatest(F.size("sketch"), F.size("other"))
-    return pairs.where(close).groupBy("row").agg(F.min("original").alias("original"))
+    sketches = facts.select("row", "sketch", "whole")
+    runs = _runs(sketches)
+    common = runs.groupBy("run").agg(F.count("*").alias("rows")).where("rows > 1")
+    left = cut_lineage(sketches.join(runs.join(common, "run").select("row").distinct(), "row"))
+    found = []
+    for _ in range(PASSES):
+        runs = _runs(left)
+        pairs = runs.join(runs.groupBy("run").agg(F.min("row").alias("original")), "run").where("row <> original")
+        pairs = pairs.groupBy("row", "original").agg(F.count("*").alias("runs"))
+        pairs = pairs.groupBy("row").agg(F.max_by("original", F.struct("runs", -F.col("original"))).alias("original"))
+        pairs = pairs.join(left.select("row", "sketch"), "row")
+        pairs = pairs.join(left.select(F.col("row").alias("original"), F.col("sketch").alias("other")), "original")
+        same = F.size(F.array_intersect("sketch", "other"))
+        ranges = F.size(F.array_union(*(F.transform(c, lambda x: F.shiftright(x, 8)) for c in ("sketch", "other"))))
+        close = same >= limits["min_shared"] * ranges
+        found.append(cut_lineage(pairs.where(close).select("row", "original")))
+        settled = found[-1].select(F.explode(F.array("row", "original")).alias("row")).distinct()
+        left = left.join(settled, "row", "left_anti")
+    groups = connected_components(reduce(DataFrame.union, found))
+    return groups.select(F.col("node").alias("row"), F.col("root").alias("original"))
 
 
 def frequent_lines(facts: DataFrame, limits: dict = LIMITS) -> DataFrame:
     """Keys of the lines that more distinct documents of one host have than the limits allow."""
     keys = F.explode(F.array_distinct(F.transform("lines", lambda line: line["key"])))
-    known = facts.select("row", "lines").join(copy_groups(facts, limits), "row", "left")
-    held = known.select(keys.alias("key"), F.coalesce("original", "row").alias("document")).where("key is not null").distinct()
+    held = facts.select("row", keys.alias("key")).where("key is not null")
+    # Only lines on enough pages, copies included, need their distinct documents counted.
+    often = held.groupBy("key").agg(F.count("*").alias("rows")).where(F.col("rows") > limits["max_documents"]).select("key")
+    held = held.join(often, "key").join(copy_groups(facts, limits), "row", "left")
+    held = held.select("key", F.coalesce("original", "row").alias("document")).distinct()
     return held.groupBy("key").agg(F.count("*").alias("documents")).where(F.col("documents") > limits["max_documents"]).select("key")
 
 
@@ -116,15 +151,15 @@ def line_verdicts(documents: DataFrame, host: str = "source", limits: dict = LIM
     """Per document row: ``doc_id``, its counts, ``boilerplate`` (keys of lines to remove), ``n_left``,
     ``base_failed`` and ``kept``.
 
-    Null texts have no words and fail; a null host is a host of its own; each repeated row is judged and
+    Null texts have no words and fail; a null host is an empty one; each repeated row is judged and
     counts as a copy. Columns besides ``doc_id``, ``text`` and the host are ignored.
     """
-    facts = cut_lineage(document_facts(documents, host))
+    facts = write_and_reload(documents.sparkSession, document_facts(documents, host), "document-facts")
     lines = facts.select("row", F.explode("lines").alias("line")).select("row", "line.*")
     removed = lines.join(frequent_lines(facts, limits), "key").groupBy("row").agg(
         F.sum("words").alias("removed"), F.collect_set("key").alias("boilerplate")
     )
-    rows = facts.drop("lines", "sketch").join(removed, "row", "left")
+    rows = facts.drop("lines", "sketch", "whole").join(removed, "row", "left")
     failed = (F.col("n_words") < limits["min_words"]) | (100 * F.col("n_repeat_words") > limits["max_repeated"] * F.col("n_words"))
     left = F.col("n_words") - F.coalesce("removed", F.lit(0))
     return rows.select(

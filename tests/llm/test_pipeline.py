@@ -3,6 +3,7 @@
 import random
 
 import corpus_pipeline
+from branchworks.llm.encoding import TextEncoder, tokenizer_path
 
 
 def test_stages_take_effect(spark, tmp_path):
@@ -24,7 +25,12 @@ def test_stages_take_effect(spark, tmp_path):
     texts = {r.doc_id: r.text for r in documents.collect()}
     assert "hunter2" not in texts[33] and texts[1] == plain[1]
     pieces = corpus_pipeline.STAGES[-1][1](spark, documents, str(tmp_path))
-    assert {r.doc_id for r in pieces.collect()} == ids
+    found = sorted(pieces.collect(), key=lambda r: (r.sequence_id, r.offset))
+    assert {r.doc_id for r in found} == ids
+    encoder, read = TextEncoder(tokenizer_path("byte_bpe_50k.json")), {}
+    for r in found:
+        read[r.doc_id] = read.get(r.doc_id, b"") + r.ids
+    assert read[1] == encoder.encode(texts[1]) + b"\1\0\0\0"
 
 
 def test_rows_without_an_own_id(spark, tmp_path):

@@ -78,6 +78,32 @@ def test_notices_are_found_on_depleted_and_on_copied_pages(spark):
         assert (r.kept, len(r.boilerplate)) == {"copied": (True, 1), "mirrored": (True, 0)}.get(host, (False, 1)), host
 
 
+def test_lines_of_a_much_copied_page_stay(spark):
+    rnd = random.Random(12)
+    rows = []
+    for group in range(4):
+        page = [f"{rnd.random()}x" for _ in range(400)]
+        for _ in range(500):
+            edited = list(page)
+            for at in rnd.sample(range(360), 8):
+                edited[at] = f"{rnd.random()}y"
+            rows.append((f"h{group}", "\n".join(" ".join(edited[i : i + 40]) for i in range(0, 400, 40))))
+    rows += [("h0", None), (None, "")] * 30
+    documents = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, source string, text string")
+    found = line_rules.line_verdicts(documents).collect()
+    assert all(r.kept and not r.boilerplate for r in found if r.doc_id < 2000)
+    facts = line_rules.document_facts(documents.where("doc_id < 2000")).checkpoint()
+    assert line_rules.copy_groups(facts).count() >= 0.99 * 1996
+
+
+def test_line_rules_on_no_documents_and_on_a_very_long_one(spark):
+    none = spark.createDataFrame([], "doc_id long, text string, source string")
+    assert line_rules.line_verdicts(none).isEmpty()
+    long = none.union(spark.createDataFrame([(1, "\n".join(f"a{i} b{i} c{i} d{i}" for i in range(200_000)), "a")], none.schema))
+    (r,) = line_rules.line_verdicts(long).collect()
+    assert (r.n_words, r.kept, r.n_left) == (800_000, True, 800_000)
+
+
 def test_layout_lines_stay(spark):
     rnd = random.Random(5)
     texts = ["\n".join(["Home | About", "if (x) {", *(f"{rnd.random()}x" * 2 + " y" for _ in range(60)), "}", "", "---", "———", "end"]) for _ in range(30)]

@@ -62,8 +62,8 @@ def secrets_out(spark: SparkSession, documents: DataFrame, folder: str) -> DataF
 
 
 def packed(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """The pieces of all documents in training sequences of 2048 tokens."""
-    return packing.packed_pieces(documents, tokenizer_path("byte_bpe_50k.json"))
+    """The pieces of all documents in training sequences of 2048 tokens, with their ids (unsigned 32-bit integers)."""
+    return packing.pack_documents(documents, tokenizer_path("byte_bpe_50k.json"), end_id=1)
 
 
 STAGES = [

@@ -124,14 +124,12 @@ def copy_groups(facts: DataFrame, limits: dict = LIMITS) -> DataFrame:
         pairs = runs.join(runs.groupBy("run").agg(F.min("row").alias("original")), "run").where("row <> original")
         pairs = pairs.groupBy("row", "original").agg(F.count("*").alias("runs"))
         pairs = pairs.groupBy("row").agg(F.max_by("original", F.struct("runs", -F.col("original"))).alias("original"))
-        pairs = pairs.join(left.select("row", "sketch"), "row")
-        pairs = pairs.join(left.select(F.col("row").alias("original"), F.col("sketch").alias("other")), "original")
+        pairs = left.join(pairs, "row").join(left.select(F.col("row").alias("original"), F.col("sketch").alias("other")), "original")
         same = F.size(F.array_intersect("sketch", "other"))
         ranges = F.size(F.array_union(*(F.transform(c, lambda x: F.shiftright(x, 8)) for c in ("sketch", "other"))))
-        close = same >= limits["min_shared"] * ranges
-        found.append(cut_lineage(pairs.where(close).select("row", "original")))
-        settled = found[-1].select(F.explode(F.array("row", "original")).alias("row")).distinct()
-        left = left.join(settled, "row", "left_anti")
+        compared = cut_lineage(pairs.select("row", "original", "sketch", "whole", (same >= limits["min_shared"] * ranges).alias("close")))
+        found.append(compared.where("close").select("row", "original"))
+        left = compared.where("not close").select("row", "sketch", "whole")
     groups = connected_components(reduce(DataFrame.union, found))
     return groups.select(F.col("node").alias("row"), F.col("root").alias("original"))
 

@@ -19,9 +19,13 @@ DEFAULT_AS_OF = dt.date(2026, 7, 1)
 DEFAULT_CHECKS_FROM = dt.date(2026, 1, 1)
 
 
-def check_register_export(spark: SparkSession, folder: str, start_date: dt.date = DEFAULT_CHECKS_FROM) -> DataFrame:
-    """Write the positive-pay CSV files per bank account and return the rows read back, in file order."""
-    path = fresh_output_dir(spark, "check_register")
+def check_register_export(spark: SparkSession, folder: str, start_date: dt.date = DEFAULT_CHECKS_FROM,
+                          out_dir: str | None = None) -> DataFrame:
+    """Write the positive-pay CSV files per bank account and return the rows read back, in file order.
+
+    The files for the bank go to ``out_dir`` (a new folder; by default one under the shared folder).
+    """
+    path = out_dir or fresh_output_dir(spark, "check_register")
     checks = ops.checks_from(ErpTables(spark, folder).ap_checks, start_date)
     ops.write_check_register(checks, path, int(spark.conf.get("spark.sql.shuffle.partitions")))
     return ops.read_check_register(spark, path).orderBy("bank_account", "check_no")
@@ -45,11 +49,15 @@ def duplicate_customers(spark: SparkSession, folder: str, as_of: dt.date = DEFAU
     return ops.duplicate_customers(ErpTables(spark, folder).address_book, as_of, max_edits)
 
 
+def new_customer_rows(spark: SparkSession, folder: str, as_of: dt.date, max_edits: int = ops.DEFAULT_MAX_EDITS) -> DataFrame:
+    """The rows of the month's report: new accounts and their possible duplicates."""
+    return ops.new_customer_report(ErpTables(spark, folder).address_book, as_of, max_edits)
+
+
 def new_customer_report(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF,
                         max_edits: int = ops.DEFAULT_MAX_EDITS) -> DataFrame:
     """Build the month's report table, write it, and return the written table."""
-    report = ops.new_customer_report(ErpTables(spark, folder).address_book, as_of, max_edits)
-    return write_and_reload(spark, report, "new_customer_report")
+    return write_and_reload(spark, new_customer_rows(spark, folder, as_of, max_edits), "new_customer_report")
 
 
 def near_duplicate_customer_names(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF,

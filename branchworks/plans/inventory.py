@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
 from branchworks.operators import inventory as ops
 from branchworks.plans.output import write_table
+from branchworks.plans.run_log import run_logged
 from branchworks.plans.supersession import usage_next_state
-from branchworks.session import fresh_output_dir
 from branchworks.sources.erp import ErpTables
 
 # Run time used when a caller gives none; jobs never read the clock.
@@ -27,32 +26,21 @@ def future_cost_changes(spark: SparkSession, folder: str, as_of: dt.datetime = D
     return ops.future_cost_changes(ops.supplier_detail(ErpTables(spark, folder).item_master), as_of)
 
 
-def future_cost_update_run(spark: SparkSession, detail: DataFrame, as_of: dt.datetime) -> tuple[str, DataFrame, DataFrame]:
-    """One scheduled run over a supplier detail table.
+def future_cost_update(
+    spark: SparkSession, folder: str, as_of: dt.datetime = DEFAULT_AS_OF, state_folder: str | None = None
+) -> DataFrame:
+    """Whole scheduled job: write the updated supplier detail and the change report; return the report.
 
-    Writes the next detail table and the change report to a fresh folder and
-    returns (folder, next detail, change report), both read back.
+    With ``state_folder``, each run starts from the supplier detail of the latest earlier run there.
     """
-    out = fresh_output_dir(spark, "future_cost_update")
-    nxt = ops.apply_future_costs(detail, as_of)
-    changes = ops.future_cost_changes(detail, as_of)
-    # Two independent jobs, submitted side by side.
-    with ThreadPoolExecutor(max_workers=2) as pool:
-        done = [pool.submit(write_table, nxt, f"{out}/supplier_detail"), pool.submit(write_table, changes, f"{out}/changes")]
-        for job in done:
-            job.result()
-    return (
-        out,
-        spark.read.schema(nxt.schema).parquet(f"{out}/supplier_detail"),
-        spark.read.schema(changes.schema).parquet(f"{out}/changes"),
-    )
 
+    def run(before: str | None, out: str) -> DataFrame:
+        first = ops.supplier_detail(ErpTables(spark, folder).item_master)
+        detail = spark.read.schema(first.schema).parquet(f"{before}/supplier_detail") if before else first
+        write_table(ops.apply_future_costs(detail, as_of), f"{out}/supplier_detail")
+        return ops.future_cost_changes(detail, as_of)
 
-def future_cost_update(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Whole scheduled job: write the updated supplier detail and the change report; return the report."""
-    detail = ops.supplier_detail(ErpTables(spark, folder).item_master)
-    _, _, changes = future_cost_update_run(spark, detail, as_of)
-    return changes
+    return run_logged(spark, state_folder, "future_cost_update", as_of, run)
 
 
 def bin_audit(spark: SparkSession, folder: str, inv_mast_uid: int | None = None) -> DataFrame:

@@ -115,22 +115,26 @@ def scheduled_maintenance(
 ) -> DataFrame:
     """Run the clean-up at each of ``run_times``, in order, and return every row that a run added or changed.
 
-    Runs that ``out_dir`` already holds are not repeated; the others go on from the tables of the run before
-    them. ``finished_runs`` tells where each run's tables lie. The input tables are never changed.
+    Runs that ``out_dir`` already holds are not repeated; the others go on from the tables of the latest
+    finished run before them, also if that was not asked for now. ``finished_runs`` tells where each run's tables
+    lie. The input tables are never changed.
     """
     out_dir = (out_dir or fresh_output_dir(spark, "scheduled_maintenance")).rstrip("/")
     erp = ErpTables(spark, folder)
-    edges, tables = ops.substitute_edges(erp.item_master), first_tables(erp)
-    schemas = {name: table.schema for name, table in tables.items()}
+    edges, first = ops.substitute_edges(erp.item_master), first_tables(erp)
     done = {r.run_at: r.folder for r in finished_runs(spark, out_dir).collect()}  # one row for each run
     changes = spark.createDataFrame([], ", ".join(f"{c} {t}" for c, t in CHANGE_COLUMNS))
     for run_at in sorted(run_times):
         if run_at not in done:
+            earlier = [at for at in done if at < run_at]
+            tables = {
+                name: spark.read.schema(table.schema).parquet(f"{done[max(earlier)]}/{name}") if earlier else table
+                for name, table in first.items()
+            }
             done[run_at] = f"{out_dir}/run-{uuid.uuid4().hex}"
             maintenance_run(spark, edges, tables, run_at, actor, done[run_at])
             row = spark.createDataFrame([(run_at, done[run_at])], RUN_SCHEMA)
             row.coalesce(1).write.mode("append").parquet(f"{out_dir}/runs")
-        tables = {name: spark.read.schema(schema).parquet(f"{done[run_at]}/{name}") for name, schema in schemas.items()}
         changes = changes.unionByName(
             spark.read.schema(changes.schema).parquet(*(f"{done[run_at]}/changes/{name}" for name in KEYS))
         )

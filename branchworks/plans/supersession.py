@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from branchworks.operators import supersession as ops
 from branchworks.plans.output import write_table
+from branchworks.plans.run_log import run_logged
 from branchworks.session import cut_lineage, fresh_output_dir
 from branchworks.sources.erp import ErpTables
 
@@ -232,12 +233,12 @@ def changed_row_counts(state: SupersessionState, run: "RunResult") -> dict[str,
 
 
 def run_once(spark: SparkSession, edges: DataFrame, state: SupersessionState, as_of: dt.datetime, actor: str,
-             loc_limit: int) -> tuple[str, SupersessionState, DataFrame]:
-    """One run: write the three tables, then the summary, to a fresh folder.
+             loc_limit: int, out: str | None = None) -> tuple[str, SupersessionState, DataFrame]:
+    """One run: write the three tables, then the summary, to ``out`` (a new folder).
 
     Returns the folder, the written state (read back) and the summary.
     """
-    out = fresh_output_dir(spark, "auto_discontinue")
+    out = out or fresh_output_dir(spark, "auto_discontinue")
     run = plan_run(edges, state, as_of, actor, loc_limit, materialize=cut_lineage)
     tables = {"period_usage": run.usage, "usage_copy_ledger": run.ledger, "item_locations": run.item_locations}
 
@@ -283,11 +284,17 @@ def load_run(spark: SparkSession, run_folder: str) -> SupersessionState:
 
 
 def auto_discontinue(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAULT_AS_OF, actor: str = DEFAULT_ACTOR,
-                     loc_limit: int = ops.DEFAULT_LOC_LIMIT) -> DataFrame:
-    """Whole run; returns one row per written table with its row and changed-row counts."""
-    edges, state = _snapshot(spark, folder)
-    _, _, summary = run_once(spark, edges, state, as_of, actor, loc_limit)
-    return summary
+                     loc_limit: int = ops.DEFAULT_LOC_LIMIT, state_folder: str | None = None) -> DataFrame:
+    """Whole run; returns one row per written table with its row and changed-row counts.
+
+    With ``state_folder``, each run starts from the tables of the latest earlier run there.
+    """
+
+    def run(before: str | None, out: str) -> DataFrame:
+        edges, first = _snapshot(spark, folder)
+        return run_once(spark, edges, load_run(spark, before) if before else first, as_of, actor, loc_limit, out)[2]
+
+    return run_logged(spark, state_folder, "auto_discontinue", as_of, run, F.sum("changed_rows"))
 
 
 def auto_discontinue_until_stable(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAULT_AS_OF,

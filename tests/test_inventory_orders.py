@@ -9,6 +9,7 @@ from branchworks.operators import orders as ord_ops
 from branchworks.operators import orders_sql as ord_ref
 from branchworks.plans import inventory as inv_jobs
 from branchworks.plans import orders as ord_jobs
+from branchworks.plans.run_log import finished_runs
 from branchworks.sources.csv_export import read_csv
 from branchworks.sources.erp import ErpTables
 
@@ -43,13 +44,13 @@ def test_matches_reference_sql(spark, tables_dir, name, job, sql, columns):
 AS_OF = dt.datetime(2026, 7, 1)
 
 
-def test_future_cost_update_is_repeatable(spark, sf_odd):
-    detail = inv.supplier_detail(ErpTables(spark, sf_odd).item_master)
-    _, nxt, changes = inv_jobs.future_cost_update_run(spark, detail, AS_OF)
-    assert changes.count() > 0
-    _, again, changes2 = inv_jobs.future_cost_update_run(spark, nxt, AS_OF)
-    assert changes2.count() == 0
-    assert spark_rows(again) == spark_rows(nxt)
+def test_future_cost_update_is_repeatable(spark, sf_odd, tmp_path):
+    times = [AS_OF, AS_OF + dt.timedelta(hours=2)]
+    first, second = (inv_jobs.future_cost_update(spark, sf_odd, at, str(tmp_path)).count() for at in times)
+    assert first > 0 and second == 0
+    folders = {r.run_at: r.folder for r in finished_runs(spark, str(tmp_path), "future_cost_update").collect()}
+    detail = [spark_rows(spark.read.parquet(f"{folders[at]}/supplier_detail")) for at in times]
+    assert detail[0] == detail[1]
 
 
 def test_cancelled_quotes_are_not_cancelled_again(spark, sf_odd):

@@ -66,3 +66,12 @@ def test_a_second_run_at_the_same_state_changes_nothing_it_settled(spark, sf_sma
     times = (dt.datetime(2026, 7, 1), dt.datetime(2026, 7, 1, 0, 1))
     again = jobs.scheduled_maintenance(spark, sf_small, times).filter("run_at > timestamp_ntz'2026-07-01 00:00:00'")
     assert again.filter("table_name in ('supplier_detail', 'order_headers')").count() == 0
+
+
+def test_a_later_call_goes_on_from_the_last_finished_run(spark, sf_small, tmp_path):
+    june, july = RUN_TIMES
+    whole = jobs.scheduled_maintenance(spark, sf_small)
+    out = str(tmp_path / "runs")
+    jobs.scheduled_maintenance(spark, sf_small, (june,), out_dir=out)
+    alone = jobs.scheduled_maintenance(spark, sf_small, (july,), out_dir=out)
+    assert spark_rows(alone) == spark_rows(whole.where("run_at = timestamp_ntz'2026-07-01 00:00:00'"))

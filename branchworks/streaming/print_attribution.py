@@ -8,8 +8,9 @@ repeated value, a redelivered event changes nothing, and because it ignores
 order, the result does not depend on batch boundaries or late arrivals.
 
 Each micro-batch upserts the invoices whose first print changed into a table of
-first prints and, for streams that were given the extension rows on file, into
-the attribution table. There a credit from the stream can still move to an
+first prints or, for streams that were given the extension rows on file, into
+the attribution table; only the buckets that hold these invoices are read and
+rewritten. In the attribution table a credit from the stream can still move to an
 earlier print that arrives late, while a user on file at the start is never
 replaced: each changed row is worked out anew from its row at the start.
 """
@@ -21,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from branchworks.operators import invoices as ops
 from branchworks.sources.erp import require_append_only, schema_of, stream_source_path
-from branchworks.streaming.versioned_table import current_version, has_version, upsert, write_version
+from branchworks.streaming.versioned_table import copy_table, current_version, has_version, matching_rows, upsert, write_version
 
 FIRST_PRINT_SCHEMA = ", ".join(f"{c} {t}" for c, t in ops.FIRST_PRINT_COLUMNS)
 ATTRIBUTION_SCHEMA = ", ".join(f"{c} {t}" for c, t in ops.ATTRIBUTION_COLUMNS)
@@ -45,7 +46,7 @@ def start_first_print_stream(
     """
     on_file = f"{state_dir}/extensions-on-file"
     if extensions is not None and not has_version(spark, on_file):
-        write_version(extensions.select([c for c, _ in ops.ATTRIBUTION_COLUMNS]), on_file, 0)
+        write_version(extensions.select([c for c, _ in ops.ATTRIBUTION_COLUMNS]), on_file, 0, "invoice_no")
     require_append_only(spark, changes_path, state_dir)
     reader = spark.readStream.schema(schema_of("invoice_changes"))
     if max_files_per_trigger is not None:
@@ -56,13 +57,13 @@ def start_first_print_stream(
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         rows = batch.select("invoice_no", "_first.*").persist()
-        upsert(rows, f"{state_dir}/first-prints", batch_id, "invoice_no", FIRST_PRINT_SCHEMA)
-        if extensions is not None:
+        if extensions is None:
+            upsert(rows, f"{state_dir}/first-prints", batch_id, "invoice_no", FIRST_PRINT_SCHEMA)
+        else:
             attribution = f"{state_dir}/attribution"
-            start = current_version(session, on_file, ATTRIBUTION_SCHEMA)
             if not has_version(session, attribution):
-                write_version(start, attribution, -1)
-            changed = ops.printed_by_upsert(start.join(rows.select("invoice_no"), "invoice_no", "left_semi"), rows)
+                copy_table(session, on_file, attribution, -1)
+            changed = ops.printed_by_upsert(matching_rows(rows, on_file, "invoice_no", ATTRIBUTION_SCHEMA), rows)
             upsert(changed, attribution, batch_id, "invoice_no", ATTRIBUTION_SCHEMA)
         rows.unpersist()
 
@@ -79,7 +80,7 @@ def start_first_print_stream(
 
 
 def streamed_first_prints(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The first print of each invoice, as of the last finished micro-batch."""
+    """The first print of each invoice, as of the last finished micro-batch of a stream without extensions."""
     return current_version(spark, f"{state_dir}/first-prints", FIRST_PRINT_SCHEMA)
 
 

@@ -9,7 +9,7 @@ from branchworks.operators import invoices_sql as ref
 from branchworks.plans import invoices as jobs
 from branchworks.sources.erp import ErpTables
 from branchworks.streaming import print_attribution as stream
-from branchworks.streaming.versioned_table import current_version, upsert
+from branchworks.streaming.versioned_table import current_buckets, current_version, matching_rows, upsert
 
 from .oracle import assert_matches, assert_schema, spark_rows
 
@@ -71,6 +71,20 @@ def test_a_replayed_batch_changes_nothing(spark, tmp_path):
     assert sorted(map(tuple, current_version(spark, path, schema).collect())) == [("a", 1), ("b", 2), ("c", 2)]
 
 
+def test_a_batch_rewrites_only_the_buckets_it_touches(spark, tmp_path):
+    path, schema = str(tmp_path), "k string, v long"
+    upsert(spark.range(2000).selectExpr("string(id) AS k", "id AS v"), path, 0, "k", schema)
+    before = current_buckets(spark, path)
+    upsert(spark.createDataFrame([("7", -7), ("new", 1)], schema), path, 1, "k", schema)
+    after = current_buckets(spark, path)
+    assert 1 <= sum(after[b] != folder for b, folder in before.items()) <= 2
+    want = {str(i): i for i in range(2000)} | {"7": -7, "new": 1}
+    rows = current_version(spark, path, schema).collect()
+    assert len(rows) == 2001 and {r.k: r.v for r in rows} == want
+    found = matching_rows(spark.createDataFrame([("7", 0), ("none", 0)], schema), path, "k", schema)
+    assert list(map(tuple, found.collect())) == [("7", -7)]
+
+
 def test_sessions_split_on_gap_and_cross_day_boundaries(spark):
     # Made-up first prints: u1 prints at 23:55 and 00:03 (same session across
     # midnight), then 00:20 (new session); u2 prints once.

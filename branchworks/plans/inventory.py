@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from branchworks.operators import forecast
 from branchworks.operators import inventory as ops
 from branchworks.plans.output import write_table
 from branchworks.plans.run_log import run_logged
@@ -77,3 +78,9 @@ def min_max_review(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAUL
     erp = ErpTables(spark, folder)
     usage = usage_next_state(spark, folder, as_of)
     return ops.min_max_review(erp.item_locations, erp.item_master, usage, erp.item_lead_times, as_of, months)
+
+
+def demand_forecast(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAULT_AS_OF, months: int = 6) -> DataFrame:
+    """Expected monthly demand per item and stocking location, with what superseded items passed on."""
+    erp = ErpTables(spark, folder)
+    return forecast.demand_forecast(usage_next_state(spark, folder, as_of), erp.item_locations, erp.item_master, as_of, months)

@@ -528,25 +528,44 @@ def active_next_step(edges: DataFrame) -> DataFrame:
     )
 
 
-def _cycle_items(steps: DataFrame, materialize) -> DataFrame:
-    """Items that lie on a loop of next steps.
+def _doubled(walks: DataFrame) -> DataFrame:
+    """Each walk followed by the walk from where it ends; ``_open`` tells whether there was one."""
+    ahead = walks.select(F.col("inv_mast_uid").alias("_end"), F.col("_end").alias("_end2"), F.col("_hops").alias("_hops2"))
+    return walks.select("inv_mast_uid", "_end", "_hops").join(ahead, "_end", "left").select(
+        "inv_mast_uid", F.coalesce("_end2", "_end").alias("_end"),
+        (F.col("_hops") + F.coalesce("_hops2", F.lit(0))).alias("_hops"), F.col("_end2").isNotNull().alias("_open"),
+    )
+
+
+def _walks(steps: DataFrame, materialize) -> DataFrame:
+    """From each item, where following the steps ends and after how many; ``_open`` marks endless walks.
 
-    Repeatedly drop items whose next step leaves the remaining set and items
-    no remaining item points to. What is left has one step out and at least
-    one in per item, hence exactly one in: a union of loops.
+    Every round doubles the length of all walks. If a chain is longer than they are, some item's chain ends
+    just after them, so once a round ends no walk, none of those still open ever will.
     """
-    remaining = materialize(steps.select("inv_mast_uid", "_next"))
-    size = remaining.count()
+    walks = steps.select("inv_mast_uid", F.col("_next").alias("_end"), F.lit(1).cast("bigint").alias("_hops"))
+    still_open = None
     while True:
-        inside = remaining.join(
-            remaining.select(F.col("inv_mast_uid").alias("_next")), "_next", "left_semi"
-        )
-        pointed = inside.join(inside.select(F.col("_next").alias("inv_mast_uid")).distinct(), "inv_mast_uid", "left_semi")
-        pointed = materialize(pointed)
-        new_size = pointed.count()
-        if new_size == size:
-            return pointed
-        remaining, size = pointed, new_size
+        walks = materialize(_doubled(walks))
+        count = walks.filter("_open").count()
+        if count in (0, still_open):
+            return walks
+        still_open = count
+
+
+def _cycle_items(endless: DataFrame, materialize) -> DataFrame:
+    """Items that lie on a loop, with their next steps, from the steps that lead to one.
+
+    The longer the walks, the fewer items outside a loop they can end on. When doubling them leaves as many
+    ends as before, only loop items are left.
+    """
+    walks = endless.select("inv_mast_uid", F.col("_next").alias("_end"), F.lit(1).cast("bigint").alias("_hops"))
+    size = None
+    while True:
+        ends = walks.select(F.col("_end").alias("inv_mast_uid")).distinct()
+        if (count := ends.count()) == size:
+            return endless.join(ends, "inv_mast_uid", "left_semi")
+        walks, size = materialize(_doubled(walks)), count
 
 
 def _cycle_lengths(cycles: DataFrame, materialize) -> DataFrame:
@@ -575,43 +594,22 @@ def _cycle_lengths(cycles: DataFrame, materialize) -> DataFrame:
 def successor_closure(edges: DataFrame, materialize) -> DataFrame:
     """Final successor of each item with an active edge, following chains and flagging loops.
 
-    Loop items and loop lengths are found first (see :func:`_cycle_items`).
-    Then every walk advances one step per round until it reaches an item
-    with no active edge (its final successor) or a loop item (a loop: the
-    steps taken plus the loop length is where the first item repeats).
-    ``materialize`` cuts the lineage of each round; rounds stop when no walk
-    is open, so their number is the longest chain, and no walk carries more
-    than its current position.
+    Walks that never end lead to a loop: their hops are the steps to the loop plus its length, which is where
+    the first item repeats. All walks grow by doubling, so the rounds grow with the logarithm of the longest
+    chain. ``materialize`` cuts the lineage of each round.
     """
     steps = materialize(active_next_step(edges))
-    cycles = _cycle_lengths(_cycle_items(steps, materialize), materialize)
-    loop_starts = steps.join(cycles, "inv_mast_uid").select(
-        "inv_mast_uid", F.lit(None).cast("bigint").alias("final_inv_mast_uid"),
-        F.col("_cycle_len").cast("int").alias("hops"), F.lit(True).alias("in_cycle"),
+    walks = _walks(steps, materialize)
+    final = walks.filter("not _open").select(
+        "inv_mast_uid", F.col("_end").alias("final_inv_mast_uid"), F.col("_hops").alias("hops"), F.lit(False).alias("in_cycle")
     )
-    open_walks = steps.join(cycles, "inv_mast_uid", "left_anti").select(
-        F.col("inv_mast_uid").alias("_start"), F.col("_next").alias("_cur"), F.lit(1).alias("hops")
+    endless = materialize(steps.join(walks.filter("_open"), "inv_mast_uid", "left_semi"))
+    cycles = _cycle_lengths(_cycle_items(endless, materialize), materialize)
+    # Without the loops' own steps, the walks towards them end where they reach one.
+    tails = _walks(endless.join(cycles, "inv_mast_uid", "left_anti"), materialize)
+    entered = tails.join(cycles.withColumnRenamed("inv_mast_uid", "_end"), "_end")
+    looped = cycles.select("inv_mast_uid", F.col("_cycle_len").alias("hops")).unionByName(
+        entered.select("inv_mast_uid", (F.col("_hops") + F.col("_cycle_len")).alias("hops"))
     )
-    on_loop = cycles.withColumnRenamed("inv_mast_uid", "_cur")
-    moves = steps.withColumnRenamed("inv_mast_uid", "_cur")
-    done = [loop_starts]
-    while True:
-        open_walks = materialize(open_walks)
-        if open_walks.isEmpty():
-            break
-        looked = open_walks.join(on_loop, "_cur", "left").join(moves, "_cur", "left")
-        done.append(looked.filter(F.col("_cycle_len").isNotNull()).select(
-            F.col("_start").alias("inv_mast_uid"), F.lit(None).cast("bigint").alias("final_inv_mast_uid"),
-            (F.col("hops") + F.col("_cycle_len")).cast("int").alias("hops"), F.lit(True).alias("in_cycle"),
-        ))
-        done.append(looked.filter(F.col("_cycle_len").isNull() & F.col("_next").isNull()).select(
-            F.col("_start").alias("inv_mast_uid"), F.col("_cur").alias("final_inv_mast_uid"), "hops",
-            F.lit(False).alias("in_cycle"),
-        ))
-        open_walks = looked.filter(F.col("_cycle_len").isNull() & F.col("_next").isNotNull()).select(
-            "_start", F.col("_next").alias("_cur"), (F.col("hops") + 1).alias("hops")
-        )
-    out = done[0]
-    for d in done[1:]:
-        out = out.unionByName(d)
-    return select_typed(out, CLOSURE_COLUMNS)
+    looped = looped.select("*", F.lit(None).cast("bigint").alias("final_inv_mast_uid"), F.lit(True).alias("in_cycle"))
+    return select_typed(final.unionByName(looped), CLOSURE_COLUMNS)

@@ -315,3 +315,26 @@ def test_worked_flag_cases(spark, name, mode, stock, usage_locations, retired, r
     for (item, loc), r in after.items():
         if item == 1 and loc in retired:
             assert (r.stockable, r.replenishment_method, r.drp_item_flag, float(r.inv_min), r.purchase_class) == ("N", "Min/Max", "N", 0.0, None)
+
+
+def test_long_chains_take_few_rounds(spark):
+    # Made-up edges: a chain of 300 items, a loop of 5 with a tail of 100 items, an item that replaces itself.
+    steps = {i: i + 1 for i in range(300)} | {1000 + i: 1000 + (i + 1) % 5 for i in range(5)}
+    steps |= {2000 + i: 2001 + i for i in range(99)} | {2099: 1003, 5000: 5000}
+    edges = spark.createDataFrame([(a, b, "A") for a, b in steps.items()], "inv_mast_uid long, sub_inv_mast_uid long, auto_discontinue string")
+    rounds = []
+
+    def materialize(df):
+        rounds.append(1)
+        return df.checkpoint()
+
+    found = {r.inv_mast_uid: tuple(r)[1:] for r in ops.successor_closure(edges, materialize).select(
+        "inv_mast_uid", "final_inv_mast_uid", "hops", "in_cycle").collect()}
+    want = {}
+    for start in steps:
+        seen, at = [start], steps[start]
+        while at in steps and at not in seen:
+            seen.append(at)
+            at = steps[at]
+        want[start] = (None, len(seen), True) if at in seen else (at, len(seen), False)
+    assert found == want and len(rounds) < 50

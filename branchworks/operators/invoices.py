@@ -135,40 +135,41 @@ def first_prints_by_user(first_prints: DataFrame) -> DataFrame:
     return select_typed(out, PRINTS_BY_USER_COLUMNS)
 
 
-def _micros(col: str):
-    return ntz_micros(F.col(col))
+def _after_gap(time: str, before: str, gap: dt.timedelta):
+    """Whether more than ``gap`` lies between the times ``before`` (null: there is none) and ``time``."""
+    apart = ntz_micros(F.col(time)) - ntz_micros(F.col(before))
+    return F.when(F.col(before).isNull() | (apart > int(gap.total_seconds() * 1_000_000)), 1).otherwise(0)
+
+
+def session_pieces(first_prints: DataFrame, gap: dt.timedelta, keys: list[str]) -> DataFrame:
+    """The sessions within each group of ``keys``, which should hold one user's prints of a limited time."""
+    order = Window.partitionBy(*keys).orderBy("event_ts", "event_id")
+    rows = first_prints.withColumn("_before", F.lag("event_ts").over(order))
+    rows = rows.withColumn("_piece", F.sum(_after_gap("event_ts", "_before", gap)).over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    return rows.groupBy(*keys, "_piece").agg(
+        F.min("event_ts").alias("session_start"), F.max("event_ts").alias("session_end"), F.count("*").alias("invoice_count")
+    ).drop("_piece")
+
+
+def joined_sessions(pieces: DataFrame, gap: dt.timedelta = DEFAULT_SESSION_GAP) -> DataFrame:
+    """Sessions from pieces that do not overlap: those of one user at most ``gap`` apart are one session."""
+    order = Window.partitionBy("actor").orderBy("session_start", "session_end")
+    rows = pieces.withColumn("_before", F.lag("session_end").over(order))
+    rows = rows.withColumn("_session", F.sum(_after_gap("session_start", "_before", gap)).over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    out = rows.groupBy("actor", "_session").agg(
+        F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"), F.sum("invoice_count").alias("invoice_count")
+    )
+    return select_typed(out, SESSION_COLUMNS)
 
 
-def print_sessions(first_prints: DataFrame, gap: dt.timedelta = DEFAULT_SESSION_GAP,
-                   bucket: dt.timedelta = dt.timedelta(days=1)) -> DataFrame:
+def print_sessions(first_prints: DataFrame, gap: dt.timedelta = DEFAULT_SESSION_GAP) -> DataFrame:
     """Each actor's first prints grouped into sessions separated by more than ``gap``.
 
-    Sessions are found per (actor, time bucket) first, in parallel, so one
-    busy actor is spread over many tasks; a second pass over the much smaller
-    per-bucket sessions joins those that continue across a bucket boundary.
+    Sessions are found per actor and day first, in parallel, so one busy actor is spread over many tasks; a
+    second pass over these much fewer pieces joins those that continue over midnight.
     """
-    gap_us = int(gap.total_seconds() * 1_000_000)
-    bucket_us = int(bucket.total_seconds() * 1_000_000)
-    ev = first_prints.select("actor", "event_ts", "event_id", _micros("event_ts").alias("_t")).withColumn(
-        "_b", F.floor(F.col("_t") / F.lit(bucket_us))
-    )
-    local_w = Window.partitionBy("actor", "_b").orderBy("_t", "event_id")
-    local = ev.withColumn("_prev", F.lag("_t").over(local_w)).withColumn(
-        "_new", F.when(F.col("_prev").isNull() | (F.col("_t") - F.col("_prev") > gap_us), 1).otherwise(0)
-    ).withColumn("_sid", F.sum("_new").over(local_w.rowsBetween(Window.unboundedPreceding, 0)))
-    pieces = local.groupBy("actor", "_b", "_sid").agg(
-        F.min("_t").alias("_start"), F.max("_t").alias("_end"), F.count(F.lit(1)).alias("_n"),
-        F.min("event_ts").alias("session_start"), F.max("event_ts").alias("session_end"),
-    )
-    stitch_w = Window.partitionBy("actor").orderBy("_start", "_b", "_sid")
-    stitched = pieces.withColumn("_prev_end", F.lag("_end").over(stitch_w)).withColumn(
-        "_new", F.when(F.col("_prev_end").isNull() | (F.col("_start") - F.col("_prev_end") > gap_us), 1).otherwise(0)
-    ).withColumn("_gid", F.sum("_new").over(stitch_w.rowsBetween(Window.unboundedPreceding, 0)))
-    out = stitched.groupBy("actor", "_gid").agg(
-        F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
-        F.sum("_n").alias("invoice_count"),
-    )
-    return select_typed(out, SESSION_COLUMNS)
+    by_day = first_prints.withColumn("_day", F.to_date("event_ts"))
+    return joined_sessions(session_pieces(by_day, gap, ["actor", "_day"]), gap)
 
 
 def invoice_print_history(changes: DataFrame) -> DataFrame:

@@ -36,8 +36,8 @@ def printed_by_stream(spark: SparkSession, folder: str, state_dir: str | None =
     """Run the change stream to the end (resuming from ``state_dir`` if given) and return the table."""
     erp = ErpTables(spark, folder)
     state_dir = state_dir or fresh_output_dir(spark, "printed_by_stream")
-    stream.run_to_end(stream.start_first_print_stream(
-        spark, table_path(folder, "invoice_changes"), state_dir, extensions=ops.extension_rows(erp.invoices)
+    stream.run_to_end(stream.start_attribution_stream(
+        spark, table_path(folder, "invoice_changes"), state_dir, ops.extension_rows(erp.invoices)
     ))
     return stream.streamed_attribution(spark, state_dir)
 
@@ -60,10 +60,10 @@ def first_prints_by_user(spark: SparkSession, folder: str) -> DataFrame:
 def print_batch_sessions(
     spark: SparkSession, folder: str, gap: dt.timedelta = ops.DEFAULT_SESSION_GAP, state_dir: str | None = None
 ) -> DataFrame:
-    """Run the change stream to the end (resuming from ``state_dir``) and group first prints into sessions."""
+    """Run the change stream to the end (resuming from ``state_dir``, with its ``gap``) and return the print sessions."""
     state_dir = state_dir or fresh_output_dir(spark, "print_batch_sessions")
-    stream.run_to_end(stream.start_first_print_stream(spark, table_path(folder, "invoice_changes"), state_dir))
-    return ops.print_sessions(stream.streamed_first_prints(spark, state_dir), gap)
+    stream.run_to_end(stream.start_session_stream(spark, table_path(folder, "invoice_changes"), state_dir, gap))
+    return stream.streamed_sessions(spark, state_dir, gap)
 
 
 def invoice_print_history(spark: SparkSession, folder: str) -> DataFrame:

@@ -41,7 +41,8 @@ def has_version(spark: SparkSession, path: str, version: int | None = None) -> b
 def current_buckets(spark: SparkSession, path: str) -> dict[int, str]:
     """Where the last complete version of each bucket lies."""
     named = _versions(spark, path).select("version", F.explode("buckets").alias("b")).groupBy("b.bucket")
-    return {r.bucket: r.last.folder for r in named.agg(F.max(F.struct("version", "b.folder")).alias("last")).collect()}
+    last = named.agg(F.max(F.struct("version", "b.folder")).alias("last")).collect()
+    return {r.bucket: r.last.folder for r in last if r.last.folder}
 
 
 def _read(spark: SparkSession, found: dict[int, str], schema: str, only: set[int] | None = None) -> DataFrame:
@@ -59,12 +60,14 @@ def _name_version(spark: SparkSession, path: str, version: int, buckets: dict[in
     named.coalesce(1).write.mode("append").parquet(f"{path}/versions")
 
 
-def write_version(rows: DataFrame, path: str, version: int, key: str, buckets: int = BUCKETS) -> None:
-    """Write ``rows`` in place of the buckets of the table at ``path`` that they fall into."""
+def write_version(
+    rows: DataFrame, path: str, version: int, key: str, buckets: int = BUCKETS, emptied: set[int] = frozenset()
+) -> None:
+    """Write ``rows`` in place of the buckets of the table at ``path`` that they fall into, and of ``emptied`` ones."""
     spark, folder = rows.sparkSession, f"{path}/data-{uuid.uuid4().hex}"
     dealt = rows.withColumn("bucket", _bucket(key, buckets)).repartition("bucket").persist()
     dealt.write.partitionBy("bucket").parquet(folder)
-    found = {r.bucket: folder for r in dealt.select("bucket").distinct().collect()}  # at most ``buckets`` rows
+    found = dict.fromkeys(emptied) | {r.bucket: folder for r in dealt.select("bucket").distinct().collect()}
     dealt.unpersist()
     _name_version(spark, path, version, found)
 
@@ -81,10 +84,15 @@ def matching_rows(rows: DataFrame, path: str, key: str, schema: str, buckets: in
     return _read(spark, current_buckets(spark, path), schema, touched).join(rows.select(key), key, "left_semi")
 
 
-def upsert(rows: DataFrame, path: str, version: int, key: str, schema: str, buckets: int = BUCKETS) -> None:
-    """Add ``rows`` to the table, in place of those with the same ``key``, as the next version."""
-    spark = rows.sparkSession
+def upsert(
+    rows: DataFrame, path: str, version: int, key: str, schema: str, buckets: int = BUCKETS, replaced: DataFrame | None = None
+) -> None:
+    """Add ``rows`` to the table as the next version, in place of those with the same ``key``.
+
+    ``replaced`` names the keys whose rows go, if these are more than the keys of ``rows``.
+    """
+    spark, keys = rows.sparkSession, (rows if replaced is None else replaced).select(key)
     if not has_version(spark, path, version):
-        touched = {r[0] for r in rows.select(_bucket(key, buckets)).distinct().collect()}
-        kept = _read(spark, current_buckets(spark, path), schema, touched).join(rows.select(key), key, "left_anti")
-        write_version(kept.unionByName(rows), path, version, key, buckets)
+        touched = {r[0] for r in keys.select(_bucket(key, buckets)).distinct().collect()}
+        kept = _read(spark, current_buckets(spark, path), schema, touched).join(keys, key, "left_anti")
+        write_version(kept.unionByName(rows), path, version, key, buckets, touched)

@@ -51,12 +51,12 @@ def test_stream_equals_batch_across_batches_and_a_restart(spark, sf_odd):
     on_file = ops.extension_rows(erp.invoices)
     for part in range(3):
         shuffled.filter(F.col("_part") == part).drop("_part").write.parquet(os.path.join(feed, f"part{part}"))
-    stream.run_to_end(stream.start_first_print_stream(spark, os.path.join(feed, "part*"), state, max_files_per_trigger=1, extensions=on_file))
+    stream.run_to_end(stream.start_attribution_stream(spark, os.path.join(feed, "part*"), state, max_files_per_trigger=1, extensions=on_file))
     halfway = ops.printed_by_upsert(on_file, ops.first_print_events(spark.read.parquet(os.path.join(feed, "part*"))))
     assert spark_rows(stream.streamed_attribution(spark, state)) == spark_rows(halfway)
     for part in range(3, 6):
         shuffled.filter(F.col("_part") == part).drop("_part").write.parquet(os.path.join(feed, f"part{part}"))
-    stream.run_to_end(stream.start_first_print_stream(spark, os.path.join(feed, "part*"), state, max_files_per_trigger=2, extensions=on_file))
+    stream.run_to_end(stream.start_attribution_stream(spark, os.path.join(feed, "part*"), state, max_files_per_trigger=2, extensions=on_file))
     streamed = stream.streamed_attribution(spark, state)
     batch = ops.printed_by_upsert(ops.extension_rows(erp.invoices), ops.first_print_events(changes))
     assert spark_rows(streamed) == spark_rows(batch)
@@ -71,6 +71,17 @@ def test_a_replayed_batch_changes_nothing(spark, tmp_path):
     assert sorted(map(tuple, current_version(spark, path, schema).collect())) == [("a", 1), ("b", 2), ("c", 2)]
 
 
+def test_streamed_sessions_equal_batch_whatever_the_order(spark, sf_odd, tmp_path):
+    changes = ErpTables(spark, sf_odd).invoice_changes
+    feed, state = tmp_path / "feed", str(tmp_path / "state")
+    part = F.abs(F.hash("event_id", F.col("event_ts").cast("string"))) % 4
+    for i in range(4):
+        changes.filter(part == i).write.parquet(str(feed / f"part{i}"))
+        stream.run_to_end(stream.start_session_stream(spark, str(feed / "part*"), state))
+        so_far = ops.print_sessions(ops.first_print_events(spark.read.parquet(str(feed / "part*"))))
+        assert spark_rows(stream.streamed_sessions(spark, state)) == spark_rows(so_far)
+
+
 def test_a_batch_rewrites_only_the_buckets_it_touches(spark, tmp_path):
     path, schema = str(tmp_path), "k string, v long"
     upsert(spark.range(2000).selectExpr("string(id) AS k", "id AS v"), path, 0, "k", schema)

@@ -27,12 +27,12 @@ class TextEncoder:
 
     A text is cut at single spaces, where such a tokenizer always starts a new
     token, and each word's ids are kept in tables of at most ``limit`` words.
-    Control tokens are never made from a text: their names in it are ordinary text.
+    Texts that hold the name of a control token go to the tokenizer as they are.
     """
 
     def __init__(self, path: str, limit: int = 700_000):
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.control = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.limit = limit
         self.keeps_space = self._ids(" a") != self._ids("a")
         self.lower = self._ids("A") == self._ids("a")
@@ -85,6 +85,8 @@ class TextEncoder:
         if max(len(self.after_space), len(self.at_start)) > self.limit:
             self.after_space.clear()
             self.at_start.clear()
+        if any(name in text for name in self.control):
+            return self._ids(text)
         words = text.split(" ")
         found = list(map(self.after_space.get, words))
         found[0] = self._word(words[0], "")

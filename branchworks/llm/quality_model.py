@@ -52,25 +52,31 @@ class ByteConvNet:
         out += (embedded @ w["right"])[1:]
         return out
 
-    def _strongest(self, texts: list[bytes]) -> np.ndarray:
-        """The strongest response of each filter over each text."""
+    def _strongest(self, texts: list[bytes], goes_on: list[bool]) -> np.ndarray:
+        """The strongest response of each filter over each text.
+
+        The last chunk of a text is filled up with zeros. One that goes on in the next piece has no such chunk.
+        """
         rows, starts, ends = self._rows(texts)
-        edges = np.column_stack([starts, ends]).ravel()[:-1]
-        return np.maximum.reduceat(self._responses(rows), edges)[::2]
+        out = self._responses(rows)
+        edges = np.column_stack([starts, ends - goes_on]).ravel()
+        return np.maximum.reduceat(out, edges[edges < len(out)])[::2]
 
     def predict(self, texts: list[bytes]) -> np.ndarray:
         """Probability of label 1 for each text; every byte of it is read."""
         best = np.full((len(texts), len(self.weights["mix"])), -np.inf, np.float32)
-        group: list[tuple[int, bytes]] = []
+        group: list[tuple[int, bytes, bool]] = []
         held = 0
 
         def reduce_group() -> None:
-            np.maximum.at(best, [i for i, _ in group], self._strongest([t for _, t in group]))
+            places, pieces, goes_on = zip(*group, strict=True)
+            np.maximum.at(best, list(places), self._strongest(pieces, goes_on))
 
         for i, text in enumerate(texts):
             # The pieces of a long text overlap by a stride, so no chunk is lost between them.
             for at in range(0, max(1, len(text) - STRIDE), SEGMENT):
-                group.append((i, text[at : at + SEGMENT + STRIDE]))
+                end = at + SEGMENT + STRIDE
+                group.append((i, text[at:end], end < len(text)))
                 held += len(group[-1][1])
                 if held >= SEGMENT:
                     reduce_group()
@@ -127,7 +133,8 @@ def train_quality_model(documents: DataFrame, labels: DataFrame, sample_rows: in
     chosen = labels.where("quality is not null and doc_id is not null").select("doc_id", "quality")
     chosen = hash_sample(chosen, "doc_id", sample_rows)
     texts = documents.select("doc_id", F.col("text").cast("binary").alias("text"))
-    rows = sorted(texts.join(F.broadcast(chosen), "doc_id").collect())  # at most 2 * sample_rows ids are sent
+    rows = texts.join(F.broadcast(chosen), "doc_id").collect()  # at most 2 * sample_rows ids are sent
+    rows.sort(key=lambda r: (r.doc_id, r.text is not None, bytes(r.text or b""), r.quality))
     model = ByteConvNet()
     if rows:
         model.fit([bytes(r.text or b"") for r in rows], np.array([r.quality for r in rows], np.float32))

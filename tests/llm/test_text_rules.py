@@ -292,3 +292,17 @@ def test_turn_rows(spark):
     records = chat_format.turn_records(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"))
     found = {r.conv_id: [tuple(t) for t in r.turns] for r in chat_format.format_chats(records).collect()}
     assert found == {1: [("user", ""), ("user", ""), ("assistant", "b")], 2: [("", "c")]}
+
+
+def test_long_texts_score_the_same_in_pieces(monkeypatch):
+    model, rnd = quality_model.ByteConvNet(), random.Random(3)
+    texts = [bytes(rnd.choices(range(32, 127), k=n)) for n in (0, 1, 7, 64, 100, 129, 400, 1000, 1024)]
+    whole = model.predict(texts)
+    monkeypatch.setattr(quality_model, "SEGMENT", 8 * quality_model.STRIDE)
+    assert np.allclose(model.predict(texts), whole, atol=1e-6)
+
+
+def test_model_learns_from_repeated_ids(spark):
+    documents = spark.createDataFrame([(1, None), (1, "text"), (1, "text"), (2, "x")], "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 1), (2, 0), (2, None)], "doc_id long, quality int")
+    assert quality_model.quality_scores(documents, labels).count() == 4

@@ -65,6 +65,10 @@ MIN_MAX_COLUMNS = parse_columns(
     "lead_time_days int, recent_demand decimal(29,9), monthly_demand decimal(38,9), "
     "lead_time_demand decimal(38,9), min_too_low boolean, max_too_high boolean, max_below_min boolean"
 )
+DEAD_STOCK_COLUMNS = parse_columns(
+    "inv_mast_uid bigint, location_id bigint, item_id string, supplier_id bigint, qty_on_hand decimal(19,9), "
+    "qty_allocated decimal(19,9), unit_cost decimal(19,9), stock_value decimal(38,2), last_demand_month date"
+)
 BIN_KEY = ["inv_mast_uid", "location_id", "bin"]
 
 
@@ -287,3 +291,29 @@ def min_max_review(
         "max_too_high": (high > 0) & (high > F.col("recent_demand")),
         "max_below_min": high < low,
     }), MIN_MAX_COLUMNS)
+
+
+def dead_stock_review(
+    item_locations: DataFrame, item_master: DataFrame, usage: DataFrame, as_of: dt.datetime, months: int = 12
+) -> DataFrame:
+    """Stock that had no demand for ``months`` months before that of ``as_of``, nor since, with its value.
+
+    Items created in that time are too new to judge and left out. The unit cost is that of the item's primary
+    supplier.
+    """
+    start = as_of.year * 12 + as_of.month - 1 - months
+    opens = ntz_lit(dt.datetime(start // 12, start % 12 + 1, 1))
+    key = ["inv_mast_uid", "location_id"]
+    last = usage.filter(F.col("inv_period_usage") > 0).groupBy(*key).agg(
+        F.max(F.make_date("year_for_period", "period", F.lit(1))).alias("last_demand_month")
+    )
+    own = F.filter("suppliers", lambda s: s["supplier_id"] == F.col("primary_supplier_id"))
+    items = item_master.select(
+        "inv_mast_uid", "item_id", F.col("primary_supplier_id").alias("supplier_id"), "date_created",
+        F.array_min(F.transform(own, lambda s: s["cost"])).alias("unit_cost"),
+    )
+    rows = item_locations.filter(F.col("qty_on_hand") > 0).join(last, key, "left").join(items, "inv_mast_uid", "left")
+    idle = F.col("last_demand_month").isNull() | (F.col("last_demand_month") < F.to_date(opens))
+    old = F.col("date_created").isNull() | (F.col("date_created") < opens)
+    value = F.round(F.col("qty_on_hand") * F.col("unit_cost"), 2)
+    return select_typed(rows.filter(idle & old).withColumn("stock_value", value), DEAD_STOCK_COLUMNS)

@@ -141,3 +141,23 @@ SELECT inv_mast_uid, location_id, item_id, inv_min, inv_max, lead_time_days, rec
        COALESCE(inv_max, 0) < COALESCE(inv_min, 0) AS max_below_min
 FROM q
 """
+
+DEAD_STOCK_REVIEW_SQL = """
+WITH demand AS (
+    SELECT inv_mast_uid, location_id, max(make_date(year_for_period, period, 1)) AS last_demand_month
+    FROM period_usage WHERE inv_period_usage > 0 GROUP BY ALL
+), costs AS (
+    SELECT inv_mast_uid, min(s.cost) AS unit_cost
+    FROM (SELECT inv_mast_uid, primary_supplier_id, unnest(suppliers) AS s FROM item_master)
+    WHERE s.supplier_id = primary_supplier_id GROUP BY ALL
+)
+SELECT l.inv_mast_uid, l.location_id, i.item_id, i.primary_supplier_id AS supplier_id, l.qty_on_hand, l.qty_allocated,
+       c.unit_cost, round(l.qty_on_hand::DECIMAL(19,9) * c.unit_cost::DECIMAL(19,9), 2) AS stock_value, d.last_demand_month
+FROM item_locations l
+LEFT JOIN item_master i USING (inv_mast_uid)
+LEFT JOIN costs c USING (inv_mast_uid)
+LEFT JOIN demand d ON d.inv_mast_uid = l.inv_mast_uid AND d.location_id = l.location_id
+WHERE l.qty_on_hand > 0
+  AND (d.last_demand_month IS NULL OR d.last_demand_month < DATE '2025-07-01')
+  AND (i.date_created IS NULL OR i.date_created < TIMESTAMP '2025-07-01')
+"""

@@ -84,3 +84,9 @@ def demand_forecast(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAU
     """Expected monthly demand per item and stocking location, with what superseded items passed on."""
     erp = ErpTables(spark, folder)
     return forecast.demand_forecast(usage_next_state(spark, folder, as_of), erp.item_locations, erp.item_master, as_of, months)
+
+
+def dead_stock_review(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAULT_AS_OF, months: int = 12) -> DataFrame:
+    """Stock without demand for ``months`` months, with its value and supplier, for returns and clearance."""
+    erp = ErpTables(spark, folder)
+    return ops.dead_stock_review(erp.item_locations, erp.item_master, erp.period_usage, as_of, months)

@@ -29,6 +29,7 @@ CASES = [
     ("lost_bin_moves", inv_jobs.lost_bin_moves, inv_ref.LOST_BIN_MOVES_SQL, inv.LOST_MOVE_COLUMNS),
     ("item_delete_blockers", inv_jobs.item_delete_blockers, inv_ref.ITEM_DELETE_BLOCKERS_SQL, inv.DELETE_BLOCKER_COLUMNS),
     ("min_max_review", inv_jobs.min_max_review, inv_ref.MIN_MAX_REVIEW_SQL, inv.MIN_MAX_COLUMNS),
+    ("dead_stock_review", inv_jobs.dead_stock_review, inv_ref.DEAD_STOCK_REVIEW_SQL, inv.DEAD_STOCK_COLUMNS),
     ("order_price_audit", ord_jobs.order_price_audit, ord_ref.ORDER_PRICE_AUDIT_SQL, ord_ops.PRICE_AUDIT_COLUMNS),
     ("open_order_supply", ord_jobs.open_order_supply, ord_ref.OPEN_ORDER_SUPPLY_SQL, ord_ops.SUPPLY_COLUMNS),
 ]
@@ -44,6 +45,34 @@ def test_matches_reference_sql(spark, tables_dir, name, job, sql, columns):
 AS_OF = dt.datetime(2026, 7, 1)
 
 
+def test_dead_stock_by_hand(spark):
+    # Made-up items: 1 sold last in June 2025, 2 in July 2025, 3 is new, 4 is unknown, 5 sells again after the run.
+    items = [(i, f"i{i}", 9, dt.datetime(2025, 7 if i == 3 else 6, 1), [(9, 2.5), (9, 1.115), (8, 0.5)]) for i in (1, 2, 3, 5)]
+    master = spark.createDataFrame(
+        items, "inv_mast_uid long, item_id string, primary_supplier_id long, date_created timestamp_ntz, "
+        "suppliers array<struct<supplier_id: long, cost: double>>"
+    ).withColumn("suppliers", F.col("suppliers").cast("array<struct<supplier_id: bigint, cost: decimal(19,9)>>"))
+    places = spark.createDataFrame([(i, 10, q, None) for i, q in ((1, 1), (2, 1), (3, 1), (4, 1), (5, 1), (6, 0))],
+                                   "inv_mast_uid long, location_id long, qty_on_hand int, qty_allocated int")
+    places = places.withColumn("qty_on_hand", F.col("qty_on_hand").cast("decimal(19,9)"))
+    usage = spark.createDataFrame([(1, 10, 2025, 6, 1), (1, 10, 2026, 1, 0), (2, 10, 2025, 7, 1), (5, 10, 2026, 8, 1)],
+                                  "inv_mast_uid long, location_id long, year_for_period int, period int, inv_period_usage int")
+    found = {r.inv_mast_uid: r for r in inv.dead_stock_review(places, master, usage, AS_OF).collect()}
+    assert set(found) == {1, 4} and str(found[1].stock_value) == "1.12" and found[1].last_demand_month == dt.date(2025, 6, 1)
+    assert (found[4].item_id, found[4].stock_value, found[4].last_demand_month) == (None, None, None)
+
+
+def test_an_accessory_on_a_deleted_line_is_added_again(spark):
+    # Made-up order: the accessory's only line was deleted; its number stays taken.
+    lines = spark.createDataFrame([(1, 1, 7, None, "N"), (1, 5, 8, 1, "Y")],
+                                  "order_no long, line_no int, inv_mast_uid long, parent_line_no int, delete_flag string")
+    lines = lines.withColumn("qty_ordered", F.lit(2).cast("decimal(19,9)"))
+    master = spark.createDataFrame([(7, [(8, 3, "Y")])], "inv_mast_uid long, accessories array<struct<accessory_uid: long, qty: int, mandatory_flag: string>>")
+    master = master.withColumn("accessories", F.col("accessories").cast("array<struct<accessory_uid: bigint, qty: decimal(19,9), mandatory_flag: string>>"))
+    (added,) = ord_ops.mandatory_accessories(lines, master).collect()
+    assert tuple(added)[:4] == (1, 6, 1, 8) and added.qty == 3
+
+
 def test_future_cost_update_is_repeatable(spark, sf_odd, tmp_path):
     times = [AS_OF, AS_OF + dt.timedelta(hours=2)]
     first, second = (inv_jobs.future_cost_update(spark, sf_odd, at, str(tmp_path)).count() for at in times)

@@ -29,6 +29,8 @@ TEMPLATES = {
     "mit": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
     "mpl-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
 }
+# Words without which a notice is another license's, as most of its words are the same.
+TELLING = {"apache-2.0": "apache", "cc-by-nc": "nc", "gpl": "gnu", "mpl-2.0": "mozilla"}
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -76,29 +78,32 @@ def word_order(documents: DataFrame, words: list[str]) -> list[str]:
     return sorted(words, key=lambda w: (known.get(w, 0), w))
 
 
-def _prefix_table(documents: DataFrame, order: list[str], templates: dict[str, str], threshold: float) -> DataFrame:
+def _prefix_table(
+    documents: DataFrame, order: list[str], templates: dict[str, str], telling: dict[str, str], threshold: float
+) -> DataFrame:
     """Each template under each of its prefix words."""
     rows = []
     for label, text in templates.items():
         words = sorted(_words(text), key=order.index)
         need = math.ceil(threshold * len(words))
-        rows += [(words[i], label, i + 1, need, words) for i in range(len(words) - need + 1)]
-    return documents.sparkSession.createDataFrame(rows, "word string, label string, place int, need int, words array<string>")
+        rows += [(words[i], label, i + 1, need, words, _words(telling.get(label, ""))) for i in range(len(words) - need + 1)]
+    return documents.sparkSession.createDataFrame(rows, "word string, label string, place int, need int, words array<string>, telling array<string>")
 
 
 def license_labels(
-    documents: DataFrame, templates: dict[str, str] = TEMPLATES, phrases: dict[str, str] = PHRASES, threshold: float = 0.8
+    documents: DataFrame, templates: dict[str, str] = TEMPLATES, phrases: dict[str, str] = PHRASES, threshold: float = 0.8,
+    telling: dict[str, str] = TELLING,
 ) -> DataFrame:
     """Per document row: words, phrase places, labels and a score.
 
     ``n_base``, ``first_word`` and ``last_word`` tell how many phrases stand in the text and where the first
     and last start; ``labels`` adds those of the templates found; ``score`` is 1 with a phrase, else the best
-    containment of a matched template, else 0. Null texts are empty, repeated rows are each labelled, and
+    containment of a matched template, else 0. A template also needs its ``telling`` words. Null texts are empty, repeated rows are each labelled, and
     columns besides ``doc_id`` and ``text`` are ignored.
     """
     texts = documents.select("doc_id", F.col("text").cast("string").alias("text"))
     order = word_order(texts, sorted({w for t in templates.values() for w in _words(t)}))
-    index = _prefix_table(documents, order, templates, threshold)
+    index = _prefix_table(documents, order, templates, telling, threshold)
     prefixes = _literals(sorted({r["word"] for r in index.select("word").collect()}))
 
     longest = max((len(re.split(SEPARATORS, t)) for t in templates.values()), default=1)
@@ -116,7 +121,8 @@ def license_labels(
     rest = 1 + F.least(F.size("words") - F.col("place"), F.size("known") - F.array_position("known", F.col("word")))
     close = shared.join(F.broadcast(index), "word").where((F.size("known") >= F.col("need")) & (rest >= F.col("need")))
     overlap = F.size(F.array_intersect("known", "words"))
-    matched = close.where(overlap >= F.col("need")).groupBy("row").agg(
+    told = F.size(F.array_except("telling", "known")) == 0
+    matched = close.where((overlap >= F.col("need")) & told).groupBy("row").agg(
         F.collect_set("label").alias("matched"), F.max(overlap / F.size("words")).alias("containment")
     )
 

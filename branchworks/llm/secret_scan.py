@@ -1,9 +1,11 @@
 """Secret scans that also look inside encoded text.
 
-URL and Unicode escapes are replaced until none are left, and each text on the way is searched. It carries the
-place in the original text of each of its characters, so every finding is reported there. Base64 runs are
-decoded, over line breaks too, and decompressed, and what they hold is searched to any depth, text or not. That depends on the run alone: it is
-done once for equal runs and reported wherever one stands.
+A text is searched as it is, with its URL and Unicode escapes replaced once, and with escapes replaced until none
+are left. Each character keeps its place in the original text, so every finding is reported there. Base64 runs are
+decoded, over line breaks too, and decompressed, and what they hold is searched to any depth, text or not. That
+depends on the run alone: it is done once for equal runs and reported wherever one stands. Time grows with the
+length of the text and of what it unpacks to, and unpacked content is never held whole unless packed data inside it
+needs that.
 """
 
 from __future__ import annotations
@@ -12,7 +14,9 @@ import base64
 import bz2
 import re
 import zlib
-from collections.abc import Iterator
+from array import array
+from collections.abc import Callable, Iterator
+from hashlib import blake2b
 from urllib.parse import unquote
 
 import numpy as np
@@ -31,6 +35,10 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 
 ESCAPES = re.compile(r"(?:%[0-9A-Fa-f]{2})+|\\u(?:[0-9A-Fa-f]{4}|\{[0-9A-Fa-f]{1,6}\})|\\x[0-9A-Fa-f]{2}")
+# All characters of an escape lie in one such stretch, however deep it is nested.
+STRETCH = re.compile(r"[%\\][%\\xu{}0-9A-Fa-f]*")
+LAST_ESCAPE = re.compile(r"(?:%[0-9A-Fa-f]{2}|\\u(?:[0-9A-Fa-f]{4}|\{[0-9A-Fa-f]{1,6}\})|\\x[0-9A-Fa-f]{2})\Z")
+LONGEST_ESCAPE = len(r"\u{10ffff}")
 BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2}")
 NEXT_LINE = re.compile(r"\r?\n[ \t]*([A-Za-z0-9+/_-]+={0,2})")
 URL_SAFE = str.maketrans("-_", "+/")
@@ -43,11 +51,17 @@ UNPACKERS = {
     b"BZh": bz2.BZ2Decompressor,
     b"\x28\xb5\x2f\xfd": lambda: zstandard.ZstdDecompressor().decompressobj(),
 }
-STEP = 1024  # compressed bytes unpacked at once: they may become a million times as many
-PART = 4_000_000  # unpacked bytes searched at once, or more if no secret or base64 run may be cut before
+STEP = 64  # compressed bytes unpacked at once: they may become many thousand times as many
+PART = 4_000_000  # unpacked bytes searched at once
+OVERLAP = 65_536  # bytes searched again with the next part if there is no safe place to cut
 INSIDE = b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=.:%\\{}\"'- \t\r\n\0"
 BREAKS = bytes(b if b in INSIDE else 1 for b in range(256))  # 1 for all that no secret, escape or run has inside
 
+# Base64 of packed data, which can only be read from its start.
+PACKED_STARTS = (b"H4sI", b"eA", b"eF", b"eJ", b"eN", b"Qlpo", b"KLUv")
+PACKED = re.compile(rb"(?<![A-Za-z0-9+/_-])(?:" + b"|".join(PACKED_STARTS) + b")")
+SPACES = re.compile(rb" {2,}")
+
 SPANS = "array<struct<kind: string, start: bigint, end: bigint>>"
 
 
@@ -69,23 +83,55 @@ def _unpacked(data: bytes) -> Iterator[bytes]:
         while new := next((new for start, new in UNPACKERS.items() if data.startswith(start)), None):
             unpacker, at = new(), 0
             while at < len(data) and not unpacker.eof:
-                yield unpacker.decompress(data[at : at + STEP])
+                if isinstance(unpacker, bz2.BZ2Decompressor):  # the only one that makes gigabytes of a few bytes
+                    yield unpacker.decompress(data[at : at + STEP], PART)
+                    while not (unpacker.eof or unpacker.needs_input):
+                        yield unpacker.decompress(b"", PART)
+                else:
+                    yield unpacker.decompress(data[at : at + STEP])
                 at += STEP
             data = unpacker.unused_data + data[at:] if unpacker.eof else b""
     except (zlib.error, OSError, EOFError, zstandard.ZstdError):
         pass
 
 
+def _holds_packed(part: bytes) -> bool:
+    plain = part.replace(b"\0", b"")
+    return any(start in plain for start in PACKED_STARTS) and bool(PACKED.search(plain))
+
+
+def _again(part: bytes) -> bytes:
+    """The end of a part, to search with the next one: from a line's start, or a whole number of base64 groups into a run."""
+    at = len(part) - OVERLAP
+    if line := part.find(b"\n", at) + 1:
+        return part[line:]
+    run = max(part.rfind(b, 0, at) for b in (b" ", b"\n", b"\t", b"\r", b"=", b":", b"'", b'"')) + 1
+    return part[at - (at - run) % 4 :]
+
+
 def _parts(data: bytes) -> Iterator[bytes]:
-    """The data, then its unpacked content in parts that end where nothing to find is cut."""
+    """The data, then its unpacked content in parts.
+
+    They end where nothing to find is cut. Where there is no such place, parts overlap, unless the content holds
+    base64 of packed data: that is kept whole.
+    """
     yield data
     held, size = [], 0
     for piece in _unpacked(data):
         held.append(piece)
         size += len(piece)
-        if size >= PART and (cut := piece.translate(BREAKS).rfind(b"\1") + 1):
+        if size < PART:
+            continue
+        if cut := piece.translate(BREAKS).rfind(b"\1") + 1:
             yield b"".join([*held[:-1], piece[:cut]])
             held, size = [piece[cut:]], len(piece) - cut
+            continue
+        part = b"".join(held)
+        part = SPACES.sub(b" ", part) if b"  " in part else part  # only kinds are told inside, and any number of spaces is as good as one
+        if len(part) >= max(PART // 2, 2 * OVERLAP) and not _holds_packed(part):
+            yield part
+            part = _again(part)
+        held, size = [part], min(len(part), PART // 2)
     if size:
         yield b"".join(held)
 
@@ -119,23 +165,51 @@ def _unescape(escape: str) -> str:
     return chr(code) if code < 0x110000 and not 0xD800 <= code < 0xE000 else escape
 
 
-def _unescaped(text: str) -> tuple[str, np.ndarray, np.ndarray] | None:
-    """The text with its escapes replaced, and the start and end here of each of its characters; None if it stays as it is."""
-    if "%" not in text and "\\" not in text:
-        return None
+def _undone_once(escapes: str) -> tuple[str, np.ndarray, np.ndarray]:
+    new = _unescape(escapes)
+    return new, np.zeros(len(new), int), np.full(len(new), len(escapes))
+
+
+def _undone(stretch: str) -> tuple[str, array, array]:
+    """The stretch without escapes. Each is replaced once it is complete, which may complete another one."""
+    chars, starts, ends = [], array("q"), array("q")
+    for i, char in enumerate(stretch):
+        chars.append(char)
+        starts.append(i)
+        ends.append(i + 1)
+        while (m := LAST_ESCAPE.search("".join(chars[-LONGEST_ESCAPE:]))) and (new := _unescape(m[0])) != m[0]:
+            first = len(chars) - len(m[0])
+            chars[first:] = [new]
+            del starts[first + 1 :], ends[first:]
+            ends.append(i + 1)
+    return "".join(chars), starts, ends
+
+
+def _replaced(text: str, pattern: re.Pattern, undo: Callable) -> tuple[str, np.ndarray, np.ndarray]:
+    """The text with each match undone, and the start and end in ``text`` of each of its characters."""
     parts, starts, ends, at = [], [], [], 0
-    for m in ESCAPES.finditer(text):
-        new = _unescape(m[0])
+    for m in pattern.finditer(text):
+        new, a, b = undo(m[0])
         plain = np.arange(at, m.start())
         parts += [text[at : m.start()], new]
-        starts += [plain, np.full(len(new), m.start())]
-        ends += [plain + 1, np.full(len(new), m.end())]
+        starts += [plain, np.asarray(a) + m.start()]
+        ends += [plain + 1, np.asarray(b) + m.start()]
         at = m.end()
-    new = "".join([*parts, text[at:]])
-    if new == text:
-        return None
     plain = np.arange(at, len(text))
-    return new, np.concatenate([*starts, plain]), np.concatenate([*ends, plain + 1])
+    return "".join([*parts, text[at:]]), np.concatenate([*starts, plain]), np.concatenate([*ends, plain + 1])
+
+
+def _has_escapes(text: str) -> bool:
+    return ("%" in text or "\\" in text) and bool(ESCAPES.search(text))
+
+
+def _unescaped(text: str) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
+    """The text with its escapes replaced once and, if that leaves or makes others, until none are left."""
+    if _has_escapes(text):
+        once = _replaced(text, ESCAPES, _undone_once)
+        yield once
+        if _has_escapes(once[0]):
+            yield _replaced(text, STRETCH, _undone)
 
 
 def _runs(text: str) -> Iterator[tuple[int, int, bytes]]:
@@ -160,18 +234,24 @@ def _runs(text: str) -> Iterator[tuple[int, int, bytes]]:
 
 def _kinds_inside(content: bytes) -> set[int]:
     """The kinds of all secrets in the content of a base64 run and in everything encoded in it."""
-    kinds, seen, work = set(), {content}, [content]
-    while work:
-        for text in _texts(work.pop()):
-            while text:
-                kinds.update(kind for _, kind, _ in find_secrets(text))
-                if len(kinds) == len(KINDS):
-                    return kinds
-                below = {inner for _, _, inner in _runs(text)} - seen
-                work += below
-                seen |= below
-                plain = _unescaped(text)
-                text = plain[0] if plain else ""
+    kinds, seen = set(), set()
+
+    def hidden(text: str) -> Iterator[bytes]:
+        for layer in (text, *(plain for plain, _, _ in _unescaped(text))):
+            kinds.update(kind for _, kind, _ in find_secrets(layer))
+            yield from (inner for _, _, inner in _runs(layer))
+
+    work = [iter([content])]  # what is left to search at each depth
+    while work and len(kinds) < len(KINDS):
+        found = next(work[-1], None)
+        if found is None:
+            work.pop()
+            continue
+        text = isinstance(found, str)
+        key = text, blake2b(found.encode("latin-1") if text else found, digest_size=16).digest()
+        if key not in seen:
+            seen.add(key)
+            work.append(hidden(found) if text else _texts(found))
     return kinds
 
 
@@ -179,10 +259,7 @@ def scan_text(text: str) -> tuple[list[tuple[int, int, int]], list[tuple[int, in
     """Secrets visible in ``text``, and those together with what its hidden layers hold."""
     visible = find_secrets(text)
     found, runs = set(visible), {(a, content): b for a, b, content in _runs(text)}
-    layer, starts, ends = text, None, None
-    while plain := _unescaped(layer):
-        layer, a, b = plain
-        starts, ends = (a, b) if starts is None else (starts[a], ends[b - 1])
+    for layer, starts, ends in _unescaped(text):
         found.update((int(starts[a]), kind, int(ends[b - 1])) for a, kind, b in find_secrets(layer))
         runs.update({(int(starts[a]), content): int(ends[b - 1]) for a, b, content in _runs(layer)})
     kinds = {content: _kinds_inside(content) for content in {content for _, content in runs}}

@@ -6,8 +6,11 @@ import gzip
 import hashlib
 import io
 import random
+import re
 import tarfile
 import textwrap
+import time
+import tracemalloc
 from collections import Counter
 from urllib.parse import quote
 
@@ -228,6 +231,58 @@ def test_secrets_in_any_encoded_content(monkeypatch):
     assert secret_scan.scan_text(large)[1] == [(0, 0, len(large))]
 
 
+def test_deeply_nested_escapes_take_little_time():
+    began = time.monotonic()
+    # Made up: each escape is completed by the one inside it, 200,000 deep.
+    for nested in ("d%" + "25" * 200_000 + "3D", "%6" + "%3" * 200_000 + "4=", "d\\x5C" + "x5C" * 200_000 + "x3D"):
+        text = f"é passwor{nested}hunter2secret"
+        assert (2, 0, len(text)) in secret_scan.scan_text(text)[1]
+    assert time.monotonic() - began < 60
+
+
+def test_escapes_are_undone_like_one_layer_at_a_time():
+    rnd = random.Random(5)
+    pieces = ["%", "\\", "x", "u", "{", "}", "2", "5", "3", "4", "1", "d", "C", "%25", "\\x5c", "\\u0025", "\\u{33}", " ", "z", "%5C", "%41", "\\ud800"]
+    for _ in range(3000):
+        text = "".join(rnd.choices(pieces, k=rnd.randint(1, 14)))
+        layers = list(secret_scan._unescaped(text))
+        for plain, starts, ends in layers:
+            assert len(plain) == len(starts) == len(ends)
+        for plain, starts, ends in layers[1:]:
+            assert [*starts[1:]] == [*ends[:-1]] and (not plain or (starts[0], ends[-1]) == (0, len(text)))
+            assert all(text[a] == c for c, a, b in zip(plain, starts, ends, strict=True) if b == a + 1)
+        if len(layers) == 2:
+            assert all(secret_scan._unescape(e) == e for e in secret_scan.ESCAPES.findall(layers[1][0]) if e[0] != "%")
+            assert not re.search("%[0-9A-Fa-f]{2}", layers[1][0])
+
+
+def test_large_unpacked_content_is_never_held_whole():
+    # Made up: a few hundred characters that unpack to 120 MB without a place to cut, with a secret at the end.
+    packer = bz2.BZ2Compressor()
+    packed = b"".join([*(packer.compress(b"z" * 4_000_000) for _ in range(30)), packer.compress(f" {SECRET}".encode()), packer.flush()])
+    tracemalloc.start()
+    found = secret_scan.scan_text(base64.b64encode(packed).decode())[1]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert [kind for _, kind, _ in found] == [0] and peak < 100_000_000
+
+
+def test_secrets_equal_a_plain_search(spark):
+    rnd = random.Random(11)
+    pieces = ["token", "API_KEY", "secret", '"', " ", "=", ": ", "AKIA", "Z9" * 9, "0af" * 9, "abc123", "\n", "é", "-", "passwd='x1y2z3'"]
+    texts = ["".join(rnd.choices(pieces, k=rnd.randint(0, 30))) for _ in range(400)]  # made up
+    rules = [
+        (r"""(?i:password|passwd|secret|token|api_?key)["']?[ ]*[:=][ ]*["']?([A-Za-z0-9+/_.=-]+)""", 1, 6),
+        ("(AKIA[A-Z0-9]+)", 1, 20), ("([0-9a-f]+)", 1, 24),
+    ]
+    rows = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    for row in secret_scan.secret_report(rows).collect():
+        hits = sorted((m.start(), k, m.end()) for k, (rule, group, least) in enumerate(rules) for m in re.finditer(rule, texts[row.doc_id]) if len(m[group]) >= least)
+        plain = ",".join(f"{secret_scan.KINDS[k]}:{a}:{b}" for a, k, b in hits)
+        assert row.base_sha256 == hashlib.sha256(plain.encode()).hexdigest()
+        assert [row.n_assign, row.n_access, row.n_hex] == [sum(k == kind for _, k, _ in hits) for kind in range(3)]
+
+
 def test_secret_report(spark):
     key = "AKIA" + "Z9" * 9  # made up
     text = f'{SECRET} "API_KEY": "abc" {key} {"0af" * 8} token=ab'
@@ -306,3 +361,10 @@ def test_model_learns_from_repeated_ids(spark):
     documents = spark.createDataFrame([(1, None), (1, "text"), (1, "text"), (2, "x")], "doc_id long, text string")
     labels = spark.createDataFrame([(1, 1), (2, 0), (2, None)], "doc_id long, quality int")
     assert quality_model.quality_scores(documents, labels).count() == 4
+
+
+def test_licenses_that_share_most_words_are_told_apart(spark):
+    texts = ["licensed under CC BY 4.0", "Licensed under CC BY-SA 4.0", "Licensed under CC BY-NC 4.0", "Licensed under the MIT License, Version 2.0", ""]
+    found = license_labels(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [r.labels for r in found] == ["cc-by", "cc-by", "cc-by,cc-by-nc", "", ""]
+    assert license_labels(spark.createDataFrame([], "doc_id long, text string")).collect() == []

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from branchworks.functions.common import flag_is, ntz_lit, parse_columns, select_typed
 from branchworks.functions.components import connected_components
+from branchworks.functions.ordered import bucketed_running_sum
 from branchworks.session import cut_lineage
 from branchworks.sources.csv_export import read_csv, write_csv
 
@@ -55,6 +56,10 @@ UNAPPLIED_COLUMNS = parse_columns(
     "receipt_amount decimal(19,2), applied_total decimal(29,2), unapplied decimal(30,2), "
     "invoice_count bigint"
 )
+STATEMENT_COLUMNS = parse_columns(
+    "customer_id bigint, customer_name string, invoice_no string, invoice_date timestamp_ntz, days_old int, "
+    "balance decimal(20,2), from_account decimal(38,2), due decimal(38,2)"
+)
 MERGE_COLUMNS = parse_columns(
     "customer_id bigint, survivor_id bigint, group_size bigint, order_count bigint, invoice_count bigint, balance decimal(38,2)"
 )
@@ -361,3 +366,30 @@ def unapplied_receipts(invoices: DataFrame) -> DataFrame:
         "applied_total", (F.col("_first.receipt_amount") - F.col("applied_total")).alias("unapplied"), "invoice_count",
     ).filter(F.col("unapplied") > 0)
     return select_typed(out, UNAPPLIED_COLUMNS)
+
+
+def open_invoice_statements(invoices: DataFrame, address_book: DataFrame, as_of: dt.date) -> DataFrame:
+    """Each open invoice with its age, and what the customer's money on account leaves of it.
+
+    Money on account is what receipts hold beyond the invoices they paid, and what was paid too much on other
+    invoices. It settles the oldest invoices first. Settled ones stay listed, so that the money can be posted.
+    """
+    money, zero = "decimal(38,2)", F.lit(0).cast("decimal(38,2)")
+    rows = invoices.select(
+        "customer_id", "invoice_no", "invoice_date",
+        (F.col("total_amount") - F.coalesce("amount_paid", F.lit(0).cast("decimal(19,2)"))).alias("balance"),
+    )
+    overpaid = rows.filter("balance < 0").select("customer_id", (-F.col("balance")).cast(money).alias("_money"))
+    unapplied = unapplied_receipts(invoices).select("customer_id", F.col("unapplied").cast(money).alias("_money"))
+    account = overpaid.unionByName(unapplied).groupBy("customer_id").agg(F.sum("_money").cast(money).alias("_account"))
+    rows = bucketed_running_sum(
+        rows.filter("balance > 0"), ["customer_id"], "invoice_date", ["invoice_no"], F.col("balance").cast(money), "_until"
+    )
+    names = address_book.select(F.col("id").alias("customer_id"), F.col("name").alias("customer_name"))
+    rows = rows.join(account, "customer_id", "left").join(names, "customer_id", "left")
+    left = F.coalesce("_account", zero) - (F.col("_until") - F.col("balance"))
+    rows = rows.withColumn("from_account", F.greatest(F.least(left, F.col("balance")), zero).cast(money))
+    return select_typed(rows.withColumns({
+        "due": F.col("balance") - F.col("from_account"),
+        "days_old": F.datediff(F.to_date(ntz_lit(as_of)), F.to_date("invoice_date")),
+    }), STATEMENT_COLUMNS)

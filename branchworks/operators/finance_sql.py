@@ -157,3 +157,15 @@ SELECT customer_id, survivor_id, group_size,
        COALESCE((SELECT sum(total_amount - COALESCE(amount_paid, 0)) FROM invoices i WHERE i.customer_id = s.customer_id), 0) AS balance
 FROM s
 """
+
+OPEN_INVOICE_STATEMENTS_SQL = f"""
+WITH b AS (SELECT customer_id, invoice_no, invoice_date, total_amount - COALESCE(amount_paid, 0) AS balance FROM invoices),
+m AS (SELECT customer_id, sum(money) AS account
+      FROM (SELECT customer_id, -balance AS money FROM b WHERE balance < 0
+            UNION ALL SELECT customer_id, unapplied FROM ({UNAPPLIED_RECEIPTS_SQL})) GROUP BY customer_id),
+o AS (SELECT *, sum(balance) OVER (PARTITION BY customer_id ORDER BY invoice_date, invoice_no) - balance AS older FROM b WHERE balance > 0),
+s AS (SELECT *, greatest(least(COALESCE(account, 0) - older, balance), 0) AS from_account FROM o LEFT JOIN m USING (customer_id))
+SELECT customer_id, name AS customer_name, invoice_no, invoice_date, date_diff('day', invoice_date::DATE, DATE '2026-07-01') AS days_old,
+       balance, from_account, balance - from_account AS due
+FROM s LEFT JOIN address_book ON id = customer_id
+"""

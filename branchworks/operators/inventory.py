@@ -9,6 +9,8 @@
 * Serial history: every order and transfer event that names a serial number,
   numbered per serial in time order with the previous document.
 * Lost moves: bin-to-bin moves whose two sides do not add up.
+* Rebalancing: transfers from branches with too much of an item to branches
+  that are short of it.
 * Item review: what keeps an item from being deleted, and whether its
   reorder settings still fit recent demand.
 """
@@ -69,6 +71,9 @@ DEAD_STOCK_COLUMNS = parse_columns(
     "inv_mast_uid bigint, location_id bigint, item_id string, supplier_id bigint, qty_on_hand decimal(19,9), "
     "qty_allocated decimal(19,9), unit_cost decimal(19,9), stock_value decimal(38,2), last_demand_month date"
 )
+REBALANCING_COLUMNS = parse_columns(
+    "inv_mast_uid bigint, item_id string, from_location_id bigint, to_location_id bigint, transfer_qty decimal(38,9)"
+)
 BIN_KEY = ["inv_mast_uid", "location_id", "bin"]
 
 
@@ -317,3 +322,45 @@ def dead_stock_review(
     old = F.col("date_created").isNull() | (F.col("date_created") < opens)
     value = F.round(F.col("qty_on_hand") * F.col("unit_cost"), 2)
     return select_typed(rows.filter(idle & old).withColumn("stock_value", value), DEAD_STOCK_COLUMNS)
+
+
+def branch_rebalancing(
+    item_locations: DataFrame, item_master: DataFrame, transfer_lines: DataFrame, loc_limit: int = DEFAULT_LOC_LIMIT
+) -> DataFrame:
+    """Transfers that move stock above an item's maximum to branches below its minimum.
+
+    What is already on its way counts for the branch that gets it. The largest need is served first, from the
+    largest excess. Needs and excesses of an item are laid side by side as running totals; where two overlap,
+    that much moves.
+    """
+    qty, zero = "decimal(38,9)", F.lit(0).cast("decimal(38,9)")
+
+    def value(column: str) -> Column:
+        return F.coalesce(F.col(column).cast("decimal(28,9)"), F.lit(0).cast("decimal(28,9)"))
+
+    received = F.aggregate("shipments", zero, lambda total, s: (total + F.coalesce(s["sku_qty_received"], zero)).cast(qty))
+    moving = transfer_lines.filter(flag_is(F.col("delete_flag"), "N") & flag_is(F.col("complete_flag"), "N"))
+    incoming = moving.groupBy("inv_mast_uid", F.col("to_location_id").alias("location_id")).agg(
+        F.sum(F.greatest(value("qty_to_transfer") - received, zero)).cast(qty).alias("_incoming")
+    )
+    branches = item_locations.filter(
+        (F.col("location_id") < loc_limit) & F.col("inv_min").isNotNull() & F.col("inv_max").isNotNull()
+        & (F.lower(stripped(F.col("replenishment_method"))) == "min/max")
+    ).join(incoming, ["inv_mast_uid", "location_id"], "left")
+    free = value("qty_on_hand") - value("qty_allocated") - value("qty_backordered")
+    branches = branches.withColumns({"_free": free.cast(qty), "_coming": (free + F.coalesce("_incoming", zero)).cast(qty)})
+    stocked = ~flag_is(F.col("discontinued"), "Y") & ~flag_is(F.col("stockable"), "N")
+
+    def side(rows: DataFrame, amount: Column, name: str) -> DataFrame:
+        rows = rows.select("inv_mast_uid", F.col("location_id").alias(name), amount.cast(qty).alias("_qty")).filter("_qty > 0")
+        order = Window.partitionBy("inv_mast_uid").orderBy(F.col("_qty").desc(), name).rowsBetween(Window.unboundedPreceding, 0)
+        end = F.sum("_qty").over(order).cast(qty)
+        return rows.select("inv_mast_uid", name, (end - F.col("_qty")).cast(qty).alias(f"_since_{name}"), end.alias(f"_until_{name}"))
+
+    gives = side(branches.filter("_free > inv_max"), F.col("_free") - F.col("inv_max"), "from_location_id")
+    needs = side(branches.filter(stocked & (F.col("_coming") < F.col("inv_min"))), F.col("inv_max") - F.col("_coming"), "to_location_id")
+    moves = gives.join(needs, "inv_mast_uid").withColumn(
+        "transfer_qty",
+        F.least("_until_from_location_id", "_until_to_location_id") - F.greatest("_since_from_location_id", "_since_to_location_id"),
+    ).filter("transfer_qty > 0")
+    return select_typed(moves.join(item_master.select("inv_mast_uid", "item_id"), "inv_mast_uid", "left"), REBALANCING_COLUMNS)

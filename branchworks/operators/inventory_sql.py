@@ -161,3 +161,22 @@ WHERE l.qty_on_hand > 0
   AND (d.last_demand_month IS NULL OR d.last_demand_month < DATE '2025-07-01')
   AND (i.date_created IS NULL OR i.date_created < TIMESTAMP '2025-07-01')
 """
+
+BRANCH_REBALANCING_SQL = """
+WITH t AS (SELECT inv_mast_uid, to_location_id AS location_id,
+                  sum(greatest(COALESCE(qty_to_transfer, 0) - COALESCE(list_sum([s.sku_qty_received FOR s IN shipments]), 0), 0)) AS incoming
+           FROM transfer_lines WHERE delete_flag = 'N' AND complete_flag = 'N' GROUP BY ALL),
+b AS (SELECT *, COALESCE(qty_on_hand, 0) - COALESCE(qty_allocated, 0) - COALESCE(qty_backordered, 0) AS free
+      FROM item_locations LEFT JOIN t USING (inv_mast_uid, location_id)
+      WHERE location_id < 90 AND inv_min IS NOT NULL AND inv_max IS NOT NULL AND lower(trim(replenishment_method)) = 'min/max'),
+g AS (SELECT inv_mast_uid, location_id, free - inv_max AS qty FROM b WHERE free > inv_max),
+n AS (SELECT inv_mast_uid, location_id, inv_max - free - COALESCE(incoming, 0) AS qty FROM b
+      WHERE free + COALESCE(incoming, 0) < inv_min AND inv_max > free + COALESCE(incoming, 0)
+        AND discontinued IS DISTINCT FROM 'Y' AND stockable IS DISTINCT FROM 'N'),
+gs AS (SELECT *, sum(qty) OVER (PARTITION BY inv_mast_uid ORDER BY qty DESC, location_id) AS till FROM g),
+ns AS (SELECT *, sum(qty) OVER (PARTITION BY inv_mast_uid ORDER BY qty DESC, location_id) AS till FROM n)
+SELECT inv_mast_uid, item_id, gs.location_id AS from_location_id, ns.location_id AS to_location_id,
+       least(gs.till, ns.till) - greatest(gs.till - gs.qty, ns.till - ns.qty) AS transfer_qty
+FROM gs JOIN ns USING (inv_mast_uid) LEFT JOIN item_master USING (inv_mast_uid)
+WHERE least(gs.till, ns.till) > greatest(gs.till - gs.qty, ns.till - ns.qty)
+"""

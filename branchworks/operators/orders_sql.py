@@ -116,3 +116,28 @@ SELECT order_no, line_no, customer_id, inv_mast_uid, location_id, required_date,
        CASE WHEN NOT undated THEN latest END AS expected_on
 FROM d LEFT JOIN g USING (order_no, line_no)
 """
+
+SHIPMENT_BILLING_GAPS_SQL = """
+WITH s AS (SELECT order_no, oe_line_no AS line_no, sum(COALESCE(ship_quantity, 0)) AS shipped, max(ship_date) AS last_ship_date
+           FROM pick_ticket_lines GROUP BY ALL),
+l AS (SELECT DISTINCT order_no, line_no, inv_mast_uid, unit_price, qty_invoiced FROM order_lines),
+d AS (SELECT *, shipped - COALESCE(qty_invoiced, 0) AS difference FROM s LEFT JOIN l USING (order_no, line_no))
+SELECT order_no, line_no, customer_id, inv_mast_uid, shipped AS shipped_qty, COALESCE(qty_invoiced, 0) AS invoiced_qty,
+       difference AS qty_difference, unit_price,
+       round(difference::DECIMAL(19,9) * unit_price::DECIMAL(19,9), 2) AS amount_difference, last_ship_date
+FROM d LEFT JOIN order_headers USING (order_no) WHERE difference <> 0
+"""
+
+ACCESSORY_SUGGESTIONS_SQL = """
+WITH h AS (SELECT DISTINCT order_no, inv_mast_uid AS item FROM order_lines JOIN order_headers USING (order_no)
+           WHERE delete_flag = 'N' AND quote_flag = 'N' AND cancel_flag = 'N'),
+n AS (SELECT item, count(*) AS orders FROM h GROUP BY item),
+p AS (SELECT a.item AS a, b.item AS b, count(*) AS together FROM h a JOIN h b USING (order_no) WHERE a.item <> b.item GROUP BY ALL),
+t AS (SELECT count(DISTINCT order_no) AS total FROM h)
+SELECT a AS inv_mast_uid, x.item_id, b AS accessory_uid, y.item_id AS accessory_item_id, na.orders AS item_orders,
+       together AS together_orders, together / na.orders AS share, together / na.orders / (nb.orders / total) AS lift
+FROM p JOIN n na ON na.item = a JOIN n nb ON nb.item = b CROSS JOIN t
+LEFT JOIN item_master x ON x.inv_mast_uid = a LEFT JOIN item_master y ON y.inv_mast_uid = b
+WHERE together >= 10 AND 5 * together >= na.orders AND together * total > na.orders * nb.orders
+  AND NOT COALESCE(list_contains([k.accessory_uid FOR k IN x.accessories], b), false)
+"""

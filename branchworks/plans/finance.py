@@ -5,10 +5,12 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from branchworks.operators import finance as ops
 from branchworks.plans.output import write_and_reload, write_table
 from branchworks.session import cut_lineage, fresh_output_dir
+from branchworks.sources.csv_export import write_csv
 from branchworks.sources.erp import ErpTables, table_path
 from branchworks.streaming import check_export
 from branchworks.streaming.print_attribution import run_to_end
@@ -91,3 +93,21 @@ def customer_account_merge(spark: SparkSession, folder: str, max_edits: int = op
     write_table(ops.moved_to_survivors(erp.invoices, groups), table_path(out, "invoices"))
     write_table(ops.without_merged_accounts(erp.address_book, groups), table_path(out, "address_book"))
     return spark.read.parquet(report)
+
+
+def customer_statements(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF, out_dir: str | None = None) -> DataFrame:
+    """Write each customer's statement of open invoices, oldest first, and return all rows with where each lies.
+
+    ``out_dir`` (a new folder; by default one under the shared folder) gets the rows in ``rows`` and a folder of
+    CSV files for each customer in ``statements``. A large account's statement may be several files, read in the
+    order of their names.
+    """
+    erp = ErpTables(spark, folder)
+    out = out_dir or fresh_output_dir(spark, "customer_statements")
+    rows = ops.open_invoice_statements(erp.invoices, erp.address_book, as_of)
+    rows = spark.read.schema(rows.schema).parquet(write_table(rows, f"{out}/rows"))
+    order = ["customer_id", "invoice_date", "invoice_no"]
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ordered = rows.repartitionByRange(partitions, *order).sortWithinPartitions(*order)
+    write_csv(ordered.withColumn("account", F.col("customer_id")), f"{out}/statements", ["account"])
+    return rows.withColumn("statement_path", F.concat(F.lit(f"{out}/statements/account="), F.col("customer_id").cast("string")))

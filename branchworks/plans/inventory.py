@@ -90,3 +90,9 @@ def dead_stock_review(spark: SparkSession, folder: str, as_of: dt.datetime = DEF
     """Stock without demand for ``months`` months, with its value and supplier, for returns and clearance."""
     erp = ErpTables(spark, folder)
     return ops.dead_stock_review(erp.item_locations, erp.item_master, erp.period_usage, as_of, months)
+
+
+def branch_rebalancing(spark: SparkSession, folder: str) -> DataFrame:
+    """Transfers that fill branches short of an item from those with too much, before anyone buys more."""
+    erp = ErpTables(spark, folder)
+    return ops.branch_rebalancing(erp.item_locations, erp.item_master, erp.transfer_lines)

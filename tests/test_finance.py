@@ -9,12 +9,13 @@ from branchworks.functions.common import select_typed
 from branchworks.operators import finance as ops
 from branchworks.operators import finance_sql as ref
 from branchworks.plans import finance as jobs
+from branchworks.sources.csv_export import read_csv
 from branchworks.sources.erp import ErpTables, require_append_only, schema_of
 from branchworks.streaming import check_export
 from branchworks.streaming.print_attribution import run_to_end
 
 from .conftest import data_root
-from .oracle import assert_matches, assert_schema
+from .oracle import assert_matches, assert_schema, spark_rows
 
 CASES = [
     ("check_register_export", jobs.check_register_export, ref.CHECK_REGISTER_EXPORT_SQL, ops.CHECK_COLUMNS),
@@ -145,3 +146,31 @@ def test_merged_accounts_have_no_duplicates_left(spark, sf_odd, tmp_path):
     gone = merged.filter("customer_id <> survivor_id")
     assert after.order_headers.join(gone, "customer_id", "left_semi").count() == 0
     assert jobs.customer_account_merge(spark, out).count() == 0
+
+
+def test_customer_statements(spark, tables_dir, tmp_path):
+    rows = jobs.customer_statements(spark, tables_dir, out_dir=str(tmp_path / "out"))
+    assert_schema(rows.drop("statement_path"), ops.STATEMENT_COLUMNS)
+    assert assert_matches(rows.drop("statement_path"), tables_dir, ref.OPEN_INVOICE_STATEMENTS_SQL) > 0
+    busiest = rows.groupBy("customer_id", "statement_path").count().orderBy("count", ascending=False).first()
+    written = read_csv(spark, busiest.statement_path, ops.STATEMENT_COLUMNS)
+    assert spark_rows(written) == spark_rows(rows.filter(rows.customer_id == busiest.customer_id).drop("statement_path"))
+
+
+def test_money_on_account_settles_the_oldest_invoices(spark):
+    # Made-up invoices: 30 paid too much on one, 25 left of a receipt; the oldest two open ones get it.
+    days = [dt.datetime(2026, 5, day) for day in (1, 2, 2, 3, 4)]
+    owed = [("a", -30), ("c", 10), ("b", 40), ("d", 20), ("e", 0)]
+    invoices = spark.createDataFrame(
+        [(7, no, day, amount, [(1, day, "card", 35, 10)] if no == "e" else []) for day, (no, amount) in zip(days, owed, strict=True)],
+        "customer_id long, invoice_no string, invoice_date timestamp_ntz, total_amount int, "
+        "payments array<struct<receipt_no: long, paid_at: timestamp_ntz, payment_method: string, receipt_amount: int, applied_amount: int>>",
+    )
+    m = "decimal(19,2)"
+    invoices = invoices.withColumns({
+        "total_amount": F.col("total_amount").cast(m), "amount_paid": F.lit(None).cast(m),
+        "payments": F.col("payments").cast(f"array<struct<receipt_no: bigint, paid_at: timestamp_ntz, payment_method: string, receipt_amount: {m}, applied_amount: {m}>>"),
+    })
+    book = spark.createDataFrame([], "id long, name string")
+    found = ops.open_invoice_statements(invoices, book, dt.date(2026, 5, 3)).collect()
+    assert {r.invoice_no: (int(r.from_account), int(r.due), r.days_old) for r in found} == {"b": (40, 0, 1), "c": (10, 0, 1), "d": (5, 15, 0)}

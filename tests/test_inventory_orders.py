@@ -31,6 +31,9 @@ CASES = [
     ("min_max_review", inv_jobs.min_max_review, inv_ref.MIN_MAX_REVIEW_SQL, inv.MIN_MAX_COLUMNS),
     ("dead_stock_review", inv_jobs.dead_stock_review, inv_ref.DEAD_STOCK_REVIEW_SQL, inv.DEAD_STOCK_COLUMNS),
     ("order_price_audit", ord_jobs.order_price_audit, ord_ref.ORDER_PRICE_AUDIT_SQL, ord_ops.PRICE_AUDIT_COLUMNS),
+    ("shipment_billing_gaps", ord_jobs.shipment_billing_gaps, ord_ref.SHIPMENT_BILLING_GAPS_SQL, ord_ops.BILLING_GAP_COLUMNS),
+    ("accessory_suggestions", ord_jobs.accessory_suggestions, ord_ref.ACCESSORY_SUGGESTIONS_SQL, ord_ops.SUGGESTION_COLUMNS),
+    ("branch_rebalancing", inv_jobs.branch_rebalancing, inv_ref.BRANCH_REBALANCING_SQL, inv.REBALANCING_COLUMNS),
     ("open_order_supply", ord_jobs.open_order_supply, ord_ref.OPEN_ORDER_SUPPLY_SQL, ord_ops.SUPPLY_COLUMNS),
 ]
 
@@ -62,6 +65,38 @@ def test_dead_stock_by_hand(spark):
     assert (found[4].item_id, found[4].stock_value, found[4].last_demand_month) == (None, None, None)
 
 
+def test_the_largest_need_is_filled_first(spark):
+    # Made-up branches of item 1: 10 and 20 have 8 and 5 too many; 30 needs 9, 40 needs 6 of which 2 are coming, 50 is closed.
+    stock = [(10, 18, 10, "N"), (20, 15, 10, "N"), (30, 1, 10, "N"), (40, 4, 10, "N"), (50, 0, 10, "Y"), (95, 0, 10, "N")]
+    places = spark.createDataFrame([(1, place, n, top, gone) for place, n, top, gone in stock],
+                                   "inv_mast_uid long, location_id long, qty_on_hand int, inv_max int, discontinued string")
+    q = "decimal(19,9)"
+    places = places.select("inv_mast_uid", "location_id", "discontinued", *(F.col(c).cast(q).alias(c) for c in ("qty_on_hand", "inv_max")),
+                           F.lit(8).cast(q).alias("inv_min"), F.lit(None).cast(q).alias("qty_allocated"), F.lit(0).cast(q).alias("qty_backordered"),
+                           F.lit(" MIN/Max ").alias("replenishment_method"), F.lit(None).cast("string").alias("stockable"))
+    moving = spark.createDataFrame([(1, 40, "N", "N", 5, [(1,), (2,), (None,)]), (1, 40, "N", "N", 1, [(3,)]), (1, 40, "Y", "N", 9, [])],
+                                   "inv_mast_uid long, to_location_id long, delete_flag string, complete_flag string, qty_to_transfer int, "
+                                   "shipments array<struct<sku_qty_received: int>>")
+    moving = moving.withColumns({"qty_to_transfer": F.col("qty_to_transfer").cast(q),
+                                 "shipments": F.col("shipments").cast(f"array<struct<sku_qty_received: {q}>>")})
+    master = spark.createDataFrame([], "inv_mast_uid long, item_id string")
+    found = inv.branch_rebalancing(places, master, moving).collect()
+    assert sorted((r.from_location_id, r.to_location_id, int(r.transfer_qty)) for r in found) == [(10, 30, 8), (20, 30, 1), (20, 40, 4)]
+
+
+def test_items_ordered_together(spark):
+    # Made-up orders: 1 and 2 always together, 3 in every order, 4 already an accessory of 1, order 9 is a quote.
+    held = {1: [1, 2, 3, 4], 2: [1, 2, 3, 4], 3: [3], 4: [3, 5], 9: [1, 5]}
+    lines = spark.createDataFrame([(o, i, "N") for o, items in held.items() for i in items * 2] + [(3, 1, "Y")],
+                                  "order_no long, inv_mast_uid long, delete_flag string")
+    headers = spark.createDataFrame([(o, "Y" if o == 9 else "N", "N") for o in held], "order_no long, quote_flag string, cancel_flag string")
+    master = spark.createDataFrame([(1, "a", [(4,)]), (2, "b", [])], "inv_mast_uid long, item_id string, accessories array<struct<accessory_uid: long>>")
+    found = ord_ops.accessory_suggestions(lines, headers, master, min_orders=2, min_share=0.6).collect()
+    pairs = {(r.inv_mast_uid, r.accessory_uid): (r.item_orders, r.together_orders, r.share, r.lift) for r in found}
+    assert set(pairs) == {(1, 2), (2, 1), (2, 4), (4, 1), (4, 2)} and set(pairs.values()) == {(2, 2, 1.0, 2.0)}
+    assert ord_ops.accessory_suggestions(lines.limit(0), headers, master).collect() == []
+
+
 def test_an_accessory_on_a_deleted_line_is_added_again(spark):
     # Made-up order: the accessory's only line was deleted; its number stays taken.
     lines = spark.createDataFrame([(1, 1, 7, None, "N"), (1, 5, 8, 1, "Y")],

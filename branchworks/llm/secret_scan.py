@@ -116,22 +116,22 @@ def _parts(data: bytes) -> Iterator[bytes]:
     base64 of packed data: that is kept whole.
     """
     yield data
-    held, size = [], 0
+    held, size, full = [], 0, PART
     for piece in _unpacked(data):
         held.append(piece)
         size += len(piece)
-        if size < PART:
+        if size < full:
             continue
         if cut := piece.translate(BREAKS).rfind(b"\1") + 1:
             yield b"".join([*held[:-1], piece[:cut]])
-            held, size = [piece[cut:]], len(piece) - cut
+            held, size, full = [piece[cut:]], len(piece) - cut, PART
             continue
         part = b"".join(held)
         part = SPACES.sub(b" ", part) if b"  " in part else part  # only kinds are told inside, and any number of spaces is as good as one
-        if len(part) >= max(PART // 2, 2 * OVERLAP) and not _holds_packed(part):
+        if len(part) >= 2 * OVERLAP and not _holds_packed(part):
             yield part
             part = _again(part)
-        held, size = [part], min(len(part), PART // 2)
+        held, size, full = [part], len(part), max(PART, 2 * len(part))  # what is kept is looked through again at twice its size
     if size:
         yield b"".join(held)
 

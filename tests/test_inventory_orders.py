@@ -9,8 +9,9 @@ from branchworks.operators import orders as ord_ops
 from branchworks.operators import orders_sql as ord_ref
 from branchworks.plans import inventory as inv_jobs
 from branchworks.plans import orders as ord_jobs
+from branchworks.plans.output import write_table
 from branchworks.plans.run_log import finished_runs
-from branchworks.sources.csv_export import read_csv
+from branchworks.sources.csv_export import read_csv, write_csv, write_reports
 from branchworks.sources.erp import ErpTables
 
 from .oracle import assert_matches, assert_schema, spark_rows
@@ -200,3 +201,23 @@ def test_mailing_leads_to_each_customers_own_report(spark, sf_odd, tmp_path):
     rows = ord_jobs.customer_open_orders(spark, sf_odd)
     assert reports[0] == reports[1] == spark_rows(rows.filter(F.col("customer_id") == chosen.customer_id))
     assert sum(m.line_count for m in mails) == rows.count()
+
+
+def test_reports_are_the_same_as_written_by_spark_without_extra_files(spark, tmp_path):
+    texts = ['12" duct, round', "two\nlines", "", None, " padded ", "ünï", '"quoted"', "#1"]  # made up for the test
+    rows = spark.createDataFrame([(i % 3 or None, i, texts[i % 8]) for i in range(60)], "customer_id long, seq int, note string")
+    rows = spark.read.schema(rows.schema).parquet(write_table(rows, f"{tmp_path}/rows"))
+    write_reports(rows, f"file:{tmp_path}/reports", "customer_id", ["seq"])
+    write_csv(rows.coalesce(1).sortWithinPartitions("customer_id", "seq").withColumn("account", F.col("customer_id")),
+              f"{tmp_path}/spark", ["account"])
+
+    def lines(folder: str) -> dict[str, str]:
+        found: dict[str, str] = {}
+        for file in sorted((tmp_path / folder).glob("account=*/*.csv")):
+            header, text = file.read_bytes().decode().split("\n", 1)
+            found[file.parent.name] = found.get(file.parent.name, header + "\n") + text
+        return found
+
+    assert len(lines("reports")) == 3 and lines("reports") == lines("spark")
+    # Nothing but the reports themselves lies in an account's folder.
+    assert {file.suffix for file in (tmp_path / "reports").glob("account=*/*")} == {".csv"}

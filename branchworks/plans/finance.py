@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from branchworks.operators import finance as ops
 from branchworks.plans.output import write_and_reload, write_table
 from branchworks.session import cut_lineage, fresh_output_dir
-from branchworks.sources.csv_export import write_csv
+from branchworks.sources.csv_export import write_reports
 from branchworks.sources.erp import ErpTables, table_path
 from branchworks.streaming import check_export
 from branchworks.streaming.print_attribution import run_to_end
@@ -106,8 +106,5 @@ def customer_statements(spark: SparkSession, folder: str, as_of: dt.date = DEFAU
     out = out_dir or fresh_output_dir(spark, "customer_statements")
     rows = ops.open_invoice_statements(erp.invoices, erp.address_book, as_of)
     rows = spark.read.schema(rows.schema).parquet(write_table(rows, f"{out}/rows"))
-    order = ["customer_id", "invoice_date", "invoice_no"]
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = rows.repartitionByRange(partitions, *order).sortWithinPartitions(*order)
-    write_csv(ordered.withColumn("account", F.col("customer_id")), f"{out}/statements", ["account"])
+    write_reports(rows, f"{out}/statements", "customer_id", ["invoice_date", "invoice_no"])
     return rows.withColumn("statement_path", F.concat(F.lit(f"{out}/statements/account="), F.col("customer_id").cast("string")))

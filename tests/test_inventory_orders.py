@@ -221,3 +221,11 @@ def test_reports_are_the_same_as_written_by_spark_without_extra_files(spark, tmp
     assert len(lines("reports")) == 3 and lines("reports") == lines("spark")
     # Nothing but the reports themselves lies in an account's folder.
     assert {file.suffix for file in (tmp_path / "reports").glob("account=*/*")} == {".csv"}
+
+
+def test_priced_rows_are_final_once_rules_meet_items(spark, sf_odd):
+    erp = ErpTables(spark, sf_odd)
+    prices = ord_ops.customer_pricing(erp.address_book, erp.item_master, ord_jobs.DEFAULT_AS_OF)
+    plan = prices._jdf.queryExecution().optimizedPlan().toString()
+    # Every row of the list comes out of a join; nothing groups or sorts the list after it.
+    assert plan.index("Union") < plan.index("Join") and "Aggregate" not in plan[:plan.index("Join")]

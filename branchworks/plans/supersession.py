@@ -94,8 +94,8 @@ def plan_run(edges: DataFrame, state: SupersessionState, as_of: dt.datetime, act
              loc_limit: int = ops.DEFAULT_LOC_LIMIT, materialize=None) -> RunResult:
     """All next-state tables of one run, lazily, from one snapshot.
 
-    ``materialize`` (e.g. ``checkpoint``) is applied to the candidates, which
-    every output reads, so they are computed once.
+    ``materialize`` (e.g. ``checkpoint``) is applied to the candidates and to the
+    changed demand rows, which several outputs read, so they are computed once.
     """
     cands = _candidates(edges, state, loc_limit)
     if materialize is not None:
@@ -103,7 +103,7 @@ def plan_run(edges: DataFrame, state: SupersessionState, as_of: dt.datetime, act
     updates = ops.usage_updates(state.usage, cands, as_of, actor)
     inserts = ops.usage_inserts(cands, state.item_locations, as_of, actor)
     if materialize is not None:
-        inserts = materialize(inserts)
+        updates, inserts = materialize(updates), materialize(inserts)
     changes = ops.flag_changes(state.item_locations, cands, loc_limit)
     return RunResult(
         candidates=cands,

@@ -338,3 +338,10 @@ def test_long_chains_take_few_rounds(spark):
             at = steps[at]
         want[start] = (None, len(seen), True) if at in seen else (at, len(seen), False)
     assert found == want and len(rounds) < 50
+
+
+def test_changed_demand_rows_are_computed_once(spark, sf_small):
+    kept = []
+    edges, state = jobs._snapshot(spark, sf_small)
+    run = jobs.plan_run(edges, state, jobs.DEFAULT_AS_OF, jobs.DEFAULT_ACTOR, materialize=lambda df: kept.append(df) or df)
+    assert all(any(rows is df for df in kept) for rows in (run.candidates, run.updates, run.inserts))

@@ -229,3 +229,13 @@ def test_priced_rows_are_final_once_rules_meet_items(spark, sf_odd):
     plan = prices._jdf.queryExecution().optimizedPlan().toString()
     # Every row of the list comes out of a join; nothing groups or sorts the list after it.
     assert plan.index("Union") < plan.index("Join") and "Aggregate" not in plan[:plan.index("Join")]
+
+
+def test_open_order_report_shuffles_open_lines_only_and_joins_names_once(spark, sf_odd):
+    erp = ErpTables(spark, sf_odd)
+    rows = ord_ops.customer_open_orders(erp.order_lines, erp.order_headers, erp.address_book, erp.item_master)
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join LeftOuter") == 2  # names and items
+    # The quantities are compared where lines are read, before repeats are looked for.
+    repeats = plan.index("Aggregate [order_no")
+    assert "qty_invoiced" not in plan[:repeats] and "first(qty_invoiced" not in plan

@@ -94,17 +94,17 @@ def plan_run(edges: DataFrame, state: SupersessionState, as_of: dt.datetime, act
              loc_limit: int = ops.DEFAULT_LOC_LIMIT, materialize=None) -> RunResult:
     """All next-state tables of one run, lazily, from one snapshot.
 
-    ``materialize`` (e.g. ``checkpoint``) is applied to the candidates and to the
-    changed demand rows, which several outputs read, so they are computed once.
+    ``materialize`` (e.g. ``checkpoint``) is applied to the candidates, the changed
+    demand rows and the flag changes, which several outputs read, so they are computed once.
     """
     cands = _candidates(edges, state, loc_limit)
     if materialize is not None:
         cands = materialize(cands)
     updates = ops.usage_updates(state.usage, cands, as_of, actor)
     inserts = ops.usage_inserts(cands, state.item_locations, as_of, actor)
-    if materialize is not None:
-        updates, inserts = materialize(updates), materialize(inserts)
     changes = ops.flag_changes(state.item_locations, cands, loc_limit)
+    if materialize is not None:
+        updates, inserts, changes = materialize(updates), materialize(inserts), materialize(changes)
     return RunResult(
         candidates=cands,
         updates=updates,
@@ -220,12 +220,13 @@ def changed_row_counts(state: SupersessionState, run: "RunResult") -> dict[str,
     change set to its table instead of comparing whole tables.
     """
     usage_changes = run.updates.unionByName(run.inserts)
-    flagged = run.item_locations.join(run.changes.select(*ops.ITEM_LOCATION_KEY), ops.ITEM_LOCATION_KEY, "left_semi")
+    touched = state.item_locations.join(run.changes.select(*ops.ITEM_LOCATION_KEY), ops.ITEM_LOCATION_KEY, "left_semi")
+    flagged = ops.item_location_next_state(touched, run.changes)
     tagged = (
         _differing(usage_changes, state.usage, ops.USAGE_KEY).select(F.lit("period_usage").alias("t"))
         .unionByName(ops.changed_ledger_count_rows(state.ledger, run.candidates, run.inserts)
                      .select(F.lit("usage_copy_ledger").alias("t")))
-        .unionByName(_differing(flagged, state.item_locations, ops.ITEM_LOCATION_KEY)
+        .unionByName(_differing(flagged, touched, ops.ITEM_LOCATION_KEY)
                      .select(F.lit("item_locations").alias("t")))
     )
     counts = {r.t: r.n for r in tagged.groupBy("t").agg(F.count(F.lit(1)).alias("n")).collect()}

@@ -345,3 +345,10 @@ def test_changed_demand_rows_are_computed_once(spark, sf_small):
     edges, state = jobs._snapshot(spark, sf_small)
     run = jobs.plan_run(edges, state, jobs.DEFAULT_AS_OF, jobs.DEFAULT_ACTOR, materialize=lambda df: kept.append(df) or df)
     assert all(any(rows is df for df in kept) for rows in (run.candidates, run.updates, run.inserts))
+
+
+def test_flag_changes_are_computed_once(spark, sf_small):
+    kept = []
+    edges, state = jobs._snapshot(spark, sf_small)
+    run = jobs.plan_run(edges, state, jobs.DEFAULT_AS_OF, jobs.DEFAULT_ACTOR, materialize=lambda df: kept.append(df) or df)
+    assert any(run.changes is df for df in kept)
